@@ -37,11 +37,10 @@ def suggest_categories(products: DataFrame, hold_out_every: int = HOLD_OUT_EVERY
     )
     examples = products.where(F.col("label").isNotNull())
     mentions = examples.select("label", F.explode("words").alias("word"))
+    weight = F.log1p(F.count("*") / _SMOOTHING)
     weights, categories, vocabulary = run_together(
         products.sparkSession,
-        lambda: materialize(
-            mentions.groupBy("word", "label").agg(F.log1p(F.count("*") / _SMOOTHING).alias("weight"))
-        ),
+        lambda: materialize(mentions.groupBy("word", "label").agg(weight.alias("weight"))),
         lambda: materialize(
             examples.groupBy("label").agg(
                 F.count("*").alias("examples"), F.sum(F.array_size("words")).alias("mentions")
@@ -55,7 +54,8 @@ def suggest_categories(products: DataFrame, hold_out_every: int = HOLD_OUT_EVERY
     unseen_word = F.log(_SMOOTHING / (F.col("mentions") + _SMOOTHING * vocabulary))
     score = F.log("examples") + F.col("length") * unseen_word + F.col("evidence")
     evidence = (
-        products.select("product_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+        products.withColumn("length", F.size("words"))
+        .select("product_id", "length", F.explode("words").alias("word"))
         .join(weights, "word")
         .groupBy("product_id", "length", "label")
         .agg(F.sum(F.col("weight").cast("decimal(18,9)")).alias("evidence"))

@@ -35,5 +35,5 @@ def seller_segments(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) -
     if not scaled:
         return sellers.withColumn("segment", F.lit(0))
     points = with_vector(sellers.withColumns(scaled), list(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).select(*sellers.columns, "segment")
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    return learner.fit(points).transform(points).select(*sellers.columns, "segment")

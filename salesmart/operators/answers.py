@@ -60,8 +60,8 @@ def _with_seller_name(rows: DataFrame, sellers: DataFrame) -> DataFrame:
 def _top_products(
     sales: DataFrame, products: DataFrame, measure: str, total: Column, top: int
 ) -> DataFrame:
-    leaders = _leaders(sales, "product_id", measure, total, top)
-    return leaders.join(products, "product_id", "left").select("product_id", "product_name", measure)
+    named = _leaders(sales, "product_id", measure, total, top).join(products, "product_id", "left")
+    return named.select("product_id", "product_name", measure)
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -112,7 +112,8 @@ def cancelled_share(sales: DataFrame) -> DataFrame:
 
 def revenue_by_state(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """Completed revenue per seller state. Sellers without one form the null group."""
-    return with_state(condense(sales, ["seller_id"]), sellers).groupBy("state").agg(_total_revenue())
+    per_seller = with_state(condense(sales, ["seller_id"]), sellers)
+    return per_seller.groupBy("state").agg(_total_revenue())
 
 
 def days_since(day: Column, as_of: date | None) -> Column:

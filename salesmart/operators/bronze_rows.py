@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,25 +74,19 @@ def _by_exact_name(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
-def _filled_counts(rows: DataFrame, measure: str) -> DataFrame:
+def schema_growth(
+    bronze: DataFrame, earlier_columns: Collection[str], loaded_at: datetime
+) -> DataFrame:
+    """Per data column of bronze: whether a load brought it, and its values before and in it."""
+    is_added = F.col("_bronze_ts") == loaded_at
     counts = [
         F.struct(
             F.lit(delivered_name(name)).alias("column_name"),
-            F.count(_by_exact_name(name)).alias(measure),
+            F.lit(name not in earlier_columns).alias("is_new"),
+            F.count(F.when(~is_added, _by_exact_name(name))).alias("old_filled"),
+            F.count(F.when(is_added, _by_exact_name(name))).alias("new_filled"),
         )
-        for name in rows.columns
+        for name in bronze.columns
         if name not in PROVENANCE_COLUMNS
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
-def schema_growth(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Per data column of bronze: whether a load brought it, and its values before and in it."""
-    both = _filled_counts(earlier, "old").unionByName(
-        _filled_counts(added, "new"), allowMissingColumns=True
-    )
-    return both.groupBy("column_name").agg(
-        (F.count("old") == 0).alias("is_new"),
-        F.sum(F.zeroifnull("old")).alias("old_filled"),
-        F.sum(F.zeroifnull("new")).alias("new_filled"),
-    )
+    return bronze.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -11,7 +11,7 @@ from salesmart.functions.parsing import finite, parse_date, parse_decimal, parse
 KeepRule = Literal["first_file", "max_discount"]
 
 
-def _requirements() -> dict[str, Column]:
+def requirements() -> dict[str, Column]:
     """What a typed row must meet, under the reason for failing it, in order of precedence."""
     return {
         "missing_order_id": F.col("order_id").isNotNull(),
@@ -26,7 +26,7 @@ def _requirements() -> dict[str, Column]:
 
 def rejection_reason() -> Column:
     """The first requirement that a typed row fails; null for a valid row."""
-    failures = [F.when(met, None).otherwise(reason) for reason, met in _requirements().items()]
+    failures = [F.when(met, None).otherwise(reason) for reason, met in requirements().items()]
     return F.coalesce(*failures)
 
 

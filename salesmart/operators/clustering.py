@@ -81,7 +81,9 @@ def z_ordered(
     )
 
 
-def file_ranges(stored: DataFrame, partition_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def file_ranges(
+    stored: DataFrame, partition_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """One row per file of a stored table, with its row count and its range in each column."""
     bounds = {
         f"{end}_{name}": extreme(name)

@@ -83,7 +83,8 @@ def unknown_members(known: DataFrame, sales: DataFrame, member: Member) -> DataF
 def gold_dimension(entries: DataFrame, sales: DataFrame, member: Member) -> DataFrame:
     """One row per registered id and per unregistered id with sales."""
     registered = one_per_id(entries, member).withColumn("is_unregistered", F.lit(False))
-    return registered.unionByName(unknown_members(entries, sales, member), allowMissingColumns=True)
+    unknown = unknown_members(entries.select(member.key).distinct(), sales, member)
+    return registered.unionByName(unknown, allowMissingColumns=True)
 
 
 def registered_members(dimension: DataFrame) -> DataFrame:

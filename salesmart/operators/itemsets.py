@@ -85,8 +85,8 @@ def _set_aside_giants(items: DataFrame, min_orders: int) -> DataFrame:
         [(order.seller_id, order.order_id, 1 << place) for place, order in enumerate(largest)],
         "seller_id bigint, order_id string, bit bigint",
     )
-    masks = items.join(bits, list(ORDER_KEY)).groupBy("product_id").agg(F.sum("bit").alias("giants"))
-    others = items.join(bits, list(ORDER_KEY), "left_anti")
+    giants, others = (items.join(bits, list(ORDER_KEY), how) for how in ("inner", "left_anti"))
+    masks = giants.groupBy("product_id").agg(F.sum("bit").alias("giants"))
     return materialize(lookup(others, masks, "product_id").fillna({"giants": 0}))
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from salesmart.columns import PERIOD
 from salesmart.functions.parsing import parse_utc_time
-from salesmart.functions.periods import period_columns, period_index
+from salesmart.functions.periods import period_columns, period_index, utc_date
 from salesmart.operators.joins import lookup
 
-VOLUME_FACTOR = 3
+VOLUME_FACTOR = 3.0
 VOLUME_HISTORY = 6
 MIN_VOLUME_HISTORY = 3
+DUE_WITHIN_DAYS = 10
 
 
 def bronze_profile(bronze: DataFrame) -> DataFrame:
@@ -129,6 +130,31 @@ def missing_deliveries(ledger: DataFrame) -> DataFrame:
     ).select("seller_id", *period_columns(F.col("missed")), "gap_months")
 
 
+def delivery_lag(ledger: DataFrame, due_within_days: int = DUE_WITHIN_DAYS) -> DataFrame:
+    """Per file month: the days from its end to the first load of its files, and the overdue ones.
+
+    Files without any readable load time are left out.
+    """
+    period = [F.col(name).cast("int") for name in PERIOD]
+    first_load = F.min(parse_utc_time(F.col("processed_at")))
+    days = F.datediff(utc_date(first_load), F.last_day(F.make_date(*PERIOD, F.lit(1))))
+    files = (
+        ledger.select(*period, "filename", "row_count", "processed_at")
+        .groupBy(*PERIOD, "filename")
+        .agg(days.alias("days"), F.max("row_count").alias("rows"))
+        .dropna(subset="days")
+    )
+    overdue = F.col("days") > due_within_days
+    # The exact median keeps one counter per distinct value, and there are only so many days.
+    return files.groupBy(*PERIOD).agg(
+        F.count("*").alias("files"),
+        F.median("days").alias("median_days"),
+        F.max("days").alias("longest_days"),
+        F.count_if(overdue).alias("overdue_files"),
+        F.sum(F.when(overdue, F.col("rows")).otherwise(0)).alias("overdue_rows"),
+    )
+
+
 def volume_alerts(ledger: DataFrame, factor: float = VOLUME_FACTOR) -> DataFrame:
     """Seller months with over ``factor`` times more or fewer rows than the recent median."""
     volumes = (

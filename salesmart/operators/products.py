@@ -21,12 +21,12 @@ def top_products_by_state(
     """The products with the most completed revenue in each seller state and file month."""
     market = ["state", *PERIOD]
     # Spark keeps only each task's leaders before it shuffles for a filtered row number.
-    place = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("revenue"), "product_id"))
+    ranking = Window.partitionBy(*market).orderBy(F.desc("revenue"), "product_id")
     leaders = (
         with_state(sales.where(is_completed()).drop("state"), sellers)
         .groupBy(*market, "product_id")
         .agg(rounded(money_sum("amount")).alias("revenue"))
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )
     named = lookup(leaders, products.select("product_id", "product_name"), "product_id")

@@ -40,7 +40,8 @@ def _sales_per_member(sales: DataFrame) -> DataFrame:
 
 def unregistered_members(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Sellers and products that have sales but no register entry, and the business they do."""
-    return _sales_per_member(sales).join(_entries(sellers, products), _MEMBER, "left_anti")
+    registered = _entries(sellers, products).select(*_MEMBER).distinct()
+    return _sales_per_member(sales).join(registered, _MEMBER, "left_anti")
 
 
 def register_key_faults(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:

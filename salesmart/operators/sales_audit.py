@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.columns import BUSINESS_KEY, PERIOD, SALE_KEY, STATUSES
-from salesmart.functions.money import money_sum, rounded
+from salesmart.functions.money import money_sum, net_sum, percentage, rounded, to_cents
 from salesmart.functions.periods import period_index, sale_month_index
 from salesmart.functions.sales import (
     completed_revenue,
@@ -15,13 +15,13 @@ from salesmart.functions.sales import (
     is_implausibly_dated,
     is_late,
 )
-from salesmart.operators.cleaning import deduplicate, is_valid
+from salesmart.operators.cleaning import deduplicate, is_valid, rejection_reason, requirements
 from salesmart.operators.dimensions import DEFAULT_CALENDAR
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import exact_medians
 from salesmart.sources.storage import materialize
 
-PRICE_FACTOR = 20
+PRICE_FACTOR = 20.0
 MIN_SALES_FOR_PRICE = 5
 
 
@@ -34,6 +34,51 @@ def silver_profile(sales: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_funnel(typed: DataFrame) -> DataFrame:
+    """How many bronze rows meet each ``fate``: a reason for rejection, duplicate, or sale."""
+    # With only the reason left in its key, an invalid row counts as a copy of all the others
+    # that fail alike. One pass of deduplication then counts everything.
+    reason, copies = F.col("reason"), F.col("copies")
+    key = {name: F.when(reason.isNull(), F.col(name)) for name in SALE_KEY}
+    keyed = typed.withColumn("reason", rejection_reason()).withColumns(
+        {**key, "status": F.coalesce(reason, "status")}
+    )
+    rows_by_fate = {
+        **{name: F.when(F.col("status") == name, copies) for name in requirements()},
+        "duplicate": F.when(F.col("status").isin(*STATUSES), copies - 1),
+        "late_sale": F.when(is_late(), 1),
+        "timely_sale": F.when(~is_late(), 1),
+    }
+    totals = deduplicate(keyed).agg(
+        F.sum(copies).alias("all_rows"),
+        *(F.zeroifnull(F.sum(rows)).alias(fate) for fate, rows in rows_by_fate.items()),
+    )
+    share = percentage(F.col("bronze_rows"), F.col("all_rows"))
+    fates = totals.unpivot("all_rows", list(rows_by_fate), "fate", "bronze_rows")
+    return fates.select("fate", "bronze_rows", share.alias("share_pct"))
+
+
+def discount_audit(sales: DataFrame) -> DataFrame:
+    """Per seller: what discounts take off completed revenue, and how many cannot be right.
+
+    Validation lets any discount pass, so a negative or excessive one distorts net revenue unseen.
+    """
+    discount = F.col("discount")
+    given, gross = (to_cents(money_sum(name)) for name in ("discount", "amount"))
+    return (
+        sales.where(is_completed())
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("sale_rows"),
+            F.count_if(discount > 0).alias("discounted_rows"),
+            F.count_if(discount < 0).alias("negative_discounts"),
+            F.count_if(discount > F.col("amount")).alias("excessive_discounts"),
+            percentage(given, gross).alias("discount_pct"),
+            rounded(net_sum()).alias("net_revenue"),
+        )
+    )
+
+
 def duplicates_by_file(typed: DataFrame) -> DataFrame:
     """Each file's rows as rejected, repeated inside it, held by an earlier file, or kept."""
     # Invalid rows all get the null key, so that one shuffle serves both aggregates below.

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import percentage, rounded, to_cents
+from salesmart.functions.money import money_sum, percentage, rounded, to_cents
 from salesmart.functions.periods import month_label, period_columns, period_index
 from salesmart.functions.sales import completed_revenue, is_cancelled, is_completed
 from salesmart.operators.answers import INACTIVE_AFTER_DAYS, days_since, seller_month_revenue
+from salesmart.operators.dimensions import UNKNOWN
 from salesmart.operators.ordering import with_rank
 from salesmart.sources.storage import materialize
 
@@ -27,7 +28,8 @@ def seller_months(sales: DataFrame) -> DataFrame:
 def scorecard(sales: DataFrame, sellers: DataFrame, as_of: date | None = None) -> DataFrame:
     """Revenue and rank, recurrence, cancellations, inactivity and decline of every seller.
 
-    ``sellers`` is the gold seller dimension, so sellers without sales have a row too.
+    ``sellers`` has one row per registered id. As in the gold dimension, sellers without sales
+    have a row too, and unregistered ones are named Unknown.
     """
     earning = Window.partitionBy("seller_id", F.col("completed") > 0).orderBy("month")
     now, before, earlier = (F.lag(to_cents(F.col("revenue")), n).over(earning) for n in range(3))
@@ -43,15 +45,20 @@ def scorecard(sales: DataFrame, sellers: DataFrame, as_of: date | None = None) -
             F.count_if("second_drop").alias("drop_months"),
         )
     )
-    described = ["seller_id", "seller_name", "state", "is_unregistered"]
+    unregistered = F.col("registered").isNull()
+    name = F.when(unregistered, UNKNOWN).otherwise(F.col("seller_name"))
     cards = (
-        sellers.select(*described)
-        .join(totals, "seller_id", "left")
+        sellers.select("seller_id", "seller_name", "state", F.lit(True).alias("registered"))
+        .join(totals, "seller_id", "full")
+        .withColumns({"seller_name": name, "is_unregistered": unregistered})
         .withColumn("inactive", days_since(F.col("last_sale"), as_of) > INACTIVE_AFTER_DAYS)
         .fillna({"revenue": 0.0, "active_months": 0, "drop_months": 0, "inactive": False})
     )
     return with_rank(materialize(cards), "revenue", "revenue_rank").select(
-        *described,
+        "seller_id",
+        "seller_name",
+        "state",
+        "is_unregistered",
         "revenue",
         "revenue_rank",
         "active_months",
@@ -88,6 +95,43 @@ def calendar_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Each file month's change in completed revenue on the calendar month before, by its cause.
+
+    The five parts add up to the change: sellers that are ``new``, have ``returned`` after a gap,
+    have ``grown``, have ``shrunk``, or have ``lapsed`` and so lost last month's revenue.
+    """
+    history = Window.partitionBy("seller_id").orderBy("month")
+    month, revenue = F.col("month"), F.col("revenue")
+    gap, before = month - F.lag(month).over(history), F.lag(revenue).over(history)
+    cause = (
+        F.when(gap.isNull(), "new")
+        .when(gap > 1, "returned")
+        .when(revenue >= before, "grown")
+        .otherwise("shrunk")
+    )
+    next_cause = F.when(F.lead(month).over(history) == month + 1, F.lead("cause").over(history))
+    steps = (
+        seller_months(sales.where(is_completed()))
+        .withColumn("cause", cause)
+        .withColumn("next_cause", next_cause.otherwise("lapsed"))
+    )
+    # A month's revenue counts for that month and against the next.
+    entries = F.stack(F.lit(2), month, "cause", revenue, month + 1, "next_cause", -revenue)
+    causes = ("new", "returned", "grown", "shrunk", "lapsed")
+    return (
+        steps.select(entries.alias("month", "cause", "change"))
+        .groupBy(*period_columns(month))
+        .agg(
+            rounded(money_sum("change", F.col("change") > 0)).alias("revenue"),
+            *(rounded(money_sum("change", F.col("cause") == name)).alias(name) for name in causes),
+            F.bool_or(F.col("cause") != "lapsed").alias("has_sales"),
+        )
+        .where("has_sales")
+        .drop("has_sales")
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Of the sellers that started in a month, how many have sales so many months later."""
     started = F.min("month").over(Window.partitionBy("seller_id"))

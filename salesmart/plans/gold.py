@@ -38,6 +38,9 @@ def _gold_fact(warehouse: Warehouse, silver: DataFrame, run_ts: datetime | None)
         one_per_id(warehouse.read(table), member) for member, table in _SILVER_DIMENSION.items()
     )
     fact = enrich_sales(silver, sellers, products).withColumn("gold_ts", F.lit(in_utc(run_ts)))
+    # Broadcast joins leave each task with the few periods that it read, so no row has to move.
+    if all(map(warehouse.fits_broadcast, _SILVER_DIMENSION.values())):
+        return fact
     return balanced(tables.GOLD_SALES, fact)
 
 

@@ -1,7 +1,7 @@
 """Ready-made reports and jobs over a data folder, each callable as ``(spark, data_dir)``.
 
-The data folder holds the input tables as ``NAME.parquet``. Jobs that store tables also take
-``warehouse_dir``; without it they write to a new folder in ``spark.checkpoint.dir``.
+The data folder is a warehouse, or holds the input tables as ``NAME.parquet``. Jobs that store
+tables also take ``warehouse_dir``; without it they use a new folder in ``spark.checkpoint.dir``.
 
 Beside each module, ``*_sql`` states its results independently in DuckDB's SQL for the tests.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import tables
 from salesmart.operators import itemsets, products, revenue, sellers
-from salesmart.operators.dimensions import DEFAULT_CALENDAR, SELLER, date_dimension, gold_dimension
+from salesmart.operators.dimensions import DEFAULT_CALENDAR, date_dimension
 from salesmart.operators.facts import enrich_sales
 from salesmart.queries import inputs
 from salesmart.sources.warehouse import Warehouse
@@ -21,6 +21,11 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.restatement(inputs.sales(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returned, grown, shrunk and lost sellers."""
+    return sellers.revenue_bridge(inputs.sales(spark, data_dir))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and orders by state, category and sale month, with all subtotals."""
     return revenue.revenue_cube(enrich_sales(*_star(spark, data_dir)))
@@ -47,9 +52,7 @@ def seller_scorecard(
     spark: SparkSession, data_dir: str, as_of: date | None = inputs.REPORT_DATE
 ) -> DataFrame:
     """All the seller answers side by side, one row per seller."""
-    entries = inputs.seller_entries(spark, data_dir)
-    dimension = gold_dimension(entries, inputs.valid(spark, data_dir), SELLER)
-    return sellers.scorecard(inputs.sales(spark, data_dir), dimension, as_of)
+    return sellers.scorecard(inputs.sales(spark, data_dir), inputs.sellers(spark, data_dir), as_of)
 
 
 def seller_mom_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

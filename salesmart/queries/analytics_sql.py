@@ -20,6 +20,23 @@ REVENUE_RESTATEMENT = statement(
         FROM completed""",
 )
 
+REVENUE_BRIDGE = statement(
+    f"""
+    SELECT (m // 12)::INTEGER AS ref_year, (m % 12 + 1)::INTEGER AS ref_month,
+           {money_total("now", "true")}::DOUBLE AS revenue,
+           {money_total("now", "m = started")}::DOUBLE AS new,
+           {money_total("now", "earlier IS NULL AND m > started")}::DOUBLE AS returned,
+           {money_total("now - earlier", "now > earlier")}::DOUBLE AS grown,
+           {money_total("now - earlier", "now < earlier")}::DOUBLE AS shrunk,
+           {money_total("-earlier", "now IS NULL")}::DOUBLE AS lapsed
+    FROM earned
+    FULL JOIN (SELECT seller_id, m + 1 AS m, now AS earlier FROM earned) USING (seller_id, m)
+    GROUP BY m HAVING count(now) > 0""",
+    earned=f"""
+        SELECT *, min(m) OVER (PARTITION BY seller_id) AS started
+        FROM (SELECT seller_id, {_MONTH} AS m, sum(money) AS now FROM completed GROUP BY ALL)""",
+)
+
 REVENUE_CUBE = statement(f"""
     SELECT grouping(state, category, year_month)::INTEGER AS rolled_up, state, category, year_month,
            count(*) AS sale_rows, count(DISTINCT (seller_id, order_id)) AS orders,

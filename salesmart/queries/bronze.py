@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import load_audit, misfiled, resent_files, routing
+from salesmart.operators import load_audit, misfiled, resent_files, revisions, routing
 from salesmart.plans.bronze import repair_bronze
 from salesmart.queries import inputs
 from salesmart.sources.extracts import read_table
-from salesmart.sources.landing import archived_headers
+from salesmart.sources.landing import archived_headers, archived_lines
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -21,6 +21,17 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.header_drift(routing.route_by_name(files))
 
 
+def skipped_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that an ingest skips as already loaded although their sales have changed."""
+    archive = read_table(spark, data_dir, "landing_files")
+    return revisions.skipped_revisions(
+        routing.route_by_content(routing.route_by_name(archived_headers(archive))),
+        archived_lines(archive),
+        inputs.ledger(spark, data_dir),
+        inputs.bronze(spark, data_dir),
+    )
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is in bronze and in the ledger exactly once, with equal row counts."""
     bronze, ledger = inputs.bronze(spark, data_dir), inputs.ledger(spark, data_dir)
@@ -45,6 +56,13 @@ def missing_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.missing_deliveries(inputs.ledger(spark, data_dir))
 
 
+def delivery_lag(
+    spark: SparkSession, data_dir: str, due_within_days: int = load_audit.DUE_WITHIN_DAYS
+) -> DataFrame:
+    """How long after a month's end its files arrive, and so when its figures can be trusted."""
+    return load_audit.delivery_lag(inputs.ledger(spark, data_dir), due_within_days)
+
+
 def ingest_volume_alerts(
     spark: SparkSession, data_dir: str, factor: float = load_audit.VOLUME_FACTOR
 ) -> DataFrame:

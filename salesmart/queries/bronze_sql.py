@@ -1,6 +1,7 @@
 """The reports on deliveries and loads in DuckDB's SQL."""
 
-from salesmart.queries.inputs_sql import SALE_KEY, statement, with_named
+from salesmart.columns import SALE_COLUMNS
+from salesmart.queries.inputs_sql import SALE_KEY, money_total, statement, typed, with_named
 
 _REQUIRED = "['amount', 'order_id', 'product_id', 'quantity', 'sale_date', 'status']"
 _NAME = r"'^([0-9]+)_([0-9]{4})_(0[1-9]|1[0-2])_sales(?s:.*)\.csv$'"
@@ -23,8 +24,10 @@ ROUTED_FILES = f"""
            [name FOR name IN {_REQUIRED} IF NOT list_contains(coalesce(h.fields, []), name)]
                AS missing,
            TRY_CAST(regexp_extract(f.file_name, {_NAME}, 1) AS BIGINT) AS seller_id,
-           if(seller_id IS NULL, NULL, regexp_extract(f.file_name, {_NAME}, 2))::INTEGER AS ref_year,
-           if(seller_id IS NULL, NULL, regexp_extract(f.file_name, {_NAME}, 3))::INTEGER AS ref_month,
+           if(seller_id IS NULL, NULL, regexp_extract(f.file_name, {_NAME}, 2))::INTEGER
+               AS ref_year,
+           if(seller_id IS NULL, NULL, regexp_extract(f.file_name, {_NAME}, 3))::INTEGER
+               AS ref_month,
            CASE WHEN f.file_name NOT LIKE '%.csv'
                   OR f.file_name IN ('dim_seller.csv', 'dim_product.csv') THEN 'ignored'
                 WHEN seller_id IS NULL THEN 'invalid_filename_pattern'
@@ -35,8 +38,38 @@ ROUTED_FILES = f"""
     FROM landing_files f
     LEFT JOIN ({LANDING_LINES}) h ON h.file_name = f.file_name AND h.number = 1"""
 
+_VALUES = ", ".join(
+    f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in SALE_COLUMNS
+)
+
+# The bronze rows that the valid landing files hold.
+LANDING_ROWS = f"""
+    SELECT {_VALUES}, seller_id AS _seller_id, ref_year AS _ref_year, ref_month AS _ref_month,
+           file_name AS _source_file, now() AS _bronze_ts
+    FROM ({ROUTED_FILES}) JOIN ({LANDING_LINES}) USING (file_name)
+    WHERE outcome = 'valid' AND number > 1"""
+
+SKIPPED_REVISIONS = statement(
+    f"""
+    SELECT source_file AS file_name, count(*) FILTER (change = 0) AS unchanged_sales,
+           count(*) FILTER (change = 1) AS added_sales,
+           count(*) FILTER (change = -1) AS withdrawn_sales,
+           {money_total("money * change")}::DOUBLE AS revenue_change
+    FROM (SELECT *, 0 AS change FROM (FROM delivered INTERSECT FROM kept)
+          UNION ALL SELECT *, 1 FROM (FROM delivered EXCEPT FROM kept)
+          UNION ALL SELECT *, -1 FROM (FROM kept EXCEPT FROM delivered))
+    WHERE source_file IN (SELECT file_name FROM ({ROUTED_FILES}) WHERE outcome = 'valid')
+      AND source_file IN (SELECT filename FROM ingest_ledger)
+    GROUP BY source_file HAVING bool_or(change <> 0)""",
+    kept=f"SELECT source_file, {SALE_KEY}, money FROM valid",
+    delivered=f"""
+        SELECT source_file, {SALE_KEY}, money
+        FROM ({typed(f"({LANDING_ROWS})")}) WHERE reason IS NULL""",
+)
+
 BRONZE_PROFILE = """
-    SELECT _seller_id, _ref_year, _ref_month, count(*) AS total_rows FROM bronze_sales GROUP BY ALL"""
+    SELECT _seller_id, _ref_year, _ref_month, count(*) AS total_rows
+    FROM bronze_sales GROUP BY ALL"""
 
 LANDING_HEADER_DRIFT = f"""
     SELECT header, count(*) AS files, count(DISTINCT seller_id) AS sellers,
@@ -98,6 +131,16 @@ MISSING_MONTHLY_FILES = with_named(
         FROM ingest_ledger GROUP BY ALL""",
 )
 
+DELIVERY_LAG = """
+    SELECT y AS ref_year, m AS ref_month, count(*) AS files, median(days) AS median_days,
+           max(days)::INTEGER AS longest_days, count(*) FILTER (days > 10) AS overdue_files,
+           coalesce(sum(largest) FILTER (days > 10), 0)::BIGINT AS overdue_rows
+    FROM (SELECT ref_year::INTEGER AS y, ref_month::INTEGER AS m, max(row_count) AS largest,
+                 min(TRY_CAST(processed_at AS TIMESTAMP))::DATE
+                     - last_day(make_date(ref_year, ref_month, 1)) AS days
+          FROM ingest_ledger GROUP BY ref_year, ref_month, filename)
+    WHERE days IS NOT NULL GROUP BY y, m"""
+
 INGEST_VOLUME_ALERTS = with_named(
     """
     SELECT * EXCLUDE (known), if(volume > 3 * usual_volume, 'surge', 'slump') AS alert

@@ -97,7 +97,7 @@ def seller_entries(register: str) -> str:
 
 
 def statement(select: str, bronze: str = "bronze_sales", **named: str) -> str:
-    """``select`` with the layers built on ``bronze``, and any further named subqueries, in scope."""
+    """``select`` with the layers built on ``bronze``, and any ``named`` subqueries, in scope."""
     layers = {
         "typed": typed(bronze),
         "valid": "SELECT * FROM typed WHERE reason IS NULL",
@@ -122,7 +122,8 @@ def statement(select: str, bronze: str = "bronze_sales", **named: str) -> str:
         "silver": flagged("sales"),
         "dim_seller": """
             SELECT *, false AS is_unregistered FROM sellers
-            UNION SELECT seller_id, 'Unknown', NULL, true FROM silver WHERE NOT seller_registered""",
+            UNION SELECT seller_id, 'Unknown', NULL, true
+                  FROM silver WHERE NOT seller_registered""",
         "dim_product": """
             SELECT *, false AS is_unregistered FROM products
             UNION SELECT product_id, 'Unknown', 'Unknown', true
@@ -130,7 +131,8 @@ def statement(select: str, bronze: str = "bronze_sales", **named: str) -> str:
         "gold": """
             SELECT *, amount - coalesce(discount, 0) AS net_amount,
                    left(sale_date::VARCHAR, 7) AS year_month
-            FROM silver LEFT JOIN sellers USING (seller_id) LEFT JOIN products USING (product_id)""",
+            FROM silver LEFT JOIN sellers USING (seller_id)
+                        LEFT JOIN products USING (product_id)""",
     }
     return with_named(select, **layers, **named)
 

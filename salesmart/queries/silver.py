@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import tables
 from salesmart.columns import BUSINESS_KEY, SILVER_COLUMNS
-from salesmart.operators import register_audit, sales_audit, upsert
+from salesmart.operators import mending, register_audit, sales_audit, upsert
 from salesmart.operators.cleaning import clean_sales, deduplicate, typed_rows, valid_rows
 from salesmart.plans import silver
 from salesmart.queries import inputs
@@ -80,6 +80,21 @@ def sales_quarantine(
     return rejects.drop("run_ts")
 
 
+def recoverable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that silver lacks only for a decimal comma, a stray tab or a similar slip."""
+    return mending.recoverable_sales(inputs.bronze(spark, data_dir))
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows counted by their fate: each reason for rejection, duplicate or sale."""
+    return sales_audit.cleaning_funnel(typed_rows(inputs.bronze(spark, data_dir)))
+
+
+def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's discounts, with those that are negative or exceed the amount."""
+    return sales_audit.discount_audit(inputs.sales(spark, data_dir))
+
+
 def dedup_max_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales under the rule that the copy with the highest discount is kept."""
     return clean_sales(inputs.bronze(spark, data_dir), keep="max_discount")

@@ -6,6 +6,7 @@ from salesmart.queries.inputs_sql import (
     SALE_KEY,
     flagged,
     money_total,
+    rounded_ratio,
     statement,
     typed,
 )
@@ -41,7 +42,7 @@ _PER_PERIOD = f"""
     SELECT ref_year, ref_month, count(*) AS sales, {money_total()}::DOUBLE AS revenue
     FROM sales GROUP BY ALL"""
 
-_EARLIER_LOADS = "(SELECT * FROM bronze_sales WHERE _bronze_ts < TIMESTAMPTZ '2025-10-05 00:00:00+00')"
+_EARLIER_LOADS = "(FROM bronze_sales WHERE _bronze_ts < TIMESTAMPTZ '2025-10-05 00:00:00+00')"
 
 SILVER_SALES_REFRESH = statement(f"SELECT {SILVER_COLUMNS} FROM silver")
 
@@ -80,6 +81,47 @@ SALES_QUARANTINE = statement("""
            raw.sale_date, seller_id, source_file, reason
     FROM typed WHERE reason IS NOT NULL""")
 
+_MENDED = r"""(
+    SELECT * REPLACE (
+        regexp_replace(product_id, '^SKU-', '') AS product_id,
+        regexp_replace(quantity, ' ?pcs$', '') AS quantity,
+        regexp_replace(regexp_replace(amount, '^R?\$', ''), '^\s*(\d+),(\d\d?)\s*$', '\1.\2')
+            AS amount,
+        regexp_replace(regexp_replace(sale_date, '[T ]\d\d:\d\d:\d\d$', ''),
+                       '^(\d\d)/(\d\d)/(\d{4})$', '\3-\2-\1') AS sale_date,
+        replace(translate(lower(status), chr(9) || chr(160), '  '), 'canceled', 'cancelled')
+            AS status)
+    FROM (SELECT raw.* FROM typed WHERE reason IS NOT NULL))"""
+
+RECOVERABLE_SALES = statement(f"""
+    SELECT {SALE_KEY}, discount, ref_year, ref_month, source_file,
+           count(*) OVER (PARTITION BY {SALE_KEY}) AS copies
+    FROM ({typed(_MENDED)}) ANTI JOIN sales USING ({SALE_KEY}) WHERE reason IS NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {SALE_KEY}
+        ORDER BY source_file, discount DESC NULLS LAST, ref_year, ref_month) = 1""")
+
+CLEANING_FUNNEL = statement(
+    f"""
+    SELECT *, {rounded_ratio("100 * bronze_rows", "SELECT count(*) FROM typed")} AS share_pct
+    FROM fates""",
+    fates="""
+        SELECT fate, (SELECT count(*) FROM typed WHERE reason = fate) AS bronze_rows
+        FROM unnest(['missing_order_id', 'bad_product_id', 'missing_seller_id', 'bad_sale_date',
+                     'bad_amount', 'bad_quantity', 'bad_status']) reasons(fate)
+        UNION ALL SELECT 'duplicate', (SELECT count(*) FROM valid) - count(*) FROM sales
+        UNION ALL SELECT 'late_sale', count(*) FROM sales WHERE late_arriving
+        UNION ALL SELECT 'timely_sale', count(*) FROM sales WHERE NOT late_arriving""",
+)
+
+DISCOUNT_AUDIT = statement(f"""
+    SELECT seller_id, count(*) AS sale_rows, count(*) FILTER (discount > 0) AS discounted_rows,
+           count(*) FILTER (discount < 0) AS negative_discounts,
+           count(*) FILTER (discount > amount) AS excessive_discounts,
+           {rounded_ratio(f"100 * {money_total('money_off')}", money_total())} AS discount_pct,
+           {money_total("money - money_off")}::DOUBLE AS net_revenue
+    FROM completed GROUP BY seller_id""")
+
 DEDUP_MAX_DISCOUNT = statement(f"""
     SELECT {SALE_KEY}, discount, ref_year, ref_month, source_file,
            count(*) OVER (PARTITION BY {SALE_KEY}) AS copies
@@ -110,14 +152,16 @@ DUPLICATES_BY_FILE = statement(
 
 BUSINESS_KEY_CONFLICTS = statement(f"""
     SELECT {BUSINESS_KEY}, count(*) AS versions,
-           count(*) FILTER ({COMPLETED}) AS completed_versions, count(DISTINCT source_file) AS files,
+           count(*) FILTER ({COMPLETED}) AS completed_versions,
+           count(DISTINCT source_file) AS files,
            string_agg(DISTINCT status, ',' ORDER BY status) AS statuses,
            min(amount) AS min_amount, max(amount) AS max_amount
     FROM sales GROUP BY ALL HAVING count(*) > 1""")
 
 LATE_ARRIVALS = statement(f"""
     SELECT ref_year, ref_month,
-           (12 * (ref_year - year(sale_date)) + ref_month - month(sale_date))::INTEGER AS months_late,
+           (12 * (ref_year - year(sale_date)) + ref_month - month(sale_date))::INTEGER
+               AS months_late,
            count(*) AS late_rows, count(DISTINCT seller_id) AS sellers,
            {money_total()}::DOUBLE AS revenue
     FROM sales WHERE late_arriving GROUP BY ALL""")

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most landing files have a few kilobytes, so a task can take many more than the usual 32.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run is dozens of queries, which generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column was built costs several calls into the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SETTINGS_LOCK = threading.RLock()
@@ -61,7 +68,9 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     Every job has ended by the time this returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]
 
 

@@ -6,6 +6,7 @@ from salesmart.sources import storage
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import BRONZE_SALES, INGEST_LEDGER
 
+# Marks the load with which the tables start afresh, and holds the path of an adopted table.
 _RESET = "_RESET"
 
 
@@ -32,19 +33,31 @@ class BronzeLayer:
 
     def rows(self, all_columns: bool = False) -> DataFrame:
         """The bronze table. Finding the extra columns costs a look at every file's footer."""
-        return self.warehouse.read_batches(BRONZE_SALES, self.loads(), all_columns)
-
-    def add_load(self, rows: DataFrame, entries: DataFrame, reset: bool = False) -> DataFrame:
+        spark, loads = self.warehouse.spark, self.loads()
+        own = self.warehouse.read_batches(BRONZE_SALES, loads, all_columns)
+        adopted_path = storage.read_marker(spark, self._reset_marker(loads[0])) if loads else ""
+        if not adopted_path:
+            return own
+        adopted = spark.read.parquet(storage.escape_glob(adopted_path), mergeSchema=all_columns)
+        rows = own.unionByName(adopted, allowMissingColumns=True)
+        return rows if all_columns else rows.select(*own.columns)
+
+    def add_load(
+        self, rows: DataFrame, entries: DataFrame, reset: bool = False, adopted_path: str = ""
+    ) -> DataFrame:
         """Store rows with their ledger entries and return the rows as stored.
 
         With ``reset`` the load replaces both tables at the moment it commits. The folders of
         earlier loads are no longer read, and stay on disk until someone decides to drop them.
+        A reset can also take in the Parquet table at ``adopted_path``, which stays where it is.
         """
         last = max(self.warehouse.batches(INGEST_LEDGER), default=0)
         load = f"{int(last) + 1:09d}"
         stored = self.warehouse.append(BRONZE_SALES, rows, load)
         if reset:
-            folder = self.warehouse.batch_path(BRONZE_SALES, load)
-            storage.write_marker(self.warehouse.spark, f"{folder}/{_RESET}")
+            storage.write_marker(self.warehouse.spark, self._reset_marker(load), adopted_path)
         self.warehouse.append(INGEST_LEDGER, entries, load)
         return stored
+
+    def _reset_marker(self, load: str) -> str:
+        return f"{self.warehouse.batch_path(BRONZE_SALES, load)}/{_RESET}"

@@ -1,12 +1,31 @@
-"""Input tables that lie in a data folder as ``NAME.parquet``, and registers delivered as CSV."""
+"""The input tables of the queries: ``NAME.parquet`` in a data folder, or a warehouse's own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import tables
 from salesmart.sources import storage
+from salesmart.sources.bronze import BronzeLayer
+from salesmart.sources.warehouse import Warehouse
+
+_REGISTERS = {"seller_register": tables.SILVER_SELLERS, "product_register": tables.SILVER_PRODUCTS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, which may be one Parquet file or a folder of them."""
+    """An input table, which may be one Parquet file or a folder of them.
+
+    If ``data_dir`` is a warehouse, its bronze layer and registers serve under the same names.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if storage.exists(spark, warehouse.path(tables.INGEST_LEDGER)):
+        if name == tables.BRONZE_SALES.name:
+            return BronzeLayer(warehouse).rows(all_columns=True)
+        if name == tables.INGEST_LEDGER.name:
+            return BronzeLayer(warehouse).ledger()
+        if name == tables.REJECTED_FILES.name:
+            return warehouse.read(tables.REJECTED_FILES)
+        if name in _REGISTERS:
+            # A copy, because the job that reads a register may overwrite this very table.
+            return storage.materialize(warehouse.read(_REGISTERS[name]))
     return spark.read.parquet(storage.escape_glob(f"{data_dir}/{name}.parquet"))
 
 

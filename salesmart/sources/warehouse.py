@@ -62,6 +62,11 @@ class Warehouse:
         """Whether an overwritten table has been stored completely."""
         return storage.exists(self.spark, f"{self.path(table)}/{_COMPLETE}")
 
+    def fits_broadcast(self, table: Table) -> bool:
+        """Whether a stored table is under the size up to which Spark broadcasts it in a join."""
+        threshold = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return storage.size_in_bytes(self.spark, self.path(table)) <= threshold
+
     def batches(self, table: Table, marker: str = _COMPLETE) -> list[str]:
         """The sorted names of the batches that are complete, or that hold another marker."""
         markers = storage.glob(self.spark, self.path(table), f"{_BATCH}*/{marker}")

@@ -52,7 +52,7 @@ def ingest_arrivals(
 def _not_audited(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     audit = warehouse.read(tables.REJECTED_FILES)
     names = audit.select(F.substring_index("filename", "/", -1).alias("file_name"))
-    return files.join(names, "file_name", "left_anti")
+    return files.join(names.distinct(), "file_name", "left_anti")
 
 
 def _audit_and_load(warehouse: Warehouse, delivery: Delivery) -> None:

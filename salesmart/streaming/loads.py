@@ -1,6 +1,6 @@
 """Watching loads as they happen: their daily volume and their entries in the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,14 +73,33 @@ def start_load_confirmation(
         fold_into(warehouse, tables.LIVE_LOADS, news, _LOAD, earliest)
 
     sightings = drop_nearby_copies(bronze.select("_source_file", "_bronze_ts").toDF(*_LOAD), _LOAD)
-    loads = sightings.withWatermark("loaded_at", disorder).dropDuplicates(_LOAD)
     entries = ledger.select("filename", parse_utc_time(F.col("processed_at")).alias("confirmed_at"))
     entries = drop_nearby_copies(entries.dropna(), entries.columns)
-    deadline = F.col("loaded_at") + F.expr(f"INTERVAL {within_minutes:d} MINUTES")
-    matches = loads.join(
+    matches = _matches(
+        sightings.withWatermark("loaded_at", disorder).dropDuplicates(_LOAD),
         entries.withWatermark("confirmed_at", disorder),
-        (F.col("source_file") == F.col("filename"))
-        & F.col("confirmed_at").between(F.col("loaded_at"), deadline),
+        within_minutes,
     )
-    news = sightings.unionByName(matches.drop("filename"), allowMissingColumns=True)
+    news = sightings.unionByName(matches, allowMissingColumns=True)
     return start_job(warehouse, "load_confirmation", news, store, every=every)
+
+
+def _matches(loads: DataFrame, entries: DataFrame, within_minutes: int) -> DataFrame:
+    """Each load with the ledger entries that follow it in time.
+
+    Such an entry lies in the load's slot of time or in the next. With the slot in the join key,
+    the loads of a file that comes again and again are spread out and meet only nearby entries.
+    """
+
+    def slot(moment: str) -> Column:
+        return F.floor(F.unix_seconds(moment) / (within_minutes * 60))
+
+    deadline = F.col("loaded_at") + F.expr(f"INTERVAL {within_minutes:d} MINUTES")
+    own = slot("loaded_at")
+    probes = loads.withColumn("probed", F.explode(F.array(own, own + 1)))
+    return probes.join(
+        entries.withColumn("slot", slot("confirmed_at")),
+        (F.col("source_file") == F.col("filename"))
+        & (F.col("probed") == F.col("slot"))
+        & F.col("confirmed_at").between(F.col("loaded_at"), deadline),
+    ).select(*_LOAD, "confirmed_at")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.session import default_settings, is_local, local_table
 from salesmart.sources.landing import listing_settings
+from salesmart.sources.storage import short_lived_scratch
 from salesmart.sources.warehouse import Warehouse
 
 # State grows with the data, so it lives in RocksDB and not on the executors' heaps.
@@ -49,7 +50,8 @@ def start_job(
     def store_batch(batch: DataFrame, number: int) -> None:
         # A stateful stream's own session has adaptive execution, and so the splitting of hot
         # join keys, switched off. The union moves the batch into the warehouse's session.
-        store(local_table(spark, [], batch.schema).union(batch), number)
+        with short_lived_scratch(spark):
+            store(local_table(spark, [], batch.schema).union(batch), number)
 
     writer = (
         rows.writeStream.outputMode(output_mode)

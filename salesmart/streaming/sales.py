@@ -70,24 +70,27 @@ def start_revenue_by_state(
 ) -> StreamingQuery:
     """Keep completed revenue per sale month and state current. ``sellers`` has one row per id.
 
-    The running totals are per seller, so they stay right when the job is restarted with a
-    register in which a seller has gained or changed its state.
+    Each batch adds its new sales to the exact totals that the batch before it stored. Its work
+    therefore does not grow with history, and replaying it gives the same totals again.
     """
 
-    def store(totals: DataFrame, _number: int) -> None:
-        by_state = with_state(totals, sellers).groupBy("year_month", "state")
-        revenue = by_state.agg(
-            F.sum("sales").alias("total_orders"), rounded(F.sum("revenue")).alias("total_revenue")
+    def store(sales: DataFrame, number: int) -> None:
+        added = sales.groupBy("seller_id", year_month(F.col("sale_date")).alias("year_month")).agg(
+            F.count("*").alias("total_orders"), money_sum("amount").alias("total_revenue")
+        )
+        before = warehouse.read_batches(tables.LIVE_TOTALS, [_batch(number - 1)] if number else [])
+        totals = (
+            before.unionByName(with_state(added, sellers).drop("seller_id"))
+            .groupBy("year_month", "state")
+            .agg(*(F.sum(name).alias(name) for name in ("total_orders", "total_revenue")))
         )
-        warehouse.rewrite(tables.LIVE_REVENUE, revenue)
+        exact = warehouse.append(tables.LIVE_TOTALS, totals, _batch(number))
+        shown = exact.withColumn("total_revenue", rounded(F.col("total_revenue")))
+        warehouse.overwrite(tables.LIVE_REVENUE, shown)
 
     completed = valid_rows(bronze).where(is_completed()).select(*SALE_KEY).drop("status")
-    totals = (
-        first_occurrences(completed, completed.columns)
-        .groupBy("seller_id", year_month(F.col("sale_date")).alias("year_month"))
-        .agg(F.count("*").alias("sales"), money_sum("amount").alias("revenue"))
-    )
-    return start_job(warehouse, "revenue_by_state", totals, store, "complete", every)
+    sales = first_occurrences(completed, completed.columns)
+    return start_job(warehouse, "revenue_by_state", sales, store, every=every)
 
 
 def start_seller_spells(

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from salesmart.columns import PERIOD, SALE_COLUMNS
+from salesmart.functions.money import MONEY
 
 
 @dataclass(frozen=True)
@@ -117,6 +118,11 @@ LIVE_LOADS = Table(
     "source_file string, loaded_at timestamp, confirmed_at timestamp, load_month string",
     ("load_month",),
 )
+LIVE_TOTALS = Table(
+    "live_revenue_totals",
+    f"year_month string, state string, total_orders bigint, total_revenue {MONEY}",
+    appended=True,
+)
 LIVE_REVENUE = Table(
     "live_revenue_by_state",
     "year_month string, state string, total_orders bigint, total_revenue double",
