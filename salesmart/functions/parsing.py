@@ -38,6 +38,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_utc_time(text: Column) -> Column:
     """An ISO time. Without an offset it is UTC, whatever the session's time zone."""
+    # Spark reads an offset only after the seconds.
+    text = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz"))
     return F.when(text.rlike(rf"{_DAY}(?:{_TIME})?Z?\z"), F.timestamp_micros(micros)).when(

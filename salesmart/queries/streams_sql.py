@@ -3,6 +3,7 @@
 from salesmart.queries.inputs_sql import (
     BUSINESS_KEY,
     COMPLETED,
+    SALE_KEY,
     money_total,
     rounded_ratio,
     statement,
@@ -12,6 +13,9 @@ from salesmart.queries.inputs_sql import (
 _VALID_ROWS = "count(*) FILTER (reason IS NULL)"
 _CANCELLED_ROWS = "count(*) FILTER (reason IS NULL AND status = 'cancelled')"
 
+# Which copy of a sale comes first is open, so this leaves out its discount and its file.
+FLAGGED_SALES = statement(f"SELECT {SALE_KEY}, seller_registered, product_registered FROM silver")
+
 STREAM_SILVER_UPSERT = statement(
     f"""
     SELECT {BUSINESS_KEY}, sale_date, quantity, amount, discount, status, source_file, loaded_at

@@ -34,8 +34,7 @@ def stream_tables(
 ) -> DataFrame:
     """Input tables with the same columns as one stream, which picks up files added to them."""
     reader = spark.readStream.schema(read_table(spark, data_dir, names[0]).schema)
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", storage.ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{storage.escape_glob(str(data_dir))}/{{{','.join(names)}}}.parquet")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import is_local
 
+# By default a file stream skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 _SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 

@@ -8,64 +8,48 @@ from pyspark.sql import functions as F
 from salesmart import tables
 from salesmart.clock import batch_name, in_utc
 from salesmart.operators import routing
-from salesmart.plans.bronze import (
-    Delivery,
-    audit_rejects,
-    finish_routing,
-    inspect_files,
-    load_delivery,
-)
+from salesmart.plans.bronze import audit_rejects, inspect_files, load_delivery
 from salesmart.sources import landing
 from salesmart.sources.bronze import BronzeLayer
-from salesmart.sources.storage import materialize
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import finish, start_job
 
+FILES_PER_BATCH = 10_000
+
 
 def ingest_arrivals(
     warehouse: Warehouse,
     landing_dir: str,
-    files_per_batch: int = landing.FILES_PER_SCAN,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> None:
     """Validate and load arriving files, each once, until none is left or ``every`` so often.
 
     Each micro-batch is one load with its ledger entries. A replayed batch finds its files in
-    the ledger and adds nothing, and batch ingests can take turns with this job.
+    the ledger and adds nothing. The stream sees each name once, so files have to arrive whole;
+    a batch ingest, which can take turns with this job, picks up those that are mended in place.
     """
-    spark = warehouse.spark
 
-    def load_batch(text: DataFrame, _number: int) -> None:
-        lines = materialize(landing.number_lines(text))
-        listing = lines.select("file_name", "path", "file_size", "modified_at").distinct()
-        files = routing.route_by_name(listing)
-        files = routing.route_by_ledger(files, BronzeLayer(warehouse).ledger())
-        _audit_and_load(warehouse, finish_routing(files, lines))
+    def load_batch(arrivals: DataFrame, _number: int) -> None:
+        # Spark repeats all files of a batch for each name in it that has a bracket or a star.
+        delivery = inspect_files(landing_dir, arrivals.distinct(), BronzeLayer(warehouse).ledger())
+        _audit_once(warehouse, delivery.files)
+        load_delivery(warehouse, delivery, in_utc())
         if every:
-            _sweep(warehouse, landing_dir)
-
-    text = landing.stream_text(spark, landing_dir, files_per_batch)
-    finish(start_job(warehouse, "landing_ingest", text, load_batch, every=every))
-    _sweep(warehouse, landing_dir)
-
+            _audit_unseen(warehouse, landing_dir)
 
-def _not_audited(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    audit = warehouse.read(tables.REJECTED_FILES)
-    names = audit.select(F.substring_index("filename", "/", -1).alias("file_name"))
-    return files.join(names.distinct(), "file_name", "left_anti")
+    arrivals = landing.stream_files(warehouse.spark, landing_dir, files_per_batch)
+    finish(start_job(warehouse, "landing_ingest", arrivals, load_batch, every=every))
+    _audit_unseen(warehouse, landing_dir)
 
 
-def _audit_and_load(warehouse: Warehouse, delivery: Delivery) -> None:
-    now = in_utc()
-    batch = batch_name(now, uuid.uuid4().hex)
-    audit_rejects(warehouse, _not_audited(warehouse, delivery.files), now, batch)
-    load_delivery(warehouse, delivery, now)
+def _audit_once(warehouse: Warehouse, files: DataFrame) -> None:
+    audited = warehouse.read(tables.REJECTED_FILES).select(F.col("filename").alias("path"))
+    news, now = files.join(audited.distinct(), "path", "left_anti"), in_utc()
+    audit_rejects(warehouse, news, now, batch_name(now, uuid.uuid4().hex))
 
 
-def _sweep(warehouse: Warehouse, landing_dir: str) -> None:
-    """Settle the files that a stream of lines never shows: empty, hidden and unreadable ones."""
-    ledger = BronzeLayer(warehouse).ledger()
-    listing = landing.list_files(warehouse.spark, landing_dir)
-    loaded = ledger.select(F.col("filename").alias("file_name"))
-    unsettled = _not_audited(warehouse, listing).join(loaded, "file_name", "left_anti")
-    _audit_and_load(warehouse, inspect_files(unsettled, ledger))
+def _audit_unseen(warehouse: Warehouse, landing_dir: str) -> None:
+    """Reject the empty and the hidden files, which Spark's file stream passes over."""
+    unseen = landing.list_files(warehouse.spark, landing_dir).where(F.col("file_size") == 0)
+    _audit_once(warehouse, routing.route_by_name(unseen).fillna(routing.MISSING_COLUMNS, "outcome"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.session import default_settings, is_local, local_table
-from salesmart.sources.landing import listing_settings
 from salesmart.sources.storage import short_lived_scratch
 from salesmart.sources.warehouse import Warehouse
 
@@ -25,10 +24,12 @@ _STATE_SETTINGS = {
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    settings = {**_STATE_SETTINGS, **listing_settings(spark)}
+    cores = spark.sparkContext.defaultParallelism
+    # The files of a batch are looked up in one task per core instead of one per file.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    return settings
+        settings["spark.sql.shuffle.partitions"] = cores
+    return _STATE_SETTINGS | settings
 
 
 def start_job(

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from salesmart.plans.silver import refresh_silver
 from salesmart.session import build_session
 from salesmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +54,17 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def bronze(spark):
+    """Make a bronze table of the given rows."""
+    return lambda *rows: frame(spark, "bronze_sales", rows)
+
+
+@pytest.fixture
+def refresh(spark, warehouse, bronze):
+    """Build silver from the given bronze rows, with seller 1 and product 10 registered."""
+    sellers = frame(spark, "seller_register", [(1, "ana", "sp"), (None, "nobody", None)])
+    products = frame(spark, "product_register", [("010", "tea", "food"), ("?", "none", None)])
+    return lambda *rows: refresh_silver(warehouse, bronze(*rows), sellers, products)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.columns import SALE_COLUMNS
+from salesmart.sources.warehouse import Warehouse
+from salesmart.tables import Table
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 
@@ -72,6 +75,11 @@ def sale(order="A", seller=1, period=(2025, 1), suffix="", **changes) -> dict:
     }
 
 
+def sales_csv(*orders: str, day: str = "2025-01-15", status: str = "completed") -> str:
+    """A well-formed sales file with one line per order."""
+    return "\n".join([HEADER, *(f"{order},10,1,10.00,,{status},{day}" for order in orders), ""])
+
+
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows of an input table, given by column name or in column order."""
     columns = SCHEMAS[name]
@@ -181,3 +189,23 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
+
+
+class Interruption(RuntimeError):
+    """Stands for whatever stops a job halfway."""
+
+
+@contextmanager
+def interrupted(method: str, table: Table, times: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the next calls of a warehouse method on ``table`` fail, before or after their work."""
+    original, left = getattr(Warehouse, method), iter(range(times))
+
+    def failing(warehouse, target, *arguments):
+        if target != table or next(left, None) is None:
+            return original(warehouse, target, *arguments)
+        if after:
+            original(warehouse, target, *arguments)
+        raise Interruption(f"{method} of {table.name}")
+
+    with patch.object(Warehouse, method, failing):
+        yield
