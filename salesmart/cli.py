@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 
 from salesmart.operators.dimensions import DEFAULT_CALENDAR
 from salesmart.plans import bronze, gold, silver
-from salesmart.plans.medallion import MedallionRun, latest_run_ts
+from salesmart.plans.medallion import IncrementalRun, MedallionRun, latest_run_ts
 from salesmart.plans.monitor import QualityGateError, monitor_gold
 from salesmart.queries.catalog import available_queries
 from salesmart.session import build_session
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import IncompleteTableError, Warehouse
 from salesmart.streaming.landing import ingest_arrivals
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,8 @@ GATE_FAILED = 3
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the landing folder through bronze, silver and gold to the quality gate."""
     warehouse = Warehouse(spark, options.warehouse)
-    MedallionRun(
+    kind = IncrementalRun if options.incremental else MedallionRun
+    kind(
         warehouse,
         options.landing,
         as_of=options.as_of,
@@ -131,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(run, "landing", "warehouse")
     options.add_argument("--as-of", **as_of)
+    options.add_argument("--incremental", action="store_true", help="merge only the new loads")
     options.add_argument("--seller-register", metavar="CSV", help="default: in the landing folder")
     options.add_argument("--product-register", metavar="CSV", help="default: in the landing folder")
     options.add_argument("--keep", choices=["first_file", "max_discount"], default="first_file")
@@ -171,4 +173,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except QualityGateError as error:
         log.error("%s", error)
         return GATE_FAILED
+    except IncompleteTableError as error:
+        log.error("%s", error)
+        return 1
     return 0

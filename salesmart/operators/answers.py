@@ -2,7 +2,8 @@
 
 ``sales`` may be cleaned bronze rows, the silver fact or the gold fact. ``sellers`` and
 ``products`` have one row per registered id. Every answer aggregates first, so joins and windows
-see one row per member or month, however many sales the largest seller has.
+see one row per member or month, however many sales the largest seller has. The short answers
+are sorted; those with a row per seller are not, as that would cost a further shuffle.
 """
 
 from collections.abc import Sequence
@@ -44,9 +45,13 @@ def _total_revenue() -> Column:
     return rounded(money_sum("amount")).alias("total_revenue")
 
 
+def _best(rows: DataFrame, key: str, measure: str, top: int) -> DataFrame:
+    return rows.orderBy(F.desc(measure), key).limit(top)
+
+
 def _leaders(sales: DataFrame, key: str, measure: str, total: Column, top: int) -> DataFrame:
     totals = sales.where(is_completed()).groupBy(key).agg(total.alias(measure))
-    return totals.orderBy(F.desc(measure), key).limit(top)
+    return _best(totals, key, measure, top)
 
 
 def _with_seller_name(rows: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -61,13 +66,13 @@ def _top_products(
     sales: DataFrame, products: DataFrame, measure: str, total: Column, top: int
 ) -> DataFrame:
     named = _leaders(sales, "product_id", measure, total, top).join(products, "product_id", "left")
-    return named.select("product_id", "product_name", measure)
+    return _best(named.select("product_id", "product_name", measure), "product_id", measure, top)
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Completed revenue and number of completed sales per file month."""
-    completed = sales.where(is_completed())
-    return completed.groupBy(*PERIOD).agg(_total_revenue(), F.count("*").alias("total_orders"))
+    months = sales.where(is_completed()).groupBy(*PERIOD)
+    return months.agg(_total_revenue(), F.count("*").alias("total_orders")).orderBy(*PERIOD)
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def top_products_by_quantity(sales: DataFrame, products: DataFrame, top: int = T
 def top_sellers(sales: DataFrame, sellers: DataFrame, top: int = TOP) -> DataFrame:
     """The sellers with the most completed revenue; ties go to the smaller id."""
     leaders = _leaders(sales, "seller_id", "total_revenue", _total_revenue(), top)
-    return _with_seller_name(leaders, sellers)
+    return _best(_with_seller_name(leaders, sellers), "seller_id", "total_revenue", top)
 
 
 def recurring_sellers(sales: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def cancelled_share(sales: DataFrame) -> DataFrame:
 def revenue_by_state(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """Completed revenue per seller state. Sellers without one form the null group."""
     per_seller = with_state(condense(sales, ["seller_id"]), sellers)
-    return per_seller.groupBy("state").agg(_total_revenue())
+    return per_seller.groupBy("state").agg(_total_revenue()).orderBy(F.desc("total_revenue"))
 
 
 def days_since(day: Column, as_of: date | None) -> Column:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.columns import ORDER_KEY
@@ -40,38 +40,49 @@ def revenue_cube(fact: DataFrame) -> DataFrame:
     """Completed sales of the gold fact by every subset of state, category and sale month.
 
     ``rolled_up`` adds 4, 2 and 1 for these when they are left out, which tells subtotals from
-    null values. An order can span categories and months but has one seller and so one state.
-    Distinct orders therefore need only four groupings of the sales, and add up over states.
+    null values.
+
+    Counting distinct orders in a plain cube would shuffle every sale eight times. Instead, one
+    part of each order is marked to stand for it in each grouping, and the marks add up like any
+    other measure. An order has one seller, so it can span categories and months but not states.
     """
-    added = ["sale_rows", "units", "revenue", "net_revenue"]
-    order = ["state", *ORDER_KEY]
-    subsets = [["category", "year_month"], ["category"], ["year_month"], []]
-    per_order = (
+    dimensions = ["state", "category", "year_month"]
+    sums = {
+        "sale_rows": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": money_sum("amount"),
+        "net_revenue": net_sum(),
+    }
+
+    def first_of_order(*within: str) -> Column:
+        others = [name for name in ("year_month", "category") if name not in within]
+        parts = Window.partitionBy(*ORDER_KEY, *within).orderBy(*others)
+        return (F.row_number().over(parts) == 1).cast("int")
+
+    # Listed by the value that the two lower bits of ``rolled_up`` have in their grouping.
+    marks = {
+        "in_cell": F.lit(1),
+        "in_category": first_of_order("category"),
+        "in_month": first_of_order("year_month"),
+        "in_all": first_of_order(),
+    }
+    totals = [F.sum(name).alias(name) for name in (*sums, *marks)]
+    cube = (
         fact.where(is_completed())
-        .groupingSets([order + subset for subset in subsets], *order, "category", "year_month")
-        .agg(
-            F.grouping_id().cast("int").alias("left_out"),
-            F.count("*").alias("sale_rows"),
-            F.sum("quantity").alias("units"),
-            money_sum("amount").alias("revenue"),
-            net_sum().alias("net_revenue"),
-        )
-    )
-    cell = ["left_out", "category", "year_month"]
-    per_state = per_order.groupBy("state", *cell).agg(
-        F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in added)
-    )
-    cube = per_state.groupingSets([["state", *cell], cell], "state", *cell).agg(
-        F.grouping("state").alias("all_states"),
-        *(F.sum(name).alias(name) for name in ["orders", *added]),
+        .groupBy(*ORDER_KEY, *dimensions)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .repartition(*ORDER_KEY)
+        .withColumns(marks)
+        .groupBy(*dimensions)
+        .agg(*totals)
+        .cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *totals)
     )
     return cube.select(
-        (F.col("all_states") * 4 + F.col("left_out")).alias("rolled_up"),
-        "state",
-        "category",
-        "year_month",
+        "rolled_up",
+        *dimensions,
         "sale_rows",
-        "orders",
+        F.array(*marks)[F.col("rolled_up") % len(marks)].alias("orders"),
         "units",
         *(rounded(F.col(name)).alias(name) for name in ("revenue", "net_revenue")),
     )

@@ -19,9 +19,10 @@ BY_LOAD_TIME = ("loaded_at", "source_file")
 
 
 def latest_versions(valid: DataFrame, recency: Sequence[str] = BY_PERIOD) -> DataFrame:
-    """One row per business key: the most recent, whatever the order or repetition of the rows."""
+    """The most recent of the ``versions`` of each business key, whatever the order of the rows."""
     latest = F.max(F.struct(*recency, *VERSION_VALUES)).alias("latest")
-    return valid.groupBy(*BUSINESS_KEY).agg(latest).select(*BUSINESS_KEY, "latest.*")
+    keys = valid.groupBy(*BUSINESS_KEY).agg(latest, F.count("*").alias("versions"))
+    return keys.select(*BUSINESS_KEY, "latest.*", "versions")
 
 
 def matched_rows(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -35,6 +35,15 @@ class SilverReport:
     unregistered: DataFrame
 
 
+@dataclass(frozen=True)
+class MergeReport:
+    """A batch's valid rows, how many of them won their order line, and the rewritten periods."""
+
+    valid_rows: int
+    merged_rows: int
+    periods: list[tuple]
+
+
 def refresh_sellers(warehouse: Warehouse, register: DataFrame) -> DataFrame:
     """Overwrite the silver seller dimension with the standardised register."""
     return warehouse.overwrite(tables.SILVER_SELLERS, standardise_sellers(register))
@@ -85,17 +94,23 @@ def refresh_silver(
 
 def merge_batch(
     warehouse: Warehouse, batch: DataFrame, run_ts: datetime | None = None
-) -> list[tuple]:
+) -> MergeReport:
     """Merge bronze rows into the silver fact by order, product and seller.
 
     The latest valid version of an order line replaces all stored ones, so reprocessing updates
-    rows instead of doubling them. Returns the periods that were rewritten.
+    rows instead of doubling them.
     """
     sellers = warehouse.read(tables.SILVER_SELLERS)
     products = warehouse.read(tables.SILVER_PRODUCTS)
-    flagged = flag_sales(latest_versions(valid_rows(batch)), sellers, products)
-    winners = materialize(_as_silver(flagged, run_ts))
-    return merge_into(warehouse, tables.SILVER_SALES, winners, BUSINESS_KEY)
+    winners = materialize(flag_sales(latest_versions(valid_rows(batch)), sellers, products))
+    rows = _as_silver(winners, run_ts)
+    counts, periods = run_together(
+        warehouse.spark,
+        winners.agg(F.zeroifnull(F.sum("versions")), F.count("*")).first,
+        lambda: merge_into(warehouse, tables.SILVER_SALES, rows, BUSINESS_KEY),
+    )
+    log.info("Silver: %d valid rows merged as %d order lines into periods %s.", *counts, periods)
+    return MergeReport(*counts, periods)
 
 
 def quarantine_invalid(

@@ -15,18 +15,23 @@ SILVER_COLUMNS = """
     order_id, seller_id, product_id, sale_date, quantity, amount, discount, status, ref_year,
     ref_month, seller_registered, product_registered, late_arriving, source_file"""
 
-# The winning rows of the next batch, and the silver fact after merging them.
-MERGE = {
-    "winners": f"""
-        SELECT * FROM ({typed("bronze_increment")}) WHERE reason IS NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY {BUSINESS_KEY}
-            ORDER BY ref_year DESC, ref_month DESC, source_file DESC, sale_date DESC, status DESC,
-                     amount DESC, quantity DESC, discount DESC NULLS LAST) = 1""",
-    "merged": f"""
-        SELECT * FROM silver ANTI JOIN winners USING ({BUSINESS_KEY})
-        UNION ALL {flagged("winners")}""",
-}
+
+def merge(batch: str) -> dict[str, str]:
+    """Named subqueries: the winning rows of a batch, and the silver fact after merging them."""
+    return {
+        "winners": f"""
+            SELECT * FROM ({typed(batch)}) WHERE reason IS NULL
+            QUALIFY row_number() OVER (
+                PARTITION BY {BUSINESS_KEY}
+                ORDER BY ref_year DESC, ref_month DESC, source_file DESC, sale_date DESC,
+                         status DESC, amount DESC, quantity DESC, discount DESC NULLS LAST) = 1""",
+        "merged": f"""
+            SELECT * EXCLUDE (raw) FROM silver ANTI JOIN winners USING ({BUSINESS_KEY})
+            UNION ALL SELECT * EXCLUDE (raw) FROM ({flagged("winners")})""",
+    }
+
+
+MERGE = merge("bronze_increment")
 
 _MEMBERS = {
     "member_sales": """

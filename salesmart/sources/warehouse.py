@@ -19,6 +19,7 @@ from salesmart.tables import Table
 _COMPLETE = "_SUCCESS"
 _BATCH = "_batch="
 _STAGING = "staging"
+_BOOKMARKS = "bookmarks"
 
 
 class IncompleteTableError(RuntimeError):
@@ -143,6 +144,14 @@ class Warehouse:
             _writer(staged).parquet(self.path(table))
         storage.write_marker(self.spark, self._journal(table))
 
+    def bookmark(self, name: str) -> str:
+        """A short text that a job left for its next run; empty if there is none."""
+        return storage.read_marker(self.spark, f"{self.root}/{_BOOKMARKS}/{name}")
+
+    def set_bookmark(self, name: str, text: str) -> None:
+        """Leave such a text."""
+        storage.write_marker(self.spark, f"{self.root}/{_BOOKMARKS}/{name}", text)
+
     def _journal(self, table: Table) -> str:
         return f"{self.root}/{_STAGING}/{table.name}.json"
 

@@ -56,8 +56,8 @@ def start_order_line_upsert(
     """Keep each order line's version from the latest load. A late older one changes nothing."""
 
     def latest(versions: DataFrame) -> DataFrame:
-        load_month = year_month(utc_date(F.col("loaded_at")))
-        return latest_versions(versions, BY_LOAD_TIME).withColumn("load_month", load_month)
+        winners = latest_versions(versions, BY_LOAD_TIME).drop("versions")
+        return winners.withColumn("load_month", year_month(utc_date(F.col("loaded_at"))))
 
     def store(valid: DataFrame, _number: int) -> None:
         fold_into(warehouse, tables.LIVE_ORDER_LINES, valid, BUSINESS_KEY, latest)

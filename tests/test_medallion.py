@@ -1,11 +1,12 @@
 """Whole runs on a small made-up landing folder, from Python and from the command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from salesmart import cli, tables
-from salesmart.plans.medallion import MedallionRun, Retry
+from salesmart.plans.medallion import IncrementalRun, MedallionRun, Retry
 from salesmart.plans.monitor import QualityGateError
 from salesmart.queries.analytics import daily_revenue_calendar, frequent_product_sets
 from salesmart.sources.bronze import BronzeLayer
@@ -100,6 +101,25 @@ def test_a_warehouse_through_runs_a_report_and_a_merge_that_fails_the_gate(
     assert capsys.readouterr().out == "gold_dim_date\ngold_dim_product\ngold_dim_seller\n"
 
 
+def test_an_incremental_run_merges_all_loads_since_the_last_run(warehouse, landing, command):
+    assert command("run", "--landing", landing, "--incremental") == 1
+    MedallionRun(warehouse, landing).launch()
+    january = f"{warehouse.path(tables.GOLD_SALES)}/ref_year=2025/ref_month=1"
+    untouched = snapshot(january)
+
+    write_files(Path(landing), {"1_2025_02_sales.csv": sales_csv("P", "Q", status="pending")})
+    command("ingest", "--landing", landing)
+    write_files(Path(landing), {"1_2025_02_sales_v2.csv": sales_csv("P")})
+    summary = IncrementalRun(warehouse, landing).launch()
+
+    assert rows_of(summary) == [(1, 1, 3, 102, 1, 1, DAY, DAY, 1010.0, 10.0, 0.0, True)]
+    assert rows_of(warehouse.read(tables.SELLER_MOM)) == [(1, 2025, 2, 10.0, 1000.0, -99.0)]
+    assert snapshot(january) == untouched
+
+    command("ingest", "--landing", landing, "--reset")
+    assert command("run", "--landing", landing, "--incremental") == 1
+
+
 def test_a_failed_gate_is_never_retried(warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", FILES | {"1_2025_01_sales.csv": sales_csv()})
     run = MedallionRun(warehouse, landing, retries={"monitor": Retry(5)})

@@ -107,9 +107,9 @@ def test_a_merge_replaces_all_versions_and_touches_only_their_periods(warehouse,
     )
     merged = [("A", 3, "refunded"), ("B", 2, "completed"), ("C", 3, "completed")]
 
-    assert silver.merge_batch(warehouse, batch) == [JANUARY, MARCH]
+    assert silver.merge_batch(warehouse, batch) == silver.MergeReport(3, 2, [JANUARY, MARCH])
     assert stored_sales(warehouse) == merged
-    assert silver.merge_batch(warehouse, batch) == [MARCH]
+    assert silver.merge_batch(warehouse, batch).periods == [MARCH]
     assert stored_sales(warehouse) == merged
     assert snapshot(february) == before
 
