@@ -1,51 +1,64 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles but added as decimals, so a total does not depend on how the rows
-were partitioned. "Rounded" always means to 2 decimals, halves away from zero.
+Amounts and totals are doubles, but they are added and divided as decimals, so a result does not
+depend on how the rows were partitioned. "Rounded" always means to 2 decimals, halves away from
+zero.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,10)"
+_DECIMAL = "decimal(28,10)"
+# From here on a double has no cents. Such amounts are valid, if absurd, and stay doubles so that
+# they cannot overflow a decimal and stop the job.
+_HUGE = 1e15
 
 
-def money_sum(column: str, where: Column | None = None) -> Column:
+def _as_decimal(amount: Column) -> Column:
+    return F.when(F.abs(amount) < _HUGE, amount.cast(_DECIMAL))
+
+
+def _partial_sums(column: str, where: Column | None, over: WindowSpec | None) -> list[Column]:
+    """The decimal sum of the ordinary amounts and the double sum of the huge ones."""
+    amount = F.col(column) if where is None else F.when(where, F.col(column))
+    sums = [F.sum(_as_decimal(amount)), F.sum(F.when(F.abs(amount) >= _HUGE, amount))]
+    return [F.coalesce(total.over(over) if over else total, F.lit(0)) for total in sums]
+
+
+def money_sum(column: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
     """The exact sum of ``column`` over the rows that meet ``where``; 0 if there are none."""
-    amount = F.col(column).cast(MONEY)
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+    ordinary, huge = _partial_sums(column, where, over)
+    return ordinary.cast("double") + huge
 
 
 def net_sum(where: Column | None = None) -> Column:
     """The exact sum of amounts less discounts."""
-    return money_sum("amount", where) - money_sum("discount", where)
-
-
-def to_cents(value: Column) -> Column:
-    """``value`` rounded and still a decimal, for comparing or computing further."""
-    return F.round(value, 2)
+    amounts, huge_amounts = _partial_sums("amount", where, None)
+    discounts, huge_discounts = _partial_sums("discount", where, None)
+    return (amounts - discounts).cast("double") + (huge_amounts - huge_discounts)
 
 
 def rounded(value: Column) -> Column:
-    """``value`` rounded, as the double that reports show."""
-    return to_cents(value).cast("double")
+    """``value`` rounded. Spark rounds a double as the decimal it prints as: 1.005 gives 1.01."""
+    return F.round(value, 2)
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """The rounded quotient; null unless ``denominator`` is positive.
+def rounded_ratio(numerator: Column, denominator: Column, times: int = 1) -> Column:
+    """The quotient, multiplied by ``times`` and rounded; null unless ``denominator`` is positive.
 
     Decimal division keeps as few as six decimals, and rounding that again would lift 0.0049996
-    to 0.01. Taking off the remainder first makes the division come out even.
+    to 0.01. A whole-number division into hundredths rounds only once.
     """
-    shifted = F.abs(numerator.cast(MONEY)) * 200 + denominator
-    magnitude = (shifted - shifted % (denominator * 2)) / (denominator * 200)
-    signed = F.when(numerator < 0, -magnitude).otherwise(magnitude)
-    return F.when(denominator > 0, signed.cast("double"))
+    top, bottom = _as_decimal(F.abs(numerator)), _as_decimal(denominator)
+    hundredths = F.call_function("div", top * (200 * times) + bottom, bottom * 2)
+    rough = numerator / denominator * times
+    exact = F.when(F.abs(rough) < _HUGE, F.sign(numerator).cast("int") * hundredths / 100)
+    return F.when(denominator > 0, F.coalesce(exact, rounded(rough)))
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """``part`` as a rounded percentage of ``whole``; null where ``whole`` is 0."""
-    return rounded_ratio(part * 100, whole)
+    return rounded_ratio(part, whole, times=100)
 
 
 def percentage_of_rows(condition: Column) -> Column:

@@ -45,14 +45,14 @@ def _examples(
     features, last_known = _features(), month_index(*cutoff)
     later = Window.partitionBy("seller_id").orderBy("month").rangeBetween(horizon, horizon)
     outcomes = {
-        "later_revenue": F.zeroifnull(F.sum("revenue").over(later)).cast("double"),
+        "later_revenue": F.zeroifnull(F.sum("revenue").over(later)),
         "later_completed": F.zeroifnull(F.sum("completed").over(later)),
     }
     months = materialize(
         seller_months(sales)
         .withColumns({**features, **outcomes})
         .where((F.col("completed") > 0) & (F.col("month") <= last_known))
-        .select("seller_id", "month", F.col("revenue").cast("double"), *features, *outcomes)
+        .select("seller_id", "month", "revenue", *features, *outcomes)
     )
     settled = months.where(F.col("month") + horizon <= last_known)
     return settled, months.where(F.col("month") == last_known), list(features)

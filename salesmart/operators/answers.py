@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.clock import in_utc
 from salesmart.columns import PERIOD
-from salesmart.functions.money import money_sum, percentage, rounded, rounded_ratio, to_cents
+from salesmart.functions.money import money_sum, percentage, rounded, rounded_ratio
 from salesmart.functions.periods import period_index
 from salesmart.functions.sales import cancelled_percentage, is_cancelled, is_completed
 from salesmart.operators.dimensions import UNKNOWN
@@ -144,19 +144,15 @@ def inactive_sellers(
 
 
 def seller_month_revenue(sales: DataFrame) -> DataFrame:
-    """Rounded decimal ``revenue`` per seller and file month with completed sales."""
+    """Rounded ``revenue`` per seller and file month with completed sales."""
     months = sales.where(is_completed()).groupBy("seller_id", *PERIOD)
-    return months.agg(to_cents(money_sum("amount")).alias("revenue"))
+    return months.agg(rounded(money_sum("amount")).alias("revenue"))
 
 
 def _earlier_revenue(steps: int) -> Column:
     return F.lag("revenue", steps).over(Window.partitionBy("seller_id").orderBy(*PERIOD))
 
 
-def _as_doubles(*names: str) -> dict[str, Column]:
-    return {name: F.col(name).cast("double") for name in names}
-
-
 def month_over_month(sales: DataFrame) -> DataFrame:
     """Each seller month against the seller's previous month that had completed sales."""
     previous = F.col("prev_revenue")
@@ -164,8 +160,7 @@ def month_over_month(sales: DataFrame) -> DataFrame:
         seller_month_revenue(sales)
         .withColumn("prev_revenue", _earlier_revenue(1))
         .where(previous.isNotNull())
-        .withColumn("mom_pct", percentage(F.col("revenue") - previous, previous))
-        .withColumns(_as_doubles("revenue", "prev_revenue"))
+        .withColumn("mom_pct", percentage(rounded(F.col("revenue") - previous), previous))
     )
 
 
@@ -175,5 +170,4 @@ def consecutive_drops(sales: DataFrame) -> DataFrame:
         seller_month_revenue(sales)
         .withColumns({"prev1": _earlier_revenue(1), "prev2": _earlier_revenue(2)})
         .where((F.col("revenue") < F.col("prev1")) & (F.col("prev1") < F.col("prev2")))
-        .withColumns(_as_doubles("revenue", "prev1", "prev2"))
     )

@@ -5,7 +5,6 @@ sorted rows into slices of even size, and only the totals of the slices are brou
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import localcontext
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +29,9 @@ def running_totals(
     sliced = _sorted_slices(rows.withColumns(dict(measures)), order)
     sums = sliced.groupBy("_slice").agg(*(F.sum(name).alias(f"_{name}") for name in measures))
     totals, starts = dict.fromkeys(measures, 0), []
-    with localcontext(prec=38):
-        for number, *amounts in sorted(sums.collect()):
-            starts.append((number, *totals.values()))
-            totals = {name: totals[name] + amount for name, amount in zip(measures, amounts)}
+    for number, *amounts in sorted(sums.collect()):
+        starts.append((number, *totals.values()))
+        totals = {name: totals[name] + amount for name, amount in zip(measures, amounts)}
 
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [(F.col(f"_{name}") + F.sum(name).over(so_far)).alias(name) for name in measures]
@@ -52,17 +50,12 @@ def with_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     return lookup(rows, ranks, value)
 
 
-def exact_medians(rows: DataFrame, group: str, value: str, sums: Sequence[str] = ()) -> DataFrame:
-    """Per ``group``: the ``median`` of ``value``, its number of ``rows`` and further ``sums``.
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Per ``group``: the ``median`` of ``value`` and its number of ``rows``.
 
     Null values are left out. For an even number the median is the mean of the middle two.
     """
-    totals = ["rows", *sums]
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(f"_{name}") for name in sums))
-    )
+    histogram = rows.dropna(subset=value).groupBy(group, value).agg(F.count("*").alias("_rows"))
     sliced = _sorted_slices(histogram, [group, value])
 
     def holds_middle(first: Column, last: Column) -> Column:
@@ -72,17 +65,17 @@ def exact_medians(rows: DataFrame, group: str, value: str, sums: Sequence[str] =
     whole = Window.partitionBy(group)
     middle_slices = (
         sliced.groupBy(group, "_slice")
-        .agg(*(F.sum(f"_{name}").alias(f"_{name}") for name in totals))
-        .withColumns({name: F.sum(f"_{name}").over(whole) for name in totals})
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("rows", F.sum("_rows").over(whole))
         .withColumn("_before", F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_rows"))
         .where(holds_middle(F.col("_before") + 1, F.col("_before") + F.col("_rows")))
-        .select(group, "_slice", "_before", *totals)
+        .drop("_rows")
     )
     in_slice = Window.partitionBy(group, "_slice").orderBy(value)
     return (
         sliced.join(middle_slices, [group, "_slice"])
         .withColumn("_last", F.col("_before") + F.sum("_rows").over(in_slice))
         .where(holds_middle(F.col("_last") - F.col("_rows") + 1, F.col("_last")))
-        .groupBy(group, *totals)
-        .agg(F.avg(F.col(value).cast("double")).alias("median"))
+        .groupBy(group, "rows")
+        .agg(F.avg(value).alias("median"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.columns import PERIOD
-from salesmart.functions.money import money_sum, rounded, to_cents
+from salesmart.functions.money import money_sum, rounded
 from salesmart.functions.sales import is_completed
 from salesmart.operators.answers import TOP
 from salesmart.operators.facts import with_state
@@ -38,18 +38,19 @@ def abc_classes(sales: DataFrame, limits: tuple[int, int] = ABC_LIMITS) -> DataF
     revenues = (
         sales.where(is_completed())
         .groupBy("product_id")
-        .agg(to_cents(money_sum("amount")).alias("revenue"))
+        .agg(rounded(money_sum("amount")).alias("revenue"))
     )
-    revenue, cumulative = F.col("revenue"), F.col("cumulative")
+    # Whole cents add up exactly.
+    cents, cumulative = F.rint(F.col("revenue") * 100), F.col("cumulative")
     ranked, totals = running_totals(
-        revenues, [revenue.desc(), "product_id"], {"place": F.lit(1), "cumulative": revenue}
+        revenues, [F.desc("revenue"), "product_id"], {"place": F.lit(1), "cumulative": cents}
     )
     total = F.lit(totals["cumulative"])
-    below_a, below_b = ((cumulative - revenue) * 100 < total * limit for limit in limits)
+    below_a, below_b = ((cumulative - cents) * 100 < total * limit for limit in limits)
     return ranked.select(
         "product_id",
-        revenue.cast("double"),
+        "revenue",
         "place",
-        F.try_divide(cumulative.cast("double"), total.cast("double")).alias("cumulative_share"),
+        F.try_divide(cumulative, total).alias("cumulative_share"),
         F.when(below_a, "A").when(below_b, "B").otherwise("C").alias("abc_class"),
     )

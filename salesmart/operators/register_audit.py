@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import MONEY, rounded
+from salesmart.functions.money import rounded
 from salesmart.functions.sales import completed_revenue
 from salesmart.operators.dimensions import PRODUCT, SELLER
 
@@ -26,8 +26,7 @@ def _sales_per_member(sales: DataFrame) -> DataFrame:
     """Totals for every seller and every product, from one pass over the sales."""
     members = F.stack(F.lit(2), F.lit(SELLER.kind), SELLER.key, F.lit(PRODUCT.kind), PRODUCT.key)
     return (
-        sales.withColumn("amount", F.col("amount").cast(MONEY))
-        .select(members.alias(*_MEMBER), "sale_date", "status", "amount")
+        sales.select(members.alias(*_MEMBER), "sale_date", "status", "amount")
         .groupBy(*_MEMBER)
         .agg(
             F.count("*").alias("sale_rows"),

@@ -10,6 +10,7 @@ from salesmart.functions.money import money_sum, net_sum, rounded
 from salesmart.functions.periods import month_label, period_index, sale_month_index
 from salesmart.functions.sales import is_completed
 from salesmart.operators.ordering import exact_medians
+from salesmart.sources.storage import materialize
 
 WEEK = 7
 
@@ -66,7 +67,8 @@ def revenue_cube(fact: DataFrame) -> DataFrame:
         "in_month": first_of_order("year_month"),
         "in_all": first_of_order(),
     }
-    totals = [F.sum(name).alias(name) for name in (*sums, *marks)]
+    money = ["revenue", "net_revenue"]
+    totals = [(money_sum if name in money else F.sum)(name).alias(name) for name in sums | marks]
     cube = (
         fact.where(is_completed())
         .groupBy(*ORDER_KEY, *dimensions)
@@ -84,7 +86,7 @@ def revenue_cube(fact: DataFrame) -> DataFrame:
         "sale_rows",
         F.array(*marks)[F.col("rolled_up") % len(marks)].alias("orders"),
         "units",
-        *(rounded(F.col(name)).alias(name) for name in ("revenue", "net_revenue")),
+        *(rounded(F.col(name)).alias(name) for name in money),
     )
 
 
@@ -112,7 +114,7 @@ def daily_revenue(sales: DataFrame, dates: DataFrame, calendar: tuple[date, date
     totals = {
         "revenue": F.col("of_day"),
         "revenue_7d": F.col("of_week"),
-        "revenue_ytd": F.sum("of_day").over(this_year),
+        "revenue_ytd": money_sum("of_day", over=this_year),
     }
     return (
         dates.join(weeks, "date", "full")
@@ -124,20 +126,23 @@ def daily_revenue(sales: DataFrame, dates: DataFrame, calendar: tuple[date, date
 
 def order_tickets(sales: DataFrame) -> DataFrame:
     """Mean and exact median total of whole orders, by the month of their first completed line."""
-    orders = (
+    orders = materialize(
         sales.where(is_completed())
         .groupBy(*ORDER_KEY)
         .agg(
             F.min(sale_month_index()).alias("month"),
-            money_sum("amount").alias("revenue"),
+            money_sum("amount").alias("ticket"),
             F.count("*").alias("lines"),
         )
-        .withColumn("ticket", F.col("revenue"))
+        .drop(*ORDER_KEY)
     )
-    return exact_medians(orders, "month", "ticket", sums=["revenue", "lines"]).select(
+    means = orders.groupBy("month").agg(
+        (money_sum("ticket") / F.count("*")).alias("avg_ticket"), F.avg("lines").alias("avg_lines")
+    )
+    return means.join(exact_medians(orders, "month", "ticket"), "month").select(
         month_label(F.col("month")).alias("year_month"),
         F.col("rows").alias("orders"),
-        (F.col("revenue").cast("double") / F.col("rows")).alias("avg_ticket"),
+        "avg_ticket",
         F.col("median").alias("median_ticket"),
-        (F.col("lines") / F.col("rows")).alias("avg_lines"),
+        "avg_lines",
     )

@@ -34,14 +34,15 @@ def skipped_revisions(
         .agg(F.bool_and("is_new").alias("added"), (~F.bool_or("is_new")).alias("withdrawn"))
     )
     added, withdrawn = F.col("added"), F.col("withdrawn")
-    gained, lost = (money_sum("amount", is_completed() & side) for side in (added, withdrawn))
+    change = F.when(added, F.col("amount")).when(withdrawn, -F.col("amount"))
     return (
-        sales.groupBy(F.col("source_file").alias("file_name"))
+        sales.withColumn("change", change)
+        .groupBy(F.col("source_file").alias("file_name"))
         .agg(
             F.count_if(~added & ~withdrawn).alias("unchanged_sales"),
             F.count_if(added).alias("added_sales"),
             F.count_if(withdrawn).alias("withdrawn_sales"),
-            rounded(gained - lost).alias("revenue_change"),
+            rounded(money_sum("change", is_completed())).alias("revenue_change"),
         )
         .where(F.col("added_sales") + F.col("withdrawn_sales") > 0)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.columns import BUSINESS_KEY, PERIOD, SALE_KEY, STATUSES
-from salesmart.functions.money import money_sum, net_sum, percentage, rounded, to_cents
+from salesmart.functions.money import money_sum, net_sum, percentage, rounded
 from salesmart.functions.periods import period_index, sale_month_index
 from salesmart.functions.sales import (
     completed_revenue,
@@ -64,7 +64,7 @@ def discount_audit(sales: DataFrame) -> DataFrame:
     Validation lets any discount pass, so a negative or excessive one distorts net revenue unseen.
     """
     discount = F.col("discount")
-    given, gross = (to_cents(money_sum(name)) for name in ("discount", "amount"))
+    given, gross = (rounded(money_sum(name)) for name in ("discount", "amount"))
     return (
         sales.where(is_completed())
         .groupBy("seller_id")

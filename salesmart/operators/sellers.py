@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import money_sum, percentage, rounded, to_cents
+from salesmart.functions.money import money_sum, percentage, rounded
 from salesmart.functions.periods import month_label, period_columns, period_index
 from salesmart.functions.sales import completed_revenue, is_cancelled, is_completed
 from salesmart.operators.answers import INACTIVE_AFTER_DAYS, days_since, seller_month_revenue
@@ -32,13 +32,13 @@ def scorecard(sales: DataFrame, sellers: DataFrame, as_of: date | None = None) -
     have a row too, and unregistered ones are named Unknown.
     """
     earning = Window.partitionBy("seller_id", F.col("completed") > 0).orderBy("month")
-    now, before, earlier = (F.lag(to_cents(F.col("revenue")), n).over(earning) for n in range(3))
+    now, before, earlier = (F.lag(rounded(F.col("revenue")), n).over(earning) for n in range(3))
     totals = (
         seller_months(sales)
         .withColumn("second_drop", (now < before) & (before < earlier))
         .groupBy("seller_id")
         .agg(
-            rounded(F.sum("revenue")).alias("revenue"),
+            rounded(money_sum("revenue")).alias("revenue"),
             F.count("*").alias("active_months"),
             percentage(F.sum("cancelled"), F.sum("sales")).alias("cancel_pct"),
             F.max("last_sale").alias("last_sale"),
@@ -84,12 +84,12 @@ def calendar_growth(sales: DataFrame) -> DataFrame:
 
     def change_since(months_back: int) -> Column:
         base = F.lag("revenue", months_back).over(by_seller.orderBy("month"))
-        return F.try_divide((F.col("revenue") - base).cast("double") * 100, base.cast("double"))
+        return F.try_divide(rounded(F.col("revenue") - base) * 100, base)
 
     return months.select(
         "seller_id",
         *period_columns(F.col("month")),
-        F.col("revenue").cast("double"),
+        "revenue",
         change_since(1).alias("mom_pct"),
         change_since(12).alias("yoy_pct"),
     )

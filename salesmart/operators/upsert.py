@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.columns import BUSINESS_KEY, PERIOD
-from salesmart.functions.money import MONEY, rounded
+from salesmart.functions.money import rounded
 from salesmart.functions.sales import completed_revenue, is_completed
 from salesmart.operators.joins import lookup
 
@@ -49,7 +49,7 @@ def merge_changes(target: DataFrame, winners: DataFrame) -> DataFrame:
         .when((replaced == 1) & (F.col("old_values") == values), "replayed")
         .otherwise("updated")
     )
-    new_revenue = F.when(is_completed(), rounded(F.col("amount").cast(MONEY))).otherwise(0.0)
+    new_revenue = F.when(is_completed(), rounded(F.col("amount"))).otherwise(0.0)
     return winners.join(before, list(BUSINESS_KEY), "left").select(
         *BUSINESS_KEY,
         outcome.alias("outcome"),

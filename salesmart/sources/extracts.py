@@ -33,11 +33,13 @@ def stream_tables(
     spark: SparkSession, data_dir: str, *names: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Input tables with the same columns as one stream, which picks up files added to them."""
+    if storage.escape_glob(str(data_dir)) != str(data_dir):
+        raise ValueError(f"Spark would stream files twice from a path like a pattern: {data_dir}")
     reader = spark.readStream.schema(read_table(spark, data_dir, names[0]).schema)
     reader = reader.option("maxFileAge", storage.ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{storage.escape_glob(str(data_dir))}/{{{','.join(names)}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{','.join(names)}}}.parquet")
 
 
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,8 @@ def in_partitions(table: Table, partitions: Iterable[tuple]) -> Column:
 
 def balanced(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: small partitions become one file and large ones are split."""
-    return rows.hint("rebalance", *table.partition_by)
+    order = [*table.partition_by, *table.sort_by]
+    return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
 
 
 class Warehouse:

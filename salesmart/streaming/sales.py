@@ -82,7 +82,10 @@ def start_revenue_by_state(
         totals = (
             before.unionByName(with_state(added, sellers).drop("seller_id"))
             .groupBy("year_month", "state")
-            .agg(*(F.sum(name).alias(name) for name in ("total_orders", "total_revenue")))
+            .agg(
+                F.sum("total_orders").alias("total_orders"),
+                money_sum("total_revenue").alias("total_revenue"),
+            )
         )
         exact = warehouse.append(tables.LIVE_TOTALS, totals, _batch(number))
         shown = exact.withColumn("total_revenue", rounded(F.col("total_revenue")))

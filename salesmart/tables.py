@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from salesmart.columns import PERIOD, SALE_COLUMNS
-from salesmart.functions.money import MONEY
 
 
 @dataclass(frozen=True)
@@ -12,11 +11,13 @@ class Table:
 
     ``schema`` is declared where a table must be readable while it has no rows; otherwise it
     comes from the files. An ``appended`` table grows by named batches and is never overwritten.
+    Sorting the files of a partition by ``sort_by`` makes them smaller and quicker to search.
     """
 
     name: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     appended: bool = False
 
 
@@ -33,7 +34,7 @@ _GOLD = (
     "year_month string, gold_ts timestamp"
 )
 
-# Bronze
+# Bronze. Read the first two through ``BronzeLayer``, which knows the batches that count.
 BRONZE_SALES = Table(
     "bronze_sales",
     f"{_SALE_TEXT}, _seller_id bigint, _ref_year int, _ref_month int, _source_file string, "
@@ -53,7 +54,7 @@ BRONZE_REPAIRED = Table("bronze_sales_repaired", partition_by=("_ref_year", "_re
 BRONZE_REMOVED = Table("bronze_removed_rows", appended=True)
 
 # Silver
-SILVER_SALES = Table("silver_fact_sales", f"{_SILVER}, {_PERIOD}", PERIOD)
+SILVER_SALES = Table("silver_fact_sales", f"{_SILVER}, {_PERIOD}", PERIOD, ("seller_id",))
 SILVER_SALES_AS_OF = Table(
     "silver_fact_sales_as_of", f"{_SALE}, late_arriving boolean, {_PERIOD}", PERIOD
 )
@@ -67,7 +68,7 @@ QUARANTINE = Table(
 )
 
 # Gold
-GOLD_SALES = Table("gold_fact_sales", f"{_GOLD}, {_PERIOD}", PERIOD)
+GOLD_SALES = Table("gold_fact_sales", f"{_GOLD}, {_PERIOD}", PERIOD, ("seller_id",))
 GOLD_SALES_CLUSTERED = Table("gold_fact_sales_clustered", GOLD_SALES.schema, PERIOD)
 GOLD_DATES = Table("gold_dim_date")
 GOLD_SELLERS = Table("gold_dim_seller")
@@ -118,15 +119,11 @@ LIVE_LOADS = Table(
     "source_file string, loaded_at timestamp, confirmed_at timestamp, load_month string",
     ("load_month",),
 )
-LIVE_TOTALS = Table(
-    "live_revenue_totals",
-    f"year_month string, state string, total_orders bigint, total_revenue {MONEY}",
-    appended=True,
-)
 LIVE_REVENUE = Table(
     "live_revenue_by_state",
     "year_month string, state string, total_orders bigint, total_revenue double",
 )
+LIVE_TOTALS = Table("live_revenue_totals", LIVE_REVENUE.schema, appended=True)
 LIVE_INGEST_MONITOR = Table(
     "live_ingest_monitor",
     "load_day date, bronze_rows bigint, rejected_rows bigint, late_rows bigint, "

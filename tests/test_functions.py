@@ -76,3 +76,9 @@ def test_sums_are_exact_and_round_halves_up(spark):
 def test_ratios_are_rounded_only_once(spark):
     cases = {Decimal("49999996"): 0.0, Decimal("50000000"): 0.01, Decimal("-50000000"): -0.01}
     assert_maps(spark, lambda top: money.rounded_ratio(top, F.lit(10**10)), cases, "decimal(20,0)")
+
+
+def test_percentages_of_money_round_exact_halves_up(spark, either_ansi_mode):
+    cases = {123456.79: 61728.4, -0.03: -0.02, 0.0: 0.0, 1e40: 5e39}
+    assert_maps(spark, lambda part: money.percentage(part, F.lit(200.0)), cases, "double")
+    assert_maps(spark, lambda whole: money.percentage(F.lit(1), whole), {0: None, 8: 12.5}, "int")

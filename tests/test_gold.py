@@ -120,3 +120,16 @@ def test_inactivity_is_counted_up_to_today_by_default(spark, bronze):
     sellers = frame(spark, "seller_register", [])
     idle = answers.inactive_sellers(clean_sales(bronze(sale())), sellers).first()
     assert idle.days_inactive == pytest.approx((in_utc().date() - idle.last_sale).days, abs=1)
+
+
+def test_an_absurd_amount_stops_no_job_and_spoils_only_its_own_totals(warehouse, refresh):
+    # Made up: a 44-digit document number pasted into the amount and discount columns.
+    absurd = sale("pasted", period=(2025, 2), amount="3" * 44, discount="1e300")
+    refresh(sale(amount="0.01"), absurd, sale(period=(2025, 2)))
+    fact = gold.build_gold(warehouse)
+
+    huge = pytest.approx(float("3" * 44))
+    assert rows_of(warehouse.read(tables.MONTHLY_REVENUE), "total_revenue") == [(0.01,), (huge,)]
+    assert warehouse.read(tables.SELLER_MOM).first().mom_pct / 1e4 == huge
+    assert answers.average_ticket(fact).first().avg_ticket * 3 == huge
+    assert revenue.revenue_cube(fact).where("rolled_up = 7").first().net_revenue == -1e300
