@@ -59,10 +59,12 @@ def z_ordered(
     rows: DataFrame,
     partition_by: Sequence[str],
     columns: Sequence[str],
+    key: Sequence[str],
     rows_per_file: int | None = None,
 ) -> DataFrame:
     """``rows`` with one task per file to write, each a stretch of the curve in a partition.
 
+    Where one point of the curve fills several files, its rows are dealt out by their ``key``.
     By default a small table still gets several files per partition, or none could be skipped.
     """
     total, partitions = rows.agg(F.count("*"), F.count_distinct(F.struct(*partition_by))).first()
@@ -71,11 +73,10 @@ def z_ordered(
     if rows_per_file is None:
         even_share = total // (partitions * FILES_PER_PARTITION)
         rows_per_file = min(max(even_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    # The hash comes last and only matters where one point of the curve fills several files.
     order = [*partition_by, "_z"]
     return (
         with_z_value(rows, columns)
-        .repartitionByRange(math.ceil(total / rows_per_file), *order, F.xxhash64(*rows.columns))
+        .repartitionByRange(math.ceil(total / rows_per_file), *order, F.xxhash64(*key))
         .sortWithinPartitions(*order)
         .drop("_z")
     )

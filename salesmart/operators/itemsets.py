@@ -20,6 +20,8 @@ MIN_ORDERS = 10
 MAX_SET_SIZE = 4
 
 _MASK_BITS = 63
+# The products of an order are identified by a 128-bit digest, held in two columns.
+_DIGEST = ("digest_high", "digest_low")
 
 
 def frequent_product_sets(
@@ -39,7 +41,7 @@ def frequent_product_sets(
         grown = _grow(holdings)
         frequent = materialize(
             grown.groupBy("stem", "product_id", "giants")
-            .agg((F.count("*") + F.bit_count("giants")).alias("orders"))
+            .agg((F.sum("weight") + F.bit_count("giants")).alias("orders"))
             .where(F.col("orders") >= min_orders)
         )
         levels.append(frequent)
@@ -56,12 +58,23 @@ def frequent_product_sets(
 
 
 def _promising_items(sales: DataFrame, min_orders: int) -> DataFrame:
-    """The frequent products of each order that has several products, with its ``order_size``."""
+    """The frequent products of each order that has several products, with its ``order_size``.
+
+    Of orders with the very same products only one is kept, and ``weight`` is their number.
+    """
     items = materialize(sales.where(is_completed()).select(*ORDER_KEY, "product_id").distinct())
     popular = items.groupBy("product_id").count().where(F.col("count") >= min_orders)
-    sizes = items.groupBy(*ORDER_KEY).agg(F.count("*").alias("order_size"))
-    sized = lookup(items, sizes.where(F.col("order_size") > 1), ORDER_KEY, "inner")
-    return materialize(lookup(sized, popular.select("product_id"), "product_id", "left_semi"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "product_id")).alias(half) for half in _DIGEST]
+    orders = (
+        items.groupBy(*ORDER_KEY)
+        .agg(F.count("*").alias("order_size"), *digest)
+        .where(F.col("order_size") > 1)
+        .groupBy("order_size", *_DIGEST)
+        .agg(F.min(F.struct(*ORDER_KEY)).alias("first"), F.count("*").alias("weight"))
+        .select("first.*", "order_size", "weight")
+    )
+    weighted = lookup(items, orders, ORDER_KEY, "inner")
+    return materialize(lookup(weighted, popular.select("product_id"), "product_id", "left_semi"))
 
 
 def _set_aside_giants(items: DataFrame, min_orders: int) -> DataFrame:
@@ -71,22 +84,25 @@ def _set_aside_giants(items: DataFrame, min_orders: int) -> DataFrame:
     therefore turns up in the other orders, and the giants only add their bits to its count,
     without their combinations ever being listed. Any further large orders are tiled in ``_grow``.
     """
+    free_bits = min(min_orders - 1, _MASK_BITS)
     largest = (
-        items.where(F.col("order_size") > TILE_ROWS)
-        .select(*ORDER_KEY, "order_size")
+        items.where((F.col("order_size") > TILE_ROWS) & (F.col("weight") <= free_bits))
+        .select(*ORDER_KEY, "order_size", "weight")
         .distinct()
         .orderBy(F.desc("order_size"), *ORDER_KEY)
-        .take(min(min_orders - 1, _MASK_BITS))
+        .take(free_bits)
     )
-    if not largest:
+    chosen = []
+    for order in largest:
+        if order.weight <= free_bits:
+            free_bits -= order.weight
+            chosen.append((order.seller_id, order.order_id, (2**order.weight - 1) << free_bits))
+    if not chosen:
         return items.withColumn("giants", F.lit(0).cast("bigint"))
-    bits = local_table(
-        items.sparkSession,
-        [(order.seller_id, order.order_id, 1 << place) for place, order in enumerate(largest)],
-        "seller_id bigint, order_id string, bit bigint",
-    )
+
+    bits = local_table(items.sparkSession, chosen, "seller_id bigint, order_id string, bits bigint")
     giants, others = (items.join(bits, list(ORDER_KEY), how) for how in ("inner", "left_anti"))
-    masks = giants.groupBy("product_id").agg(F.sum("bit").alias("giants"))
+    masks = giants.groupBy("product_id").agg(F.bit_or("bits").alias("giants"))
     return materialize(lookup(others, masks, "product_id").fillna({"giants": 0}))
 
 
@@ -95,11 +111,12 @@ def _grow(holdings: DataFrame) -> DataFrame:
     key = [*ORDER_KEY, "stem"]
     others = holdings.withColumnsRenamed({"product_id": "added", "giants": "added_giants"})
     return (
-        tiled_join(holdings, others, key, "order_size")
+        tiled_join(holdings, others.drop("weight"), key, "order_size")
         .where(F.col("product_id") < F.col("added"))
         .select(
             *ORDER_KEY,
             "order_size",
+            "weight",
             F.array_append("stem", F.col("product_id")).alias("stem"),
             F.col("added").alias("product_id"),
             F.col("giants").bitwiseAND(F.col("added_giants")).alias("giants"),

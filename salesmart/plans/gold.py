@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart import tables
 from salesmart.clock import in_utc
-from salesmart.columns import PERIOD
+from salesmart.columns import PERIOD, SALE_KEY
 from salesmart.operators import answers, clustering
 from salesmart.operators.dimensions import (
     DEFAULT_CALENDAR,
@@ -180,5 +180,5 @@ def cluster_fact(
 ) -> DataFrame:
     """Store a copy of the gold fact, by period, whose files are narrow in all of ``columns``."""
     fact = warehouse.read(tables.GOLD_SALES)
-    arranged = clustering.z_ordered(fact, PERIOD, columns, rows_per_file)
+    arranged = clustering.z_ordered(fact, PERIOD, columns, SALE_KEY, rows_per_file)
     return warehouse.overwrite(tables.GOLD_SALES_CLUSTERED, arranged)

@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Most landing files have a few kilobytes, so a task can take many more than the usual 32.
     "spark.sql.files.openCostInBytes": "512k",
+}
+# These cannot be changed once a session has started.
+_STARTUP_SETTINGS = {
     # A run is dozens of queries, which generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording where each column was built costs several calls into the JVM per expression.
@@ -36,11 +39,20 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings. Sizing is left to the cluster's configuration."""
+    """A session with those recommended settings on which the cluster's configuration is silent."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -52,9 +64,7 @@ def is_local(spark: SparkSession) -> bool:
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, inside the block, those of ``settings`` that the user has not chosen already."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, str(settings[key]))
+        unset = _set_if_unset(spark, settings)
         try:
             yield
         finally:

@@ -34,7 +34,7 @@ LINE = "A1,1,1,10.00,,completed,2026-02-01"
 
 LANDING_FILES = {
     "1_2026_02_sales.csv": f"{HEADER}\n{LINE}\n{LINE}\n\n{HEADER}\nshort,1\n{LINE},surplus\n,,,",
-    "1_2026_02_sales (1) [a]{b}+%41*?#.csv": f"﻿\r\n \r\n{HEADER}\r\n{LINE}\r\n\r\n",
+    "1_2026_02_sales (1) [a]{b}+%41*?#.csv": f"\ufeff\r\n \r\n{HEADER}\r\n{LINE}\r\n\r\n",
     "002_2026_02_sales_é.csv": (
         '"note","sale_date",status,amount,quantity,product_id,order_id,Discount,_seller_id,a.b\n'
         '"one, two",2026-02-02, Completed ,"1,5",1,"",B1,3,99,x\n'
@@ -43,7 +43,7 @@ LANDING_FILES = {
     "3_2026_02_sales.csv": f"{HEADER},coupon\n",
     "3_2026_01_sales.csv": f"{HEADER},\n{LINE},\n",
     "4_2026_02_sales.csv": "",
-    "4_2026_01_sales.csv": "﻿",
+    "4_2026_01_sales.csv": "\ufeff",
     "4_2025_12_sales_late.csv": "\n\n\r\n\n\n",
     "5_2026_02_sales.csv": None,
     "6_2026_02_sales.csv": f"{HEADER.replace(',', ';')}\n",

@@ -9,7 +9,7 @@ from salesmart.operators.cleaning import clean_sales
 from salesmart.operators.mending import recoverable_sales
 from salesmart.plans import silver
 from salesmart.queries.silver import silver_dim_products, silver_dim_sellers
-from tests.support import Interruption, at, frame, interrupted, rows_of, sale, snapshot, write_files
+from tests.support import Interruption, at, interrupted, rows_of, sale, snapshot, write_files
 
 JANUARY, FEBRUARY, MARCH = (2025, 1), (2025, 2), (2025, 3)
 

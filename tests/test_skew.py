@@ -25,9 +25,9 @@ def as_if_large(spark):
         yield
 
 
-def largest_share_of_a_task(rows) -> float:
-    tasks = rows.select(F.spark_partition_id()).toArrow().column(0).to_pylist()
-    return max(Counter(tasks).values()) / len(tasks)
+def rows_per_task(rows) -> list[int]:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
@@ -42,9 +42,8 @@ def test_a_lookup_splits_a_hot_key_among_tasks(spark, how):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     }
     with settings(spark, low_thresholds):
-        joined = lookup(rows, table, "key", how).select("*", F.spark_partition_id().alias("task"))
-        tasks = Counter(joined.toArrow()["task"].to_pylist())
-    assert tasks.total() == 40_000 and max(tasks.values()) < 8_000
+        sizes = rows_per_task(lookup(rows, table, "key", how))
+    assert sum(sizes) == 40_000 and max(sizes) < 8_000
 
 
 def test_a_tiled_join_spreads_a_group_and_loses_no_match(spark):
@@ -54,7 +53,8 @@ def test_a_tiled_join_spreads_a_group_and_loses_no_match(spark):
     right = spark.range(2).withColumns(group).withColumnRenamed("id", "other")
     joined = tiled_join(left, right, ["key"], "size")
     assert rows_of(joined, "id", "other") == [(a, b) for a in range(size) for b in range(2)]
-    assert largest_share_of_a_task(joined) < 0.5
+    sizes = rows_per_task(joined)
+    assert max(sizes) < sum(sizes) / 2
 
 
 def test_medians_are_exact_when_a_group_spans_many_tasks(spark):
@@ -90,18 +90,22 @@ def test_a_long_chain_and_a_large_star_each_become_one_component(spark):
     ]
 
 
-def test_product_sets_count_giant_orders_too(bronze, monkeypatch):
+@pytest.mark.parametrize("min_orders", [3, 5])
+def test_product_sets_count_giant_and_identical_orders_too(bronze, monkeypatch, min_orders):
     monkeypatch.setattr(itemsets, "TILE_ROWS", 6)
     random = Random(5)
     sizes = [14, 13, 12, 11, *(random.randint(1, 5) for _ in range(60))]
     orders = [sorted(random.sample(range(15), size)) for size in sizes]
+    orders += [orders[1], *[list(range(20, 28))] * 30]
     lines = [sale(str(n), product_id=str(item)) for n, items in enumerate(orders) for item in items]
     counts = Counter(
         subset for items in orders for size in (2, 3, 4) for subset in combinations(items, size)
     )
-    result = itemsets.frequent_product_sets(valid_rows(bronze(*lines, *lines)), min_orders=3)
+    result = itemsets.frequent_product_sets(valid_rows(bronze(*lines, *lines)), min_orders)
     assert rows_of(result) == sorted(
-        (",".join(map(str, subset)), len(subset), n) for subset, n in counts.items() if n >= 3
+        (",".join(map(str, subset)), len(subset), count)
+        for subset, count in counts.items()
+        if count >= min_orders
     )
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs end with the same tables whatever the batches, stops and replays on the way."""
 
-from contextlib import suppress
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -85,7 +86,8 @@ def test_arriving_files_are_loaded_or_audited_once(warehouse, tmp_path):
     early = {"1_2025_01_sales [a].csv": sales_csv("A"), "2_2025_01_sales.csv": sales_csv("B")}
     bad = {"3_2025_01_sales.csv": "", "4_2025_01_sales.csv": "order_id\n", "_hidden.csv": "x"}
     landing = write_files(tmp_path / "landing", early | bad)
-    with interrupted("append", tables.INGEST_LEDGER, after=True), suppress(StreamingQueryException):
+    fault = interrupted("append", tables.INGEST_LEDGER, after=True)
+    with fault, pytest.raises(StreamingQueryException):
         ingest_arrivals(warehouse, landing)
     shared = Path(storage.shared_folder(warehouse.spark).removeprefix("file:"))
     scratch = set(shared.glob("scratch-*"))
@@ -99,3 +101,21 @@ def test_arriving_files_are_loaded_or_audited_once(warehouse, tmp_path):
     audit = rows_of(warehouse.read(tables.REJECTED_FILES), "filename")
     assert [Path(path).name for (path,) in audit] == sorted(bad)
     assert set(shared.glob("scratch-*")) == scratch
+
+
+def test_with_an_interval_the_ingest_keeps_looking_until_it_is_stopped(spark, warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", {})
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(ingest_arrivals, warehouse, landing, every="1 second")
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        (job,) = spark.streams.active
+        try:
+            for seller, order in ((1, "A"), (2, "B")):
+                (tmp_path / "upload").write_text(sales_csv(order))
+                (tmp_path / "upload").rename(f"{landing}/{seller}_2025_01_sales.csv")
+                job.processAllAvailable()
+        finally:
+            job.stop()
+        watching.result()
+    assert rows_of(BronzeLayer(warehouse).rows(), "order_id") == [("A",), ("B",)]
