@@ -66,6 +66,12 @@ def build_star(
     return fact
 
 
+def build_monthly_revenue(warehouse: Warehouse) -> None:
+    """Overwrite the one stored answer that an incremental refresh keeps up to date."""
+    months = answers.monthly_revenue(warehouse.read(tables.GOLD_SALES))
+    warehouse.overwrite(tables.MONTHLY_REVENUE, months)
+
+
 def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Overwrite the eight stored answers, from three scans of the gold fact."""
     fact = warehouse.read(tables.GOLD_SALES)
@@ -75,7 +81,7 @@ def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
         lambda: materialize(answers.condense(fact, ["product_id"])),
         lambda: registered_members(warehouse.read(tables.GOLD_SELLERS)),
         lambda: registered_members(warehouse.read(tables.GOLD_PRODUCTS)),
-        lambda: warehouse.overwrite(tables.MONTHLY_REVENUE, answers.monthly_revenue(fact)),
+        lambda: build_monthly_revenue(warehouse),
     )
     results = {
         tables.TOP_PRODUCTS_BY_REVENUE: answers.top_products_by_revenue(by_product, products),

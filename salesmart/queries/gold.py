@@ -72,7 +72,9 @@ def gold_incremental_refresh(
     Returns each period's totals as stored afterwards, and whether it was ``rewritten``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    gold_star_build(spark, data_dir, warehouse.root)
+    inputs.store_silver(warehouse, data_dir)
+    gold.build_star(warehouse)
+    gold.build_monthly_revenue(warehouse)
     merge_batch(warehouse, inputs.increment(spark, data_dir))
     rewritten = in_partitions(tables.GOLD_SALES, gold.refresh_changed_periods(warehouse))
     periods = warehouse.read(tables.GOLD_SALES).groupBy(*PERIOD)

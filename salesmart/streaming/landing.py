@@ -45,8 +45,10 @@ def ingest_arrivals(
 
 def _audit_once(warehouse: Warehouse, files: DataFrame) -> None:
     audited = warehouse.read(tables.REJECTED_FILES).select(F.col("filename").alias("path"))
-    news, now = files.join(audited.distinct(), "path", "left_anti"), in_utc()
-    audit_rejects(warehouse, news, now, batch_name(now, uuid.uuid4().hex))
+    news = files.where(routing.is_rejected()).join(audited.distinct(), "path", "left_anti")
+    if not news.isEmpty():
+        now = in_utc()
+        audit_rejects(warehouse, news, now, batch_name(now, uuid.uuid4().hex))
 
 
 def _audit_unseen(warehouse: Warehouse, landing_dir: str) -> None:

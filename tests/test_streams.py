@@ -93,6 +93,7 @@ def test_arriving_files_are_loaded_or_audited_once(warehouse, tmp_path):
     scratch = set(shared.glob("scratch-*"))
 
     write_files(Path(landing), {"5_2025_01_sales.csv": sales_csv("C", "C")})
+    write_files(Path(landing) / "year=2024", {"6_2024_01_sales.csv": sales_csv("archived")})
     for _ in range(2):
         ingest_arrivals(warehouse, landing)
 
