@@ -43,6 +43,7 @@ def bronze_rows(
     """
     names = [*SALE_COLUMNS, *sorted(set(header_names) - {*SALE_COLUMNS, ""})]
     layouts = files.withColumn("columns", header_columns()).select(
+        "file_id",
         "file_name",
         "seller_id",
         "ref_year",
@@ -53,7 +54,7 @@ def bronze_rows(
         .alias("places"),
     )
     records = (
-        lookup(lines.select("file_name", "line_id", "line"), layouts, "file_name", "inner")
+        lookup(lines.select("file_id", "line_id", "line"), layouts, "file_id", "inner")
         .where(F.col("line").isNotNull() & (F.col("line_id") != F.col("header_id")))
         .withColumn("fields", split_fields(F.col("line")))
     )
