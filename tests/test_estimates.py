@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from salesmart.models import cancellation, categories, seller_outlook
 from salesmart.queries import estimates, estimates_sql, inputs
 from salesmart.queries.catalog import available_queries
 from salesmart.session import run_together
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import add_file, assert_matches_sql, rows_of, sale, sql_rows, write_tables
 
 ESTIMATES = [job for job in available_queries().values() if job.__module__ == estimates.__name__]
 
@@ -24,7 +25,22 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory) -> str:
+    """Made-up sales with more distinct values than a sketch can keep, in several files."""
+    random, folder = Random(7), write_tables(tmp_path_factory.mktemp("crowded"))
+
+    def line() -> dict:
+        product = random.choice([int(random.paretovariate(0.5)), random.randrange(10**9)])
+        values = {"product_id": str(product), "amount": f"{random.lognormvariate(4, 1):.2f}"}
+        return sale(str(random.randrange(10**5)), period=(2025, random.randint(1, 2)), **values)
+
+    for _ in range(4):
+        add_file(folder, "bronze_sales", [line() for _ in range(30_000)])
+    return folder
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "crowded_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
