@@ -85,7 +85,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
-    """A few control rows as a DataFrame whose size Spark knows and that needs no Python worker."""
+    """Control rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
