@@ -1,3 +1,10 @@
 """Seller sales files to a star schema on Spark: bronze, silver, gold and a quality gate."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the little Python that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,6 +29,16 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     return links
 
 
+def join_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within a task: each index's smallest connected index, once ``one`` is tied to ``other``."""
+    while (root[one] != root[other]).any():
+        ends = np.stack([root[one], root[other]])
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _shortcut_nearby(links: DataFrame) -> DataFrame:
     """Resolve the links within each Arrow batch, which saves most of the global steps.
 
@@ -39,12 +49,7 @@ def _shortcut_nearby(links: DataFrame) -> DataFrame:
         for batch in batches:
             names = pc.unique(pa.concat_arrays(batch.columns)).sort()
             one, other = (pc.index_in(column, names).to_numpy() for column in batch.columns)
-            root = np.arange(len(names))
-            while (root[one] != root[other]).any():
-                ends = np.stack([root[one], root[other]])
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = join_roots(np.arange(len(names)), one, other)
             children = np.flatnonzero(root != np.arange(len(names)))
             yield pa.record_batch([names.take(children), names.take(root[children])], batch.schema)
 
