@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from salesmart.columns import ORDER_KEY
 from salesmart.functions.sales import is_completed
-from salesmart.operators.joins import TILE_ROWS, lookup, tiled_join
-from salesmart.session import local_table
+from salesmart.operators.joins import lookup, tiled_join
 from salesmart.sources.storage import materialize
 
 MIN_ORDERS = 10
 MAX_SET_SIZE = 4
 
-_MASK_BITS = 63
 # The products of an order are identified by a 128-bit digest, held in two columns.
 _DIGEST = ("digest_high", "digest_low")
 
@@ -33,15 +31,15 @@ def frequent_product_sets(
     """
     if min_orders < 1 or max_size < 2:
         raise ValueError("Sets need at least two products and at least one order.")
-    items = _set_aside_giants(_promising_items(sales, min_orders), min_orders)
+    items = _promising_items(sales, min_orders)
     # A row says that an order holds a frequent set: the sorted ``stem`` and a larger product.
     holdings = items.withColumn("stem", F.array().cast("array<bigint>"))
     levels = []
     for size in range(2, max_size + 1):
-        grown = _grow(holdings)
+        grown = materialize(_grow(holdings))
         frequent = materialize(
-            grown.groupBy("stem", "product_id", "giants")
-            .agg((F.sum("weight") + F.bit_count("giants")).alias("orders"))
+            grown.groupBy("stem", "product_id")
+            .agg(F.sum("weight").alias("orders"))
             .where(F.col("orders") >= min_orders)
         )
         levels.append(frequent)
@@ -60,10 +58,10 @@ def frequent_product_sets(
 def _promising_items(sales: DataFrame, min_orders: int) -> DataFrame:
     """The frequent products of each order that has several products, with its ``order_size``.
 
-    Of orders with the very same products only one is kept, and ``weight`` is their number.
+    Only such orders make a product frequent, since no other holds a set. Of orders with the very
+    same products only one is kept, and ``weight`` is their number.
     """
     items = materialize(sales.where(is_completed()).select(*ORDER_KEY, "product_id").distinct())
-    popular = items.groupBy("product_id").count().where(F.col("count") >= min_orders)
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "product_id")).alias(half) for half in _DIGEST]
     orders = (
         items.groupBy(*ORDER_KEY)
@@ -73,45 +71,17 @@ def _promising_items(sales: DataFrame, min_orders: int) -> DataFrame:
         .agg(F.min(F.struct(*ORDER_KEY)).alias("first"), F.count("*").alias("weight"))
         .select("first.*", "order_size", "weight")
     )
-    weighted = lookup(items, orders, ORDER_KEY, "inner")
-    return materialize(lookup(weighted, popular.select("product_id"), "product_id", "left_semi"))
-
-
-def _set_aside_giants(items: DataFrame, min_orders: int) -> DataFrame:
-    """Replace the very largest orders by ``giants``: per product, a bit for each that holds it.
-
-    Fewer than ``min_orders`` orders cannot make a set frequent by themselves. Every frequent set
-    therefore turns up in the other orders, and the giants only add their bits to its count,
-    without their combinations ever being listed. Any further large orders are tiled in ``_grow``.
-    """
-    free_bits = min(min_orders - 1, _MASK_BITS)
-    largest = (
-        items.where((F.col("order_size") > TILE_ROWS) & (F.col("weight") <= free_bits))
-        .select(*ORDER_KEY, "order_size", "weight")
-        .distinct()
-        .orderBy(F.desc("order_size"), *ORDER_KEY)
-        .take(free_bits)
-    )
-    chosen = []
-    for order in largest:
-        if order.weight <= free_bits:
-            free_bits -= order.weight
-            chosen.append((order.seller_id, order.order_id, (2**order.weight - 1) << free_bits))
-    if not chosen:
-        return items.withColumn("giants", F.lit(0).cast("bigint"))
-
-    bits = local_table(items.sparkSession, chosen, "seller_id bigint, order_id string, bits bigint")
-    giants, others = (items.join(bits, list(ORDER_KEY), how) for how in ("inner", "left_anti"))
-    masks = giants.groupBy("product_id").agg(F.bit_or("bits").alias("giants"))
-    return materialize(lookup(others, masks, "product_id").fillna({"giants": 0}))
+    weighted = materialize(lookup(items, orders, ORDER_KEY, "inner"))
+    support = weighted.groupBy("product_id").agg(F.sum("weight").alias("orders"))
+    popular = support.where(F.col("orders") >= min_orders).select("product_id")
+    return materialize(lookup(weighted, popular, "product_id", "left_semi"))
 
 
 def _grow(holdings: DataFrame) -> DataFrame:
     """Unite the frequent sets of an order that differ only in their largest product."""
-    key = [*ORDER_KEY, "stem"]
-    others = holdings.withColumnsRenamed({"product_id": "added", "giants": "added_giants"})
+    others = holdings.drop("weight").withColumnRenamed("product_id", "added")
     return (
-        tiled_join(holdings, others.drop("weight"), key, "order_size")
+        tiled_join(holdings, others, [*ORDER_KEY, "stem"], "order_size")
         .where(F.col("product_id") < F.col("added"))
         .select(
             *ORDER_KEY,
@@ -119,6 +89,5 @@ def _grow(holdings: DataFrame) -> DataFrame:
             "weight",
             F.array_append("stem", F.col("product_id")).alias("stem"),
             F.col("added").alias("product_id"),
-            F.col("giants").bitwiseAND(F.col("added_giants")).alias("giants"),
         )
     )

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 256
 MAX_TILES = 1024
+# A sieve has at most this many rows of 64 bits, whatever the number of keys put into it.
+SIEVE_WORDS = 1 << 20
 
 
 def lookup(
@@ -30,9 +32,34 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: str)
 
     Column ``size``, on both sides, tells how many rows the key's group may have. The left rows
     of a group are dealt into tiles and each tile meets all right rows. Groups of up to
-    ``TILE_ROWS`` are one tile and cost nothing extra.
+    ``TILE_ROWS`` are one tile and cost nothing extra. The number of tasks is fixed, because Spark
+    would size them by the join's small input and not by its output.
     """
     tiles = F.least(F.ceil(F.col(size) / TILE_ROWS), F.lit(MAX_TILES))
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
     repeated = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
-    return dealt.join(repeated, [*key, "_tile"]).drop("_tile")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, repeated = (side.repartition(tasks, *key, "_tile") for side in (dealt, repeated))
+    return dealt.join(repeated.hint("shuffle_merge"), [*key, "_tile"]).drop("_tile")
+
+
+def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Each ``row``, and whether it is ``possible`` that ``wanted``, of one column, holds its key.
+
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast; ``rows`` is not
+    shuffled. No wanted key is ever missed. The more keys there are, the more others pass too.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(64 * SIEVE_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+        return F.shiftright(slot, 6).alias("word"), bit.alias("bit")
+
+    slots = wanted.select(*word_and_bit(wanted[0].cast(rows.select(key).dtypes[0][1])))
+    sieve = slots.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    possible = F.zeroifnull("bits").bitwiseAND(F.col("bit")) != 0
+    return (
+        rows.select(F.struct("*").alias("row"), *word_and_bit(key))
+        .join(F.broadcast(sieve), "word", "left")
+        .select("row", possible.alias("possible"))
+    )

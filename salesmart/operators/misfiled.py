@@ -154,27 +154,31 @@ def _candidates(family_lines: DataFrame, min_shared: int, threshold: float) -> D
         _join_other_owners(smaller, larger, _LINE, "holders")
         .where(F.struct("size", "family") < F.struct("other_size", "other_family"))
         .where(can_reach(F.least("left", "other_left"), sizes))
-        .select("family", "other_family", sizes.alias("sizes"))
+        .select("family", "other_family", "size", sizes.alias("sizes"))
         .distinct()
     )
 
 
 def _count_shared(candidates: DataFrame, family_lines: DataFrame) -> DataFrame:
     """Look up each line of a candidate's smaller family in the larger one."""
-    own = family_lines.select("family", *_LINE)
-    other = own.withColumnRenamed("family", "other_family")
-    found = lookup(own.join(candidates, "family"), other, other.columns, "left_semi")
-    return found.groupBy(*candidates.columns).agg(F.count("*").alias("shared_lines"))
+    own = family_lines.select("family", "size", *_LINE)
+    other = own.drop("size").withColumnRenamed("family", "other_family")
+    sought = tiled_join(own, candidates, ["family"], "size")
+    found = lookup(sought, other, other.columns, "left_semi")
+    return found.groupBy("family", "other_family", "sizes").agg(F.count("*").alias("shared_lines"))
 
 
 def _file_pairs(matches: DataFrame, files: DataFrame, families: DataFrame) -> DataFrame:
     """Spell out matching families as pairs of files, the smaller seller id first."""
     own = files.select("family", F.col("seller_id").alias("owner"), "source_file")
     other = own.withColumnsRenamed({name: f"other_{name}" for name in own.columns})
-    # Both sides are tiled by the size of the second family.
-    crowds = families.select(F.col("family").alias("other_family"), "members")
+    # Each step is tiled by the size of the family whose files it brings in.
+    sizes = families.select("family", "members")
+    sides = (lookup(side, sizes, "family") for side in (own, matches))
+    first_files = tiled_join(*sides, ["family"], "members").drop("members")
+    crowds = sizes.withColumnRenamed("family", "other_family")
     pairs = _join_other_owners(
-        own.join(lookup(matches, crowds, "other_family"), "family"),
+        lookup(first_files, crowds, "other_family"),
         lookup(other, crowds, "other_family"),
         ["other_family"],
         "members",

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import itemsets
+from salesmart.operators import itemsets, joins, misfiled
 from salesmart.operators.cleaning import valid_rows
 from salesmart.operators.components import smallest_connected
 from salesmart.operators.joins import TILE_ROWS, lookup, tiled_join
@@ -92,7 +92,7 @@ def test_a_long_chain_and_a_large_star_each_become_one_component(spark):
 
 @pytest.mark.parametrize("min_orders", [3, 5])
 def test_product_sets_count_giant_and_identical_orders_too(bronze, monkeypatch, min_orders):
-    monkeypatch.setattr(itemsets, "TILE_ROWS", 6)
+    monkeypatch.setattr(joins, "TILE_ROWS", 6)
     random = Random(5)
     sizes = [14, 13, 12, 11, *(random.randint(1, 5) for _ in range(60))]
     orders = [sorted(random.sample(range(15), size)) for size in sizes]
@@ -109,6 +109,23 @@ def test_product_sets_count_giant_and_identical_orders_too(bronze, monkeypatch,
     )
 
 
+def test_large_orders_pair_only_products_that_can_be_in_a_frequent_set(bronze):
+    lines = [sale(f"alone {n}", product_id=str(n % 1000 + 2)) for n in range(10_000)]
+    for order in range(30):
+        items = [0, 1, *(2 + (order * 250 + place) % 1000 for place in range(250))]
+        lines += [sale(f"large {order}", product_id=str(item)) for item in [*items, 2000 + order]]
+    sales = valid_rows(bronze(*lines))
+    assert rows_of(itemsets._promising_items(sales, 10), "product_id") == [(0,)] * 30 + [(1,)] * 30
+    assert rows_of(itemsets.frequent_product_sets(sales)) == [("0,1", 2, 30)]
+
+
+def test_the_pairs_of_one_large_family_of_files_are_spread_over_tasks(bronze, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    copies = [sale(order, seller) for seller in range(120) for order in "ABC"]
+    sizes = rows_per_task(misfiled.misfiled_copies(valid_rows(bronze(*copies))))
+    assert sum(sizes) == 120 * 119 // 2 and max(sizes) < sum(sizes) / 3
+
+
 def test_no_misfiled_pair_is_lost_among_common_lines_and_crowds_of_copies(spark, tmp_path):
     random, rows = Random(6), []
     for number in range(150):
