@@ -5,13 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from salesmart.operators.dimensions import DEFAULT_CALENDAR
-from salesmart.plans import bronze, gold, silver
+from salesmart.plans import bronze, gold, revisions, silver
 from salesmart.plans.medallion import IncrementalRun, MedallionRun, latest_run_ts
-from salesmart.plans.monitor import QualityGateError, monitor_gold
+from salesmart.plans.monitor import QualityGateError, enforce, monitor_gold
 from salesmart.queries.catalog import available_queries
 from salesmart.session import build_session
 from salesmart.sources.warehouse import IncompleteTableError, Warehouse
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # The exit status that tells a scheduler to alert rather than to retry.
 GATE_FAILED = 3
+# The queries that end with it, after they have shown their rows.
+GATES = ("quality_monitor", "quality_rules_gate")
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -36,13 +40,15 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         product_register=options.product_register,
         keep=options.keep,
         calendar=tuple(options.calendar),
+        rules=options.rules and spark.read.parquet(options.rules),
     ).launch().show(vertical=True)
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landing files that are not in the ledger into bronze."""
     job = bronze.reload_landing if options.reset else bronze.ingest_landing
-    report = job(Warehouse(spark, options.warehouse), options.landing)
+    warehouse = Warehouse(spark, options.warehouse)
+    report = job(warehouse, options.landing, reject_bare_cr=options.reject_bare_cr)
     print(f"{report.files_loaded} files loaded, {report.files_rejected} rejected")
 
 
@@ -58,14 +64,28 @@ def adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a batch of bronze rows into silver, update gold and run the gate."""
+    """Add a batch of rows to bronze, merge it into silver, update gold and run the gate."""
     warehouse = Warehouse(spark, options.warehouse)
-    silver.merge_batch(warehouse, spark.read.parquet(options.batch))
-    print(f"{len(gold.refresh_changed_periods(warehouse))} periods rewritten")
-    gold.build_answers(warehouse, options.as_of)
+    report = silver.merge_batch(warehouse, spark.read.parquet(options.batch))
+    print(f"{report.merged_rows} order lines merged into {len(report.periods)} periods")
+    gold.refresh_changed_periods(warehouse, options.as_of)
     monitor_gold(warehouse)
 
 
+def reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load again the files that were replaced after their load, and update silver and gold."""
+    warehouse = Warehouse(spark, options.warehouse)
+    files = revisions.reload_from_landing(warehouse, options.landing, options.as_of)
+    print(f"{files.count()} files reloaded")
+    monitor_gold(warehouse)
+
+
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store later entries for the seller register and carry them through the warehouse."""
+    warehouse, updates = Warehouse(spark, options.warehouse), spark.read.parquet(options.updates)
+    gold.register_late_sellers(warehouse, updates, options.as_of).groupBy("outcome").count().show()
+
+
 def tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the tables of a warehouse."""
     print(*Warehouse(spark, options.warehouse).table_names(options.prefix), sep="\n")
@@ -79,29 +99,34 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=60)
+    if options.name in GATES:
+        enforce(result)
 
 
 def query_arguments(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """``NAME=VALUE`` texts as keyword arguments, each typed like its parameter's default."""
+    """``NAME=VALUE`` texts as keyword arguments, each of its parameter's type."""
     _, _, *parameters = inspect.signature(function).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters}
+    kinds = {parameter.name: parameter.annotation for parameter in parameters}
     arguments = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
-            raise SystemExit(f"{function.__name__} has no parameter {name}: {list(defaults)}")
+        if name not in kinds:
+            raise SystemExit(f"{function.__name__} has no parameter {name}: {list(kinds)}")
         try:
-            arguments[name] = _typed_like(defaults[name], text)
+            arguments[name] = _typed(kinds[name], text)
         except ValueError as error:
-            raise SystemExit(f"{name} has to be a value like {defaults[name]}.") from error
+            raise SystemExit(f"{name} cannot be {text}: {error}") from error
+    for parameter in parameters:
+        if parameter.default is parameter.empty and parameter.name not in arguments:
+            raise SystemExit(f"{function.__name__} needs --set {parameter.name}=VALUE")
     return arguments
 
 
-def _typed_like(example: object, text: str) -> object:
-    if isinstance(example, tuple):
-        return tuple(_typed_like(*pair) for pair in zip(example, text.split(","), strict=True))
-    if isinstance(example, date):
-        return type(example).fromisoformat(text)
-    return text if example is None else type(example)(text)
+def _typed(kind: type, text: str) -> object:
+    if get_origin(kind) is UnionType:
+        return _typed(get_args(kind)[0], text)
+    if get_origin(kind) is tuple:
+        return tuple(_typed(*pair) for pair in zip(get_args(kind), text.split(","), strict=True))
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
 
 
 def _query_list() -> str:
@@ -135,7 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--incremental", action="store_true", help="merge only the new loads")
     options.add_argument("--seller-register", metavar="CSV", help="default: in the landing folder")
     options.add_argument("--product-register", metavar="CSV", help="default: in the landing folder")
-    options.add_argument("--keep", choices=["first_file", "max_discount"], default="first_file")
+    options.add_argument("--keep", choices=["first_file", "max_discount"], help="default: as last")
+    options.add_argument("--rules", metavar="PATH", help="a Parquet table of declared checks")
     options.add_argument(
         "--calendar", nargs=2, default=DEFAULT_CALENDAR, help="ends of the date dimension", **day
     )
@@ -145,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(ingest, "landing", "warehouse")
     options.add_argument("--reset", action="store_true", help="forget all earlier loads first")
+    options.add_argument("--reject-bare-cr", action="store_true", help="no CR inside a header")
 
     options = command(watch, "landing", "warehouse")
     options.add_argument("--every", help='such as "1 minute" (default: stop when caught up)')
@@ -153,6 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--bronze", default="", metavar="PATH", help="read in place from now on")
 
     command(merge, "warehouse", "batch").add_argument("--as-of", **as_of)
+    command(reload, "landing", "warehouse").add_argument("--as-of", **as_of)
+    command(register, "warehouse", "updates").add_argument("--as-of", **as_of)
     command(tables, "warehouse").add_argument("--prefix", default="", help="such as gold")
 
     options = command(query, "data", epilog=_query_list())

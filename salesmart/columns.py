@@ -10,6 +10,12 @@ SALE_COLUMNS = ("order_id", "product_id", "quantity", "amount", "discount", "sta
 FILE_COLUMNS = ("_seller_id", "_ref_year", "_ref_month", "_source_file")
 PROVENANCE_COLUMNS = (*FILE_COLUMNS, "_bronze_ts")
 
+# Where bronze keeps a file's further columns, as a map from their names to their values.
+EXTRA_VALUES = "_extra"
+
+# The number of the load with which a bronze row was merged; null for a row that was only added.
+MERGED_IN = "_merged_in"
+
 # The statuses a valid sale can have.
 STATUSES = ("completed", "cancelled", "pending", "refunded")
 

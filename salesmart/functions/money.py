@@ -1,59 +1,92 @@
 """Exact money arithmetic.
 
-Amounts and totals are doubles, but they are added and divided as decimals, so a result does not
-depend on how the rows were partitioned. "Rounded" always means to 2 decimals, halves away from
-zero.
+Amounts are stored as doubles and count as the decimals that they print as. A *total* carries such
+a decimal, to 18 places, through any number of aggregations, so a result does not depend on how the
+rows were partitioned. It becomes a double only after it is rounded, which always means to 2
+decimals, halves away from zero.
+
+No decimal holds 1e19 or more. Such amounts are valid, if absurd, and must not stop a job, so a
+total also carries a double that stands in where its decimal is null.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(28,10)"
-# From here on a double has no cents. Such amounts are valid, if absurd, and stay doubles so that
-# they cannot overflow a decimal and stop the job.
-_HUGE = 1e15
+# One digit short of Spark's widest decimal, so that a difference loses none of its places.
+_DECIMAL = "decimal(37,18)"
+TOTAL_TYPE = f"struct<exact: {_DECIMAL}, rough: double>"
+# From here on a quotient has no hundredths as a double, nor do they fit 64 bits.
+_WHOLE_QUOTIENTS = 1e16
+
+
+def _total(exact: Column, rough: Column) -> Column:
+    return F.struct(exact.try_cast(_DECIMAL).alias("exact"), rough.cast("double").alias("rough"))
+
+
+def as_total(amount: Column) -> Column:
+    """A single number as a total."""
+    return _total(amount, amount)
+
+
+def negated(total: Column) -> Column:
+    """A total with the other sign."""
+    return _total(-total["exact"], -total["rough"])
 
 
-def _as_decimal(amount: Column) -> Column:
-    return F.when(F.abs(amount) < _HUGE, amount.cast(_DECIMAL))
+def total_sum(
+    totals: Column, where: Column | None = None, over: WindowSpec | None = None
+) -> Column:
+    """The total of ``totals`` over the rows that meet ``where``; 0 if there are none."""
 
+    def aggregate(function, part: str) -> Column:
+        result = function(totals[part] if where is None else F.when(where, totals[part]))
+        return result.over(over) if over else result
 
-def _partial_sums(column: str, where: Column | None, over: WindowSpec | None) -> list[Column]:
-    """The decimal sum of the ordinary amounts and the double sum of the huge ones."""
-    amount = F.col(column) if where is None else F.when(where, F.col(column))
-    sums = [F.sum(_as_decimal(amount)), F.sum(F.when(F.abs(amount) >= _HUGE, amount))]
-    return [F.coalesce(total.over(over) if over else total, F.lit(0)) for total in sums]
+    values, held = aggregate(F.count, "rough"), aggregate(F.count, "exact")
+    exact = F.when(values == 0, 0).when(held == values, aggregate(F.try_sum, "exact"))
+    return _total(exact, F.zeroifnull(aggregate(F.sum, "rough")))
 
 
-def money_sum(column: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
-    """The exact sum of ``column`` over the rows that meet ``where``; 0 if there are none."""
-    ordinary, huge = _partial_sums(column, where, over)
-    return ordinary.cast("double") + huge
+def money_sum(column: str, where: Column | None = None) -> Column:
+    """The total of a column of amounts over the rows that meet ``where``; 0 if there are none."""
+    return total_sum(as_total(F.col(column)), where)
 
 
 def net_sum(where: Column | None = None) -> Column:
-    """The exact sum of amounts less discounts."""
-    amounts, huge_amounts = _partial_sums("amount", where, None)
-    discounts, huge_discounts = _partial_sums("discount", where, None)
-    return (amounts - discounts).cast("double") + (huge_amounts - huge_discounts)
+    """The total of amounts less discounts."""
+    amounts, discounts = money_sum("amount", where), money_sum("discount", where)
+    return _total(amounts["exact"] - discounts["exact"], amounts["rough"] - discounts["rough"])
 
 
-def rounded(value: Column) -> Column:
-    """``value`` rounded. Spark rounds a double as the decimal it prints as: 1.005 gives 1.01."""
-    return F.round(value, 2)
+def unrounded(total: Column) -> Column:
+    """The double nearest to a total."""
+    return F.coalesce(total["exact"].cast("double"), total["rough"])
 
 
-def rounded_ratio(numerator: Column, denominator: Column, times: int = 1) -> Column:
-    """The quotient, multiplied by ``times`` and rounded; null unless ``denominator`` is positive.
+def rounded(total: Column) -> Column:
+    """A total, rounded, as a double."""
+    return F.coalesce(F.round(total["exact"], 2).cast("double"), F.round(total["rough"], 2))
+
+
+def rounded_mean(total: Column, count: Column, times: int = 1) -> Column:
+    """A total over ``count``, by ``times`` (a power of ten), rounded; null unless ``count > 0``.
 
     Decimal division keeps as few as six decimals, and rounding that again would lift 0.0049996
-    to 0.01. A whole-number division into hundredths rounds only once.
+    to 0.01. A whole-number division into halves of hundredths rounds only once.
     """
-    top, bottom = _as_decimal(F.abs(numerator)), _as_decimal(denominator)
-    hundredths = F.call_function("div", top * (200 * times) + bottom, bottom * 2)
-    rough = numerator / denominator * times
-    exact = F.when(F.abs(rough) < _HUGE, F.sign(numerator).cast("int") * hundredths / 100)
-    return F.when(denominator > 0, F.coalesce(exact, rounded(rough)))
+    half = count.try_cast("decimal(29,10)") * F.lit(Decimal("0.005") / times)
+    halves = F.call_function("div", F.abs(total["exact"]), F.nullif(half, F.lit(0)))
+    hundredths = F.sign(total["exact"]).cast("int") * F.shiftright(halves + 1, 1)
+    rough = total["rough"] / count * times
+    exact = F.when(F.abs(rough) < _WHOLE_QUOTIENTS, (hundredths * Decimal("0.01")).cast("double"))
+    return F.when(count > 0, F.coalesce(exact, F.round(rough, 2)))
+
+
+def rounded_ratio(numerator: Column, denominator: Column, times: int = 1) -> Column:
+    """``rounded_mean`` for a plain number."""
+    return rounded_mean(as_total(numerator), denominator, times)
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -61,6 +94,12 @@ def percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part, whole, times=100)
 
 
+def percentage_change(now: Column, before: Column) -> Column:
+    """The exact difference of two amounts, as a rounded percentage of the earlier one."""
+    change = _total(now.try_cast(_DECIMAL) - before.try_cast(_DECIMAL), now - before)
+    return rounded_mean(change, before, times=100)
+
+
 def percentage_of_rows(condition: Column) -> Column:
     """Aggregate: the rounded percentage of rows that meet ``condition``."""
     return percentage(F.count_if(condition), F.count("*"))

@@ -33,7 +33,7 @@ def is_implausibly_dated() -> Column:
 
 
 def completed_revenue() -> Column:
-    """Aggregate: the exact sum of completed amounts, before discount."""
+    """Aggregate: the exact total of completed amounts, before discount."""
     return money_sum("amount", is_completed())
 
 

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import money_sum
+from salesmart.functions.money import total_sum, unrounded
 from salesmart.models.fitting import with_vector
 from salesmart.operators.sellers import seller_months
 from salesmart.sources.storage import materialize
@@ -22,7 +22,7 @@ def seller_segments(sales: DataFrame, segments: int = SEGMENTS, seed: int = 1) -
         seller_months(sales)
         .groupBy("seller_id")
         .agg(
-            F.log1p(money_sum("revenue")).alias("log_revenue"),
+            F.log1p(unrounded(total_sum(F.col("total")))).alias("log_revenue"),
             F.count("*").alias("active_months"),
             (F.sum("cancelled") / F.sum("sales")).alias("cancel_share"),
         )

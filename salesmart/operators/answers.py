@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from salesmart.clock import in_utc
 from salesmart.columns import PERIOD
-from salesmart.functions.money import money_sum, percentage, rounded, rounded_ratio
+from salesmart.functions.money import (
+    as_total,
+    money_sum,
+    percentage_change,
+    rounded,
+    rounded_mean,
+    total_sum,
+)
 from salesmart.functions.periods import period_index
 from salesmart.functions.sales import cancelled_percentage, is_cancelled, is_completed
 from salesmart.operators.dimensions import UNKNOWN
@@ -25,16 +32,20 @@ INACTIVE_AFTER_DAYS = 30
 
 
 def condense(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Completed sales merged into one row per value of ``by``.
+    """Completed sales merged into one row per value of ``by``, with their exact ``total``.
 
-    The result can stand in for ``sales`` in any answer that groups by these columns or fewer
-    and counts no rows, which lets several answers share one scan of the fact.
+    The result can stand in for ``sales`` in any answer on completed sales that groups by these
+    columns or fewer, which lets several answers share one scan of the fact.
     """
+    if "total" not in sales.columns:
+        sales = sales.withColumns({"total": as_total(F.col("amount")), "sale_rows": F.lit(1)})
     return (
         sales.where(is_completed())
-        .groupBy(*by, "status")
+        .groupBy(*by)
         .agg(
-            money_sum("amount").alias("amount"),
+            F.lit("completed").alias("status"),
+            total_sum(F.col("total")).alias("total"),
+            F.sum("sale_rows").alias("sale_rows"),
             F.sum("quantity").alias("quantity"),
             F.max("sale_date").alias("sale_date"),
         )
@@ -42,7 +53,7 @@ def condense(sales: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _total_revenue() -> Column:
-    return rounded(money_sum("amount")).alias("total_revenue")
+    return rounded(F.col("total")).alias("total_revenue")
 
 
 def _best(rows: DataFrame, key: str, measure: str, top: int) -> DataFrame:
@@ -50,8 +61,7 @@ def _best(rows: DataFrame, key: str, measure: str, top: int) -> DataFrame:
 
 
 def _leaders(sales: DataFrame, key: str, measure: str, total: Column, top: int) -> DataFrame:
-    totals = sales.where(is_completed()).groupBy(key).agg(total.alias(measure))
-    return _best(totals, key, measure, top)
+    return _best(condense(sales, [key]).select(key, total.alias(measure)), key, measure, top)
 
 
 def _with_seller_name(rows: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -71,13 +81,13 @@ def _top_products(
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Completed revenue and number of completed sales per file month."""
-    months = sales.where(is_completed()).groupBy(*PERIOD)
-    return months.agg(_total_revenue(), F.count("*").alias("total_orders")).orderBy(*PERIOD)
+    months = condense(sales, PERIOD).withColumnRenamed("sale_rows", "total_orders")
+    return months.select(*PERIOD, _total_revenue(), "total_orders").orderBy(*PERIOD)
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:
     """The mean amount of a completed sale. The lines of an order are not added up first."""
-    mean = rounded_ratio(money_sum("amount"), F.count("*"))
+    mean = rounded_mean(money_sum("amount"), F.count("*"))
     return sales.where(is_completed()).agg(mean.alias("avg_ticket"))
 
 
@@ -88,7 +98,7 @@ def top_products_by_revenue(sales: DataFrame, products: DataFrame, top: int = TO
 
 def top_products_by_quantity(sales: DataFrame, products: DataFrame, top: int = TOP) -> DataFrame:
     """The products with the most units in completed sales; ties go to the smaller id."""
-    return _top_products(sales, products, "total_quantity", F.sum("quantity"), top)
+    return _top_products(sales, products, "total_quantity", F.col("quantity"), top)
 
 
 def top_sellers(sales: DataFrame, sellers: DataFrame, top: int = TOP) -> DataFrame:
@@ -117,8 +127,8 @@ def cancelled_share(sales: DataFrame) -> DataFrame:
 
 def revenue_by_state(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     """Completed revenue per seller state. Sellers without one form the null group."""
-    per_seller = with_state(condense(sales, ["seller_id"]), sellers)
-    return per_seller.groupBy("state").agg(_total_revenue()).orderBy(F.desc("total_revenue"))
+    states = condense(with_state(condense(sales, ["seller_id"]), sellers), ["state"])
+    return states.select("state", _total_revenue()).orderBy(F.desc("total_revenue"))
 
 
 def days_since(day: Column, as_of: date | None) -> Column:
@@ -145,8 +155,8 @@ def inactive_sellers(
 
 def seller_month_revenue(sales: DataFrame) -> DataFrame:
     """Rounded ``revenue`` per seller and file month with completed sales."""
-    months = sales.where(is_completed()).groupBy("seller_id", *PERIOD)
-    return months.agg(rounded(money_sum("amount")).alias("revenue"))
+    months = condense(sales, ["seller_id", *PERIOD])
+    return months.select("seller_id", *PERIOD, _total_revenue().alias("revenue"))
 
 
 def _earlier_revenue(steps: int) -> Column:
@@ -160,7 +170,7 @@ def month_over_month(sales: DataFrame) -> DataFrame:
         seller_month_revenue(sales)
         .withColumn("prev_revenue", _earlier_revenue(1))
         .where(previous.isNotNull())
-        .withColumn("mom_pct", percentage(rounded(F.col("revenue") - previous), previous))
+        .withColumn("mom_pct", percentage_change(F.col("revenue"), previous))
     )
 
 

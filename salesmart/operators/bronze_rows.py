@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.columns import PROVENANCE_COLUMNS, SALE_COLUMNS
+from salesmart.clock import iso_text
+from salesmart.columns import EXTRA_VALUES, MERGED_IN, PERIOD, PROVENANCE_COLUMNS, SALE_COLUMNS
 from salesmart.functions.csv_text import split_fields
 from salesmart.operators.joins import lookup
-from salesmart.operators.routing import header_columns
+from salesmart.operators.routing import extra_columns, header_columns
 
 _SUFFIX = re.compile(r"__[0-9a-f]{8}\Z")
 
@@ -33,36 +34,53 @@ def delivered_name(column: str) -> str:
     return _SUFFIX.sub("", column)
 
 
-def bronze_rows(
-    files: DataFrame, lines: DataFrame, header_names: Iterable[str], loaded_at: datetime
-) -> DataFrame:
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each file with the ``places`` of the standard columns, and its ``extras`` with theirs."""
+
+    def is_first_extra(column: Column, at: Column) -> Column:
+        repeats = column["name"].eqNullSafe(F.get("by_name", at - 1)["name"])
+        return ~repeats & ~column["name"].isin(*SALE_COLUMNS, "")
+
+    numbered = F.transform("columns", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    places = F.array(*(F.array_position("columns", name) - 1 for name in SALE_COLUMNS))
+    return (
+        files.withColumn("columns", header_columns())
+        .withColumn("by_name", F.sort_array(numbered))
+        .select(
+            "file_id",
+            "file_name",
+            "seller_id",
+            *PERIOD,
+            "header",
+            places.cast("array<int>").alias("places"),
+            F.filter("by_name", is_first_extra).alias("extras"),
+        )
+    )
+
+
+def bronze_rows(files: DataFrame, lines: DataFrame, loaded_at: datetime) -> DataFrame:
     """One row of untrimmed text per non-blank line after the header of each routed file.
 
-    There is a column for each standard name and each of ``header_names``. Empty fields, missing
-    fields and columns that a file lacks are null; surplus fields are dropped.
+    Empty fields, missing fields and columns that a file lacks are null; surplus fields are dropped.
+    All further columns go into one map, so a very wide file costs only its own rows.
     """
-    names = [*SALE_COLUMNS, *sorted(set(header_names) - {*SALE_COLUMNS, ""})]
-    layouts = files.withColumn("columns", header_columns()).select(
-        "file_id",
-        "file_name",
-        "seller_id",
-        "ref_year",
-        "ref_month",
-        "header_id",
-        F.transform(F.lit(names), lambda name: F.array_position("columns", name) - 1)
-        .cast("array<int>")
-        .alias("places"),
-    )
+
+    def value(place: Column) -> Column:
+        return F.when(F.get("fields", place) != "", F.get("fields", place))
+
+    # Every line equal to the header is left out, and those after the first are put back.
+    repeats = F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1))
+    candidates = lines.select("file_id", "line", F.lit(False).alias("repeats_header"))
+    candidates = candidates.union(files.select("file_id", repeats, F.lit(True)))
     records = (
-        lookup(lines.select("file_id", "line_id", "line"), layouts, "file_id", "inner")
-        .where(F.col("line").isNotNull() & (F.col("line_id") != F.col("header_id")))
+        lookup(candidates, _layouts(files), "file_id", "inner")
+        .where("repeats_header OR line != header")
         .withColumn("fields", split_fields(F.col("line")))
     )
+    extras = F.map_from_arrays("extras.name", F.transform("extras.at", value))
     return records.select(
-        *(
-            F.nullif(F.get("fields", F.col("places")[index]), F.lit("")).alias(stored_name(name))
-            for index, name in enumerate(names)
-        ),
+        *(value(F.col("places")[index]).alias(name) for index, name in enumerate(SALE_COLUMNS)),
+        F.when(F.size("extras") > 0, extras).alias(EXTRA_VALUES),
         F.col("seller_id").alias("_seller_id"),
         F.col("ref_year").alias("_ref_year"),
         F.col("ref_month").alias("_ref_month"),
@@ -71,10 +89,33 @@ def bronze_rows(
     )
 
 
+def ledger_entries(files: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Routed files with the columns that the ledger records of their load."""
+    recorded = {"processed_at": F.lit(iso_text(loaded_at)), "extra_columns": extra_columns()}
+    return files.withColumnRenamed("file_name", "filename").withColumns(recorded)
+
+
+def entries_of_rows(bronze: DataFrame, recorded_at: datetime) -> DataFrame:
+    """Ledger entries for bronze rows that come as a table and not from the landing folder."""
+    files = bronze.groupBy("_source_file", "_seller_id", "_ref_year", "_ref_month").count()
+    entries = files.toDF("filename", "seller_id", *PERIOD, "row_count")
+    return entries.withColumn("processed_at", F.lit(iso_text(recorded_at)))
+
+
 def _by_exact_name(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
+def with_extra_columns(bronze: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Stored bronze rows with a column for each header name in place of the map of extras."""
+    present = set(bronze.columns)
+    if EXTRA_VALUES not in present:
+        return bronze
+    values = {stored_name(name): F.try_element_at(EXTRA_VALUES, F.lit(name)) for name in names}
+    values |= {name: F.coalesce(values[name], _by_exact_name(name)) for name in present & {*values}}
+    return bronze.withColumns(values).drop(EXTRA_VALUES)
+
+
 def schema_growth(
     bronze: DataFrame, earlier_columns: Collection[str], loaded_at: datetime
 ) -> DataFrame:
@@ -88,6 +129,6 @@ def schema_growth(
             F.count(F.when(is_added, _by_exact_name(name))).alias("new_filled"),
         )
         for name in bronze.columns
-        if name not in PROVENANCE_COLUMNS
+        if name not in (*PROVENANCE_COLUMNS, MERGED_IN)
     ]
     return bronze.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 DEFAULT_COLUMNS = ("seller_id", "product_id")
 RANK_BITS = 8
 MAX_COLUMNS = 7
-MAX_ROWS_PER_FILE = 4_000_000
-MIN_ROWS_PER_FILE = 200
-FILES_PER_PARTITION = 12
+ROWS_PER_FILE = 1_000_000
 
 
 def _sortable_number(rows: DataFrame, name: str) -> Column:
@@ -60,19 +58,15 @@ def z_ordered(
     partition_by: Sequence[str],
     columns: Sequence[str],
     key: Sequence[str],
-    rows_per_file: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """``rows`` with one task per file to write, each a stretch of the curve in a partition.
 
     Where one point of the curve fills several files, its rows are dealt out by their ``key``.
-    By default a small table still gets several files per partition, or none could be skipped.
     """
-    total, partitions = rows.agg(F.count("*"), F.count_distinct(F.struct(*partition_by))).first()
+    total = rows.count()
     if total == 0:
         return rows
-    if rows_per_file is None:
-        even_share = total // (partitions * FILES_PER_PARTITION)
-        rows_per_file = min(max(even_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     order = [*partition_by, "_z"]
     return (
         with_z_value(rows, columns)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_integer
+from salesmart.operators.joins import lookup
 
 UNKNOWN = "Unknown"
 
@@ -92,6 +93,23 @@ def registered_members(dimension: DataFrame) -> DataFrame:
     return dimension.where(~F.col("is_unregistered")).drop("is_unregistered")
 
 
+def updated_entries(entries: DataFrame, updates: DataFrame, member: Member) -> DataFrame:
+    """A standardised register in which each id's update received last replaces its entries."""
+    latest = one_per_id(updates, member, F.desc("received_at"))
+    others = lookup(entries, latest.select(member.key), member.key, "left_anti")
+    return others.unionByName(latest.drop("received_at"), allowMissingColumns=True)
+
+
+def changed_members(before: DataFrame, after: DataFrame, member: Member) -> DataFrame:
+    """The ids that two registers describe differently, and whether only one of them has the id."""
+    old, new = (
+        one_per_id(entries, member).select(member.key, F.struct(*member.attributes).alias(name))
+        for entries, name in ((before, "old"), (after, "new"))
+    )
+    changed = old.join(new, member.key, "full").where("old IS DISTINCT FROM new")
+    return changed.select(member.key, (F.isnull("old") | F.isnull("new")).alias("flag_changes"))
+
+
 def apply_updates(dimension: DataFrame, updates: DataFrame, member: Member) -> DataFrame:
     """A gold dimension after later, standardised register entries, with each row's ``outcome``.
 

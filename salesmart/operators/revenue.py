@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.columns import ORDER_KEY
-from salesmart.functions.money import money_sum, net_sum, rounded
+from salesmart.functions.money import money_sum, net_sum, rounded, total_sum, unrounded
 from salesmart.functions.periods import month_label, period_index, sale_month_index
 from salesmart.functions.sales import is_completed
 from salesmart.operators.ordering import exact_medians
@@ -20,7 +20,7 @@ def restatement(sales: DataFrame) -> DataFrame:
     flows = (
         sales.where(is_completed())
         .groupBy(period_index().alias("filed"), sale_month_index().alias("dated"))
-        .agg(money_sum("amount").alias("amount"))
+        .agg(money_sum("amount").alias("total"))
     )
     ends = F.stack(F.lit(2), "filed", F.lit(True), "dated", F.lit(False))
     reported, moved = F.col("reported"), F.col("filed") != F.col("dated")
@@ -33,7 +33,7 @@ def restatement(sales: DataFrame) -> DataFrame:
     return (
         flows.select("*", ends.alias("month", "reported"))
         .groupBy(month_label(F.col("month")).alias("year_month"))
-        .agg(*(rounded(money_sum("amount", part)).alias(name) for name, part in parts.items()))
+        .agg(*(rounded(total_sum(F.col("total"), parts[name])).alias(name) for name in parts))
     )
 
 
@@ -68,7 +68,9 @@ def revenue_cube(fact: DataFrame) -> DataFrame:
         "in_all": first_of_order(),
     }
     money = ["revenue", "net_revenue"]
-    totals = [(money_sum if name in money else F.sum)(name).alias(name) for name in sums | marks]
+    totals = [
+        (total_sum if name in money else F.sum)(F.col(name)).alias(name) for name in sums | marks
+    ]
     cube = (
         fact.where(is_completed())
         .groupBy(*ORDER_KEY, *dimensions)
@@ -100,21 +102,21 @@ def daily_revenue(sales: DataFrame, dates: DataFrame, calendar: tuple[date, date
     days = (
         sales.where(is_completed() & F.col("sale_date").between(earliest, last))
         .groupBy("sale_date")
-        .agg(money_sum("amount").alias("amount"))
+        .agg(money_sum("amount").alias("total"))
     )
     weeks = (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
         .groupBy(F.date_add("sale_date", "age").cast("string").alias("date"))
         .agg(
-            money_sum("amount", F.col("age") == 0).alias("of_day"),
-            money_sum("amount").alias("of_week"),
+            total_sum(F.col("total"), F.col("age") == 0).alias("of_day"),
+            total_sum(F.col("total")).alias("of_week"),
         )
     )
     this_year = Window.partitionBy(F.substring("date", 1, 4)).orderBy("date")
     totals = {
         "revenue": F.col("of_day"),
         "revenue_7d": F.col("of_week"),
-        "revenue_ytd": money_sum("of_day", over=this_year),
+        "revenue_ytd": total_sum(F.col("of_day"), over=this_year),
     }
     return (
         dates.join(weeks, "date", "full")
@@ -131,13 +133,14 @@ def order_tickets(sales: DataFrame) -> DataFrame:
         .groupBy(*ORDER_KEY)
         .agg(
             F.min(sale_month_index()).alias("month"),
-            money_sum("amount").alias("ticket"),
+            money_sum("amount").alias("total"),
             F.count("*").alias("lines"),
         )
-        .drop(*ORDER_KEY)
+        .select("month", "total", "lines", unrounded(F.col("total")).alias("ticket"))
     )
     means = orders.groupBy("month").agg(
-        (money_sum("ticket") / F.count("*")).alias("avg_ticket"), F.avg("lines").alias("avg_lines")
+        (unrounded(total_sum(F.col("total"))) / F.count("*")).alias("avg_ticket"),
+        F.avg("lines").alias("avg_lines"),
     )
     return means.join(exact_medians(orders, "month", "ticket"), "month").select(
         month_label(F.col("month")).alias("year_month"),

@@ -25,7 +25,7 @@ def skipped_revisions(
     skipped = materialize(files.where(F.col("outcome") == VALID).join(loaded, "file_name"))
     names = skipped.select(F.col("file_name").alias("_source_file"))
     stored = valid_rows(lookup(bronze, names, "_source_file", "left_semi"))
-    delivered = valid_rows(bronze_rows(skipped, lines, [], in_utc()))
+    delivered = valid_rows(bronze_rows(skipped, lines, in_utc()))
 
     sales = (
         stored.withColumn("is_new", F.lit(False))

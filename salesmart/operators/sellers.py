@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import money_sum, percentage, rounded
+from salesmart.functions.money import negated, percentage, rounded, total_sum, unrounded
 from salesmart.functions.periods import month_label, period_columns, period_index
 from salesmart.functions.sales import completed_revenue, is_cancelled, is_completed
 from salesmart.operators.answers import INACTIVE_AFTER_DAYS, days_since, seller_month_revenue
@@ -15,12 +15,13 @@ from salesmart.sources.storage import materialize
 
 
 def seller_months(sales: DataFrame) -> DataFrame:
-    """Counts by status, exact revenue and last completed sale per seller and ``month`` index."""
+    """Counts by status, revenue and last completed sale per seller and ``month`` index."""
     return sales.groupBy("seller_id", period_index().alias("month")).agg(
         F.count("*").alias("sales"),
         F.count_if(is_completed()).alias("completed"),
         F.count_if(is_cancelled()).alias("cancelled"),
-        completed_revenue().alias("revenue"),
+        completed_revenue().alias("total"),
+        unrounded(completed_revenue()).alias("revenue"),
         F.max(F.when(is_completed(), F.col("sale_date"))).alias("last_sale"),
     )
 
@@ -32,13 +33,13 @@ def scorecard(sales: DataFrame, sellers: DataFrame, as_of: date | None = None) -
     have a row too, and unregistered ones are named Unknown.
     """
     earning = Window.partitionBy("seller_id", F.col("completed") > 0).orderBy("month")
-    now, before, earlier = (F.lag(rounded(F.col("revenue")), n).over(earning) for n in range(3))
+    now, before, earlier = (F.lag(rounded(F.col("total")), n).over(earning) for n in range(3))
     totals = (
         seller_months(sales)
         .withColumn("second_drop", (now < before) & (before < earlier))
         .groupBy("seller_id")
         .agg(
-            rounded(money_sum("revenue")).alias("revenue"),
+            rounded(total_sum(F.col("total"))).alias("revenue"),
             F.count("*").alias("active_months"),
             percentage(F.sum("cancelled"), F.sum("sales")).alias("cancel_pct"),
             F.max("last_sale").alias("last_sale"),
@@ -84,7 +85,7 @@ def calendar_growth(sales: DataFrame) -> DataFrame:
 
     def change_since(months_back: int) -> Column:
         base = F.lag("revenue", months_back).over(by_seller.orderBy("month"))
-        return F.try_divide(rounded(F.col("revenue") - base) * 100, base)
+        return F.try_divide(F.round(F.col("revenue") - base, 2) * 100, base)
 
     return months.select(
         "seller_id",
@@ -99,10 +100,11 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     """Each file month's change in completed revenue on the calendar month before, by its cause.
 
     The five parts add up to the change: sellers that are ``new``, have ``returned`` after a gap,
-    have ``grown``, have ``shrunk``, or have ``lapsed`` and so lost last month's revenue.
+    have ``grown``, have ``shrunk``, or have ``lapsed`` and so lost last month's revenue. Every
+    month from the first to the last with completed sales has a row.
     """
     history = Window.partitionBy("seller_id").orderBy("month")
-    month, revenue = F.col("month"), F.col("revenue")
+    month, revenue, total = F.col("month"), F.col("revenue"), F.col("total")
     gap, before = month - F.lag(month).over(history), F.lag(revenue).over(history)
     cause = (
         F.when(gap.isNull(), "new")
@@ -117,18 +119,23 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
         .withColumn("next_cause", next_cause.otherwise("lapsed"))
     )
     # A month's revenue counts for that month and against the next.
-    entries = F.stack(F.lit(2), month, "cause", revenue, month + 1, "next_cause", -revenue)
+    own, against_next = (month, "cause", total), (month + 1, "next_cause", negated(total))
+    change = F.col("change")
     causes = ("new", "returned", "grown", "shrunk", "lapsed")
+    parts = {"revenue": change["rough"] > 0} | {name: F.col("cause") == name for name in causes}
+    # The last row only holds what lapses after the last sales. It has no next one, and so goes.
+    until_next = F.sequence(month, F.lead(month).over(Window.orderBy(month)) - 1)
+    in_gap = F.col("shown") > month
     return (
-        steps.select(entries.alias("month", "cause", "change"))
-        .groupBy(*period_columns(month))
-        .agg(
-            rounded(money_sum("change", F.col("change") > 0)).alias("revenue"),
-            *(rounded(money_sum("change", F.col("cause") == name)).alias(name) for name in causes),
-            F.bool_or(F.col("cause") != "lapsed").alias("has_sales"),
+        steps.select(F.stack(F.lit(2), *own, *against_next).alias("month", "cause", "change"))
+        .groupBy(month)
+        .agg(*(rounded(total_sum(change, part)).alias(name) for name, part in parts.items()))
+        .withColumn("until_next", until_next)
+        .withColumn("shown", F.explode("until_next"))
+        .select(
+            *period_columns(F.col("shown")),
+            *(F.when(in_gap, 0).otherwise(F.col(name)).alias(name) for name in parts),
         )
-        .where("has_sales")
-        .drop("has_sales")
     )
 
 

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.columns import BUSINESS_KEY, PERIOD
-from salesmart.functions.money import rounded
+from salesmart.columns import BUSINESS_KEY, MERGED_IN, PERIOD
+from salesmart.functions.money import as_total, rounded
 from salesmart.functions.sales import completed_revenue, is_completed
+from salesmart.operators.cleaning import KeepRule, clean_sales, is_valid, typed_rows
 from salesmart.operators.joins import lookup
+from salesmart.sources.storage import materialize
 
 # The values of a version, in the order in which they break ties between equally recent ones.
 VERSION_VALUES = ("sale_date", "status", "amount", "quantity", "discount")
@@ -18,6 +20,13 @@ BY_PERIOD = (*PERIOD, "source_file")
 BY_LOAD_TIME = ("loaded_at", "source_file")
 
 
+def content_digest(batch: DataFrame) -> str:
+    """A name that a batch gets again if it comes again, in whatever order of rows."""
+    row = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(28,0)")
+    rows, total = batch.agg(F.count("*"), F.zeroifnull(F.sum(row))).first()
+    return f"{rows}-{int(total) % 2**64:016x}"
+
+
 def latest_versions(valid: DataFrame, recency: Sequence[str] = BY_PERIOD) -> DataFrame:
     """The most recent of the ``versions`` of each business key, whatever the order of the rows."""
     latest = F.max(F.struct(*recency, *VERSION_VALUES)).alias("latest")
@@ -30,9 +39,37 @@ def matched_rows(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> D
     return lookup(target, winners.select(*key), key, "left_semi")
 
 
+def unmatched_rows(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` that a merge of ``winners`` leaves as they are."""
+    return lookup(target, winners.select(*key), key, "left_anti")
+
+
 def merged_rows(target: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with all rows of each winner's key replaced by that winner."""
-    return lookup(target, winners.select(*key), key, "left_anti").unionByName(winners)
+    return unmatched_rows(target, winners, key).unionByName(winners)
+
+
+def merged_versions(bronze: DataFrame) -> DataFrame:
+    """The winning version of each order line in merged bronze rows; a later load goes first."""
+    valid = typed_rows(bronze, F.col(MERGED_IN)).where(is_valid())
+    return latest_versions(valid, (MERGED_IN, *BY_PERIOD)).drop(MERGED_IN)
+
+
+def corrected_sales(bronze: DataFrame, keep: KeepRule = "first_file") -> DataFrame:
+    """The sales in bronze, each saying whether a merged row has ``superseded`` it.
+
+    The others are what cleaning the added rows and then merging load after load would give.
+    """
+    if MERGED_IN not in bronze.columns:
+        return clean_sales(bronze, keep).withColumn("superseded", F.lit(False))
+    added = clean_sales(bronze.where(F.isnull(MERGED_IN)), keep)
+    winners = materialize(merged_versions(bronze.where(F.isnotnull(MERGED_IN))))
+    replaced = winners.select(*BUSINESS_KEY, F.lit(True).alias("superseded"))
+    return (
+        lookup(added, replaced, BUSINESS_KEY)
+        .unionByName(winners.withColumnRenamed("versions", "copies"), allowMissingColumns=True)
+        .fillna({"superseded": False})
+    )
 
 
 def merge_changes(target: DataFrame, winners: DataFrame) -> DataFrame:
@@ -49,7 +86,7 @@ def merge_changes(target: DataFrame, winners: DataFrame) -> DataFrame:
         .when((replaced == 1) & (F.col("old_values") == values), "replayed")
         .otherwise("updated")
     )
-    new_revenue = F.when(is_completed(), rounded(F.col("amount"))).otherwise(0.0)
+    new_revenue = F.when(is_completed(), rounded(as_total(F.col("amount")))).otherwise(0.0)
     return winners.join(before, list(BUSINESS_KEY), "left").select(
         *BUSINESS_KEY,
         outcome.alias("outcome"),

@@ -22,26 +22,37 @@ from salesmart.operators.dimensions import (
     one_per_id,
     registered_members,
     standardise_sellers,
-    unknown_members,
 )
 from salesmart.operators.facts import enrich_sales
+from salesmart.operators.upsert import content_digest
+from salesmart.plans import silver
+from salesmart.plans.staleness import renew, set_stale_periods
 from salesmart.session import run_together
 from salesmart.sources.storage import materialize
-from salesmart.sources.warehouse import Warehouse, balanced, in_partitions
+from salesmart.sources.warehouse import Warehouse
 
-_SILVER_DIMENSION = {SELLER: tables.SILVER_SELLERS, PRODUCT: tables.SILVER_PRODUCTS}
-_GOLD_DIMENSION = {SELLER: tables.GOLD_SELLERS, PRODUCT: tables.GOLD_PRODUCTS}
+DIMENSIONS = {SELLER: tables.GOLD_SELLERS, PRODUCT: tables.GOLD_PRODUCTS}
 
 
-def _gold_fact(warehouse: Warehouse, silver: DataFrame, run_ts: datetime | None) -> DataFrame:
-    sellers, products = (
-        one_per_id(warehouse.read(table), member) for member, table in _SILVER_DIMENSION.items()
+def _renew_star(warehouse: Warehouse, run_ts: datetime | None) -> list[tuple] | None:
+    """Write the stale periods of the fact, which are returned, and both member dimensions."""
+    entries = {member: warehouse.read(table) for member, table in silver.DIMENSIONS.items()}
+
+    def enrich(sales: DataFrame) -> DataFrame:
+        members = (one_per_id(rows, member) for member, rows in entries.items())
+        return enrich_sales(sales, *members).withColumn("gold_ts", F.lit(in_utc(run_ts)))
+
+    def store_dimension(member: Member) -> None:
+        ids = warehouse.read(tables.UNREGISTERED_IDS).where(F.col("kind") == member.kind)
+        selling = ids.select(F.col("member_id").alias(member.key))
+        warehouse.overwrite(DIMENSIONS[member], gold_dimension(entries[member], selling, member))
+
+    periods, *_ = run_together(
+        warehouse.spark,
+        partial(renew, warehouse, tables.GOLD_SALES, enrich),
+        *(partial(store_dimension, member) for member in DIMENSIONS),
     )
-    fact = enrich_sales(silver, sellers, products).withColumn("gold_ts", F.lit(in_utc(run_ts)))
-    # Broadcast joins leave each task with the few periods that it read, so no row has to move.
-    if all(map(warehouse.fits_broadcast, _SILVER_DIMENSION.values())):
-        return fact
-    return balanced(tables.GOLD_SALES, fact)
+    return periods
 
 
 def build_star(
@@ -50,51 +61,49 @@ def build_star(
     calendar: tuple[date, date] = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Overwrite the three dimensions and the fact from the silver tables; return the fact."""
-    silver = warehouse.read(tables.SILVER_SALES)
-
-    def store_dimension(member: Member) -> None:
-        entries = warehouse.read(_SILVER_DIMENSION[member])
-        warehouse.overwrite(_GOLD_DIMENSION[member], gold_dimension(entries, silver, member))
-
-    fact, *_ = run_together(
+    set_stale_periods(warehouse, tables.GOLD_SALES, None)
+    run_together(
         warehouse.spark,
-        lambda: warehouse.overwrite(tables.GOLD_SALES, _gold_fact(warehouse, silver, run_ts)),
+        partial(_renew_star, warehouse, run_ts),
         lambda: warehouse.overwrite(tables.GOLD_DATES, date_dimension(warehouse.spark, calendar)),
-        partial(store_dimension, SELLER),
-        partial(store_dimension, PRODUCT),
     )
-    return fact
+    return warehouse.read(tables.GOLD_SALES)
 
 
-def build_monthly_revenue(warehouse: Warehouse) -> None:
-    """Overwrite the one stored answer that an incremental refresh keeps up to date."""
-    months = answers.monthly_revenue(warehouse.read(tables.GOLD_SALES))
-    warehouse.overwrite(tables.MONTHLY_REVENUE, months)
+def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Overwrite the eight stored answers from the gold tables; ``as_of`` defaults to today.
 
+    They come from stored totals per seller or product and period, so of the fact only the periods
+    are read that changed since the last time.
+    """
 
-def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Overwrite the eight stored answers, from three scans of the gold fact."""
-    fact = warehouse.read(tables.GOLD_SALES)
-    by_seller, by_product, sellers, products, _ = run_together(
+    def totals(table: tables.Table, member: Member) -> DataFrame:
+        renew(warehouse, table, partial(answers.condense, by=[member.key, *PERIOD]))
+        return warehouse.read(table)
+
+    by_seller, by_product, sellers, products = run_together(
         warehouse.spark,
-        lambda: materialize(answers.condense(fact, ["seller_id", *PERIOD])),
-        lambda: materialize(answers.condense(fact, ["product_id"])),
+        partial(totals, tables.SELLER_TOTALS, SELLER),
+        partial(totals, tables.PRODUCT_TOTALS, PRODUCT),
         lambda: registered_members(warehouse.read(tables.GOLD_SELLERS)),
         lambda: registered_members(warehouse.read(tables.GOLD_PRODUCTS)),
-        lambda: build_monthly_revenue(warehouse),
     )
-    results = {
-        tables.TOP_PRODUCTS_BY_REVENUE: answers.top_products_by_revenue(by_product, products),
-        tables.TOP_PRODUCTS_BY_QUANTITY: answers.top_products_by_quantity(by_product, products),
-        tables.TOP_SELLERS: answers.top_sellers(by_seller, sellers),
-        tables.REVENUE_BY_STATE: answers.revenue_by_state(by_seller, sellers),
-        tables.INACTIVE_SELLERS: answers.inactive_sellers(by_seller, sellers, as_of),
-        tables.SELLER_MOM: answers.month_over_month(by_seller),
-        tables.CONSECUTIVE_DROPS: answers.consecutive_drops(by_seller),
+    questions = {
+        tables.MONTHLY_REVENUE: (answers.monthly_revenue, by_seller),
+        tables.TOP_PRODUCTS_BY_REVENUE: (answers.top_products_by_revenue, by_product, products),
+        tables.TOP_PRODUCTS_BY_QUANTITY: (answers.top_products_by_quantity, by_product, products),
+        tables.TOP_SELLERS: (answers.top_sellers, by_seller, sellers),
+        tables.REVENUE_BY_STATE: (answers.revenue_by_state, by_seller, sellers),
+        tables.INACTIVE_SELLERS: (answers.inactive_sellers, by_seller, sellers, as_of),
+        tables.SELLER_MOM: (answers.month_over_month, by_seller),
+        tables.CONSECUTIVE_DROPS: (answers.consecutive_drops, by_seller),
     }
-    run_together(
-        warehouse.spark, *(partial(warehouse.overwrite, *result) for result in results.items())
-    )
+
+    def store(table: tables.Table) -> None:
+        answer, *arguments = questions[table]
+        warehouse.overwrite(table, answer(*arguments))
+
+    run_together(warehouse.spark, *(partial(store, table) for table in questions))
 
 
 def build_gold(
@@ -109,80 +118,47 @@ def build_gold(
     return fact
 
 
-def _stale_periods(silver: DataFrame, gold: DataFrame) -> dict[tuple, int]:
-    """The periods in which the facts differ, each with its number of silver rows.
+def refresh_changed_periods(
+    warehouse: Warehouse, as_of: date | None = None, run_ts: datetime | None = None
+) -> list[tuple] | None:
+    """Bring the star and the stored answers up to date with silver; return the rewritten periods.
 
-    Gold rows carry their ``silver_ts``, so any merge shows in the row counts per load time.
-    Nothing has to be remembered between the merge and the refresh.
+    The jobs that change silver mark the periods, and no other is opened. ``None`` means all of
+    them, after a full refresh of silver. A refresh that stops halfway can be run again.
     """
-    signed = [
-        fact.select(*PERIOD, "silver_ts", F.lit(sign).alias("sign"))
-        for fact, sign in ((silver, 1), (gold, -1))
-    ]
-    periods = (
-        signed[0]
-        .unionByName(signed[1])
-        .groupBy(*PERIOD, "silver_ts")
-        .agg(F.sum("sign").alias("surplus"), F.count_if(F.col("sign") > 0).alias("rows"))
-        .groupBy(*PERIOD)
-        .agg(F.bool_or(F.col("surplus") != 0).alias("stale"), F.sum("rows").alias("rows"))
-        .where("stale")
-    )
-    return {(row.ref_year, row.ref_month): row.rows for row in periods.collect()}
+    periods = _renew_star(warehouse, run_ts)
+    build_answers(warehouse, as_of)
+    return periods
 
 
-def refresh_changed_periods(warehouse: Warehouse, run_ts: datetime | None = None) -> list[tuple]:
-    """After merges into silver, update the fact, monthly revenue and the Unknown members.
+def register_late_sellers(
+    warehouse: Warehouse, updates: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """Merge later register entries into the gold seller dimension; return it with outcomes.
 
-    Only periods that changed are rewritten, and those are returned. The fact is written last,
-    so a refresh that stops halfway finds the same periods stale when it runs again. The other
-    stored answers span all periods; ``build_answers`` renews them.
+    The entries are stored and override the register in every later build. If the warehouse has a
+    star, they reach its facts and answers at once.
     """
-    silver = warehouse.read(tables.SILVER_SALES)
-    stale = _stale_periods(silver, warehouse.read(tables.GOLD_SALES))
-    if not stale:
-        return []
-    is_stale = in_partitions(tables.GOLD_SALES, stale)
-    changed = silver.where(is_stale)
-
-    def add_unknown_members(member: Member) -> None:
-        table = _GOLD_DIMENSION[member]
-        warehouse.recover(table)
-        known = warehouse.read(table)
-        unknown = unknown_members(known, changed, member)
-        warehouse.rewrite(table, known.unionByName(unknown, allowMissingColumns=True))
-
-    def update_monthly_revenue() -> None:
-        warehouse.recover(tables.MONTHLY_REVENUE)
-        others = warehouse.read(tables.MONTHLY_REVENUE).where(~is_stale)
-        months = others.unionByName(answers.monthly_revenue(changed))
-        warehouse.rewrite(tables.MONTHLY_REVENUE, months)
-
-    run_together(
-        warehouse.spark,
-        partial(add_unknown_members, SELLER),
-        partial(add_unknown_members, PRODUCT),
-        update_monthly_revenue,
-    )
-    emptied = [period for period, rows in stale.items() if rows == 0]
-    fact = _gold_fact(warehouse, changed, run_ts)
-    warehouse.overwrite_partitions(tables.GOLD_SALES, fact, emptied)
-    return sorted(stale)
-
+    declared = warehouse.read_batches(tables.SELLER_UPDATES, [])
+    entries = standardise_sellers(updates).to(declared.schema)
+    entries = warehouse.append(tables.SELLER_UPDATES, materialize(entries), content_digest(entries))
 
-def register_late_sellers(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge later register entries into the gold seller dimension; return it with outcomes."""
     warehouse.recover(tables.GOLD_SELLERS)
-    dimension = warehouse.read(tables.GOLD_SELLERS)
-    merged = materialize(apply_updates(dimension, standardise_sellers(updates), SELLER))
-    warehouse.rewrite(tables.GOLD_SELLERS, merged.drop("outcome"))
+    merged = materialize(apply_updates(warehouse.read(tables.GOLD_SELLERS), entries, SELLER))
+    if warehouse.has(tables.GOLD_SALES):
+        for table in silver.DIMENSIONS.values():
+            warehouse.recover(table)
+        silver.refresh_registers(warehouse, *map(warehouse.read, silver.DIMENSIONS.values()))
+        refresh_changed_periods(warehouse, as_of)
+    else:
+        warehouse.rewrite(tables.GOLD_SELLERS, merged.drop("outcome"))
     return merged
 
 
 def cluster_fact(
     warehouse: Warehouse,
     columns: Sequence[str] = clustering.DEFAULT_COLUMNS,
-    rows_per_file: int | None = None,
+    rows_per_file: int = clustering.ROWS_PER_FILE,
 ) -> DataFrame:
     """Store a copy of the gold fact, by period, whose files are narrow in all of ``columns``."""
     fact = warehouse.read(tables.GOLD_SALES)

@@ -1,27 +1,44 @@
-"""Jobs of the silver layer: full refresh, merge of a batch, quarantine and restore."""
+"""Jobs of the silver layer: full refresh, merges, changed registers, quarantine and restore."""
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart import tables
 from salesmart.clock import batch_name, in_utc
-from salesmart.columns import BUSINESS_KEY, SILVER_COLUMNS
+from salesmart.columns import BUSINESS_KEY, ORDER_KEY, PERIOD, SILVER_COLUMNS
 from salesmart.functions.sales import is_late
-from salesmart.operators.cleaning import KeepRule, clean_sales, invalid_rows, valid_rows
-from salesmart.operators.dimensions import standardise_products, standardise_sellers
+from salesmart.operators.cleaning import KeepRule, clean_sales, invalid_rows
+from salesmart.operators.dimensions import (
+    PRODUCT,
+    SELLER,
+    changed_members,
+    standardise_products,
+    standardise_sellers,
+    updated_entries,
+)
 from salesmart.operators.facts import flag_sales, unregistered_ids
-from salesmart.operators.upsert import latest_versions
-from salesmart.plans.merge import merge_into
+from salesmart.operators.joins import lookup
+from salesmart.operators.upsert import content_digest, corrected_sales, merged_versions
+from salesmart.plans.merge import merge_into, replace_keys
+from salesmart.plans.staleness import announce_change
 from salesmart.session import run_together
+from salesmart.sources.bronze import REPLACES, BronzeLayer
 from salesmart.sources.storage import materialize
-from salesmart.sources.warehouse import Warehouse, balanced
+from salesmart.sources.warehouse import Warehouse, balanced, in_partitions
 
 log = logging.getLogger(__name__)
 
+DIMENSIONS = {SELLER: tables.SILVER_SELLERS, PRODUCT: tables.SILVER_PRODUCTS}
+
+# Bookmarks: the last bronze load that silver reflects, and which copy of a sale it keeps.
+LAST_CLEANED_LOAD = "last_cleaned_load"
+_KEEP_RULE = "keep_rule"
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -37,16 +54,24 @@ class SilverReport:
 
 @dataclass(frozen=True)
 class MergeReport:
-    """A batch's valid rows, how many of them won their order line, and the rewritten periods."""
+    """A merge's invalid and valid rows, how many won their order line, and the changed periods."""
 
+    rejected_rows: int
     valid_rows: int
     merged_rows: int
     periods: list[tuple]
 
 
+def _seller_entries(warehouse: Warehouse, register: DataFrame) -> DataFrame:
+    entries = standardise_sellers(register)
+    if not warehouse.batches(tables.SELLER_UPDATES):
+        return entries
+    return updated_entries(entries, warehouse.read(tables.SELLER_UPDATES), SELLER)
+
+
 def refresh_sellers(warehouse: Warehouse, register: DataFrame) -> DataFrame:
-    """Overwrite the silver seller dimension with the standardised register."""
-    return warehouse.overwrite(tables.SILVER_SELLERS, standardise_sellers(register))
+    """Overwrite the silver seller dimension with the standardised register and stored updates."""
+    return warehouse.overwrite(tables.SILVER_SELLERS, _seller_entries(warehouse, register))
 
 
 def refresh_products(warehouse: Warehouse, register: DataFrame) -> DataFrame:
@@ -73,16 +98,17 @@ def refresh_silver(
         lambda: refresh_products(warehouse, product_register),
         bronze.count,
     )
-    flagged = flag_sales(clean_sales(bronze, keep), sellers, products)
+    flagged = flag_sales(corrected_sales(bronze, keep), sellers, products)
     # Counted after the last shuffle, where a task that has to run again still counts once.
-    written = Observation()
+    written, current = Observation(), ~F.col("superseded")
     counted = balanced(tables.SILVER_SALES, flagged).observe(
         written,
-        F.count("*").alias("sales"),
+        F.count_if(current).alias("sales"),
         F.sum("copies").alias("valid"),
-        F.count_if("late_arriving").alias("late"),
+        F.count_if(current & F.col("late_arriving")).alias("late"),
     )
-    fact = warehouse.overwrite(tables.SILVER_SALES, _as_silver(counted, run_ts))
+    announce_change(warehouse, tables.SILVER_SALES, None)
+    fact = warehouse.overwrite(tables.SILVER_SALES, _as_silver(counted.where(current), run_ts))
     unregistered = warehouse.overwrite(tables.UNREGISTERED_IDS, unregistered_ids(fact))
 
     sales, valid, late = (written.get[name] or 0 for name in ("sales", "valid", "late"))
@@ -92,25 +118,164 @@ def refresh_silver(
     return SilverReport(*counts, unregistered)
 
 
+def keep_rule(warehouse: Warehouse) -> KeepRule:
+    """Which copy of a sale the warehouse keeps."""
+    return warehouse.bookmark(_KEEP_RULE) or "first_file"
+
+
+def rebuild_silver(
+    warehouse: Warehouse,
+    seller_register: DataFrame,
+    product_register: DataFrame,
+    run_ts: datetime | None = None,
+    keep: KeepRule | None = None,
+) -> SilverReport:
+    """Build silver anew from the warehouse's own bronze table, and quarantine its invalid rows.
+
+    Merged corrections and stored seller updates survive, and so does the rule for copies unless
+    ``keep`` changes it.
+    """
+    bronze, keep = BronzeLayer(warehouse), keep or keep_rule(warehouse)
+    loads = bronze.loads()
+    rows = bronze.stored_rows(loads)
+    report, _ = run_together(
+        warehouse.spark,
+        partial(refresh_silver, warehouse, rows, seller_register, product_register, run_ts, keep),
+        partial(quarantine_invalid, warehouse, rows, run_ts),
+    )
+    warehouse.set_bookmark(_KEEP_RULE, keep)
+    warehouse.set_bookmark(LAST_CLEANED_LOAD, max(loads, default=""))
+    return report
+
+
+def _flagged(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    return materialize(flag_sales(sales, *map(warehouse.read, DIMENSIONS.values())))
+
+
 def merge_batch(
     warehouse: Warehouse, batch: DataFrame, run_ts: datetime | None = None
 ) -> MergeReport:
-    """Merge bronze rows into the silver fact by order, product and seller.
+    """Append bronze rows to the bronze table, once however often they come, and merge them."""
+    bronze, marker = BronzeLayer(warehouse), f"_DIGEST_{content_digest(batch)}"
+    if not bronze.loads(marker):
+        bronze.add_table(batch, in_utc(run_ts), marker)
+    return merge_loads(warehouse, run_ts, since=bronze.loads(marker)[0])
+
+
+def merge_loads(
+    warehouse: Warehouse, run_ts: datetime | None = None, since: str | None = None
+) -> MergeReport:
+    """Bring the silver fact up to date with the loads that it lacks, and any from ``since`` on.
 
-    The latest valid version of an order line replaces all stored ones, so reprocessing updates
-    rows instead of doubling them.
+    The latest valid version of an order line, by order, product and seller, replaces all stored
+    ones, so reprocessing updates rows instead of doubling them. From its first merge on, a
+    warehouse treats every later load so, in a rebuild too. Invalid rows are quarantined.
     """
-    sellers = warehouse.read(tables.SILVER_SELLERS)
-    products = warehouse.read(tables.SILVER_PRODUCTS)
-    winners = materialize(flag_sales(latest_versions(valid_rows(batch)), sellers, products))
+    bronze, cleaned = BronzeLayer(warehouse), warehouse.bookmark(LAST_CLEANED_LOAD)
+    due = [
+        load for load in bronze.loads() if (cleaned and load > cleaned) or (since and load >= since)
+    ]
+    reloads = [load for load in bronze.loads(REPLACES) if load in due]
+    merges = [load for load in due if load not in reloads]
+
+    def quarantine_new_loads() -> int:
+        new = [load for load in due if load > cleaned]
+        if not new:
+            return 0
+        rows = bronze.stored_rows(new)
+        return sum(quarantine_invalid(warehouse, rows, run_ts, f"load-{new[0]}")[1].values())
+
+    rejected, (valid, merged, periods) = run_together(
+        warehouse.spark, quarantine_new_loads, partial(_merge_versions, warehouse, merges, run_ts)
+    )
+    if reloads:
+        periods = sorted({*periods, *_clean_again(warehouse, reloads, run_ts)})
+    warehouse.set_bookmark(LAST_CLEANED_LOAD, max([cleaned, *due]))
+    log.info("Silver: %d valid rows merged as %d order lines; changed %s.", valid, merged, periods)
+    return MergeReport(rejected, valid, merged, periods)
+
+
+def _merge_versions(
+    warehouse: Warehouse, loads: list[str], run_ts: datetime | None
+) -> tuple[int, int, list[tuple]]:
+    if not loads:
+        return 0, 0, []
+    bronze = BronzeLayer(warehouse)
+    bronze.merge_from(loads[0])
+    winners = _flagged(warehouse, merged_versions(bronze.stored_rows(loads)))
+
+    def list_unregistered() -> None:
+        warehouse.recover(tables.UNREGISTERED_IDS)
+        ids = warehouse.read(tables.UNREGISTERED_IDS).union(unregistered_ids(winners))
+        warehouse.rewrite(tables.UNREGISTERED_IDS, ids.distinct())
+
     rows = _as_silver(winners, run_ts)
-    counts, periods = run_together(
+    counts, periods, _ = run_together(
         warehouse.spark,
         winners.agg(F.zeroifnull(F.sum("versions")), F.count("*")).first,
-        lambda: merge_into(warehouse, tables.SILVER_SALES, rows, BUSINESS_KEY),
+        partial(merge_into, warehouse, tables.SILVER_SALES, rows, BUSINESS_KEY),
+        list_unregistered,
     )
-    log.info("Silver: %d valid rows merged as %d order lines into periods %s.", *counts, periods)
-    return MergeReport(*counts, periods)
+    return *counts, periods
+
+
+def _clean_again(warehouse: Warehouse, reloads: list[str], run_ts: datetime | None) -> list[tuple]:
+    """Derive anew, from all of bronze, the orders that reloaded files held or now hold."""
+    bronze = BronzeLayer(warehouse)
+    warehouse.recover(tables.SILVER_SALES)
+    entries = warehouse.read_batches(tables.INGEST_LEDGER, reloads)
+    names = entries.select(F.col("filename").alias("source_file"))
+    held = lookup(warehouse.read(tables.SILVER_SALES), names, "source_file", "left_semi")
+    delivered = bronze.stored_rows(reloads).select("_seller_id", "order_id")
+    orders = materialize(delivered.union(held.select(*ORDER_KEY)).distinct())
+
+    rows = lookup(bronze.rows(), orders, orders.columns, "left_semi")
+    sales = corrected_sales(materialize(rows), keep_rule(warehouse)).where("NOT superseded")
+    renewed = _as_silver(_flagged(warehouse, sales), run_ts)
+    periods = replace_keys(warehouse, tables.SILVER_SALES, orders.toDF(*ORDER_KEY), renewed)
+    _list_unregistered_again(warehouse)
+    return periods
+
+
+def _list_unregistered_again(warehouse: Warehouse) -> None:
+    fact = warehouse.read(tables.SILVER_SALES)
+    warehouse.rewrite(tables.UNREGISTERED_IDS, unregistered_ids(fact))
+
+
+def refresh_registers(
+    warehouse: Warehouse, seller_register: DataFrame, product_register: DataFrame
+) -> list[tuple]:
+    """Carry the current registers into stored silver; return the periods that a change reaches.
+
+    Those are marked as stale for gold. In silver only the ones with a changed flag are rewritten.
+    The dimensions are stored last, so after a stop the same changes are found again.
+    """
+    spark, fact = warehouse.spark, tables.SILVER_SALES
+    for table in (fact, *DIMENSIONS.values()):
+        warehouse.recover(table)
+    sales = warehouse.read(fact)
+    registers = run_together(
+        spark,
+        lambda: materialize(_seller_entries(warehouse, seller_register)),
+        lambda: materialize(standardise_products(product_register)),
+    )
+    by_seller, by_product = (
+        sales.select(*PERIOD, member.key)
+        .join(materialize(changed_members(warehouse.read(table), entries, member)), member.key)
+        .drop(member.key)
+        for (member, table), entries in zip(DIMENSIONS.items(), registers)
+    )
+    reached = by_seller.union(by_product).groupBy(*PERIOD).agg(F.bool_or("flag_changes"))
+    periods = {(year, month): flag_changes for year, month, flag_changes in reached.collect()}
+
+    announce_change(warehouse, fact, periods)
+    if reflagged := [period for period, flag_changes in periods.items() if flag_changes]:
+        rows = sales.where(in_partitions(fact, reflagged)).drop(SELLER.flag, PRODUCT.flag)
+        warehouse.rewrite(fact, balanced(fact, flag_sales(rows, *registers)), reflagged)
+        _list_unregistered_again(warehouse)
+    for table, entries in zip(DIMENSIONS.values(), registers):
+        warehouse.rewrite(table, entries)
+    return sorted(periods)
 
 
 def quarantine_invalid(

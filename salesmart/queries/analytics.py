@@ -48,9 +48,7 @@ def order_ticket_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.order_tickets(inputs.sales(spark, data_dir))
 
 
-def seller_scorecard(
-    spark: SparkSession, data_dir: str, as_of: date | None = inputs.REPORT_DATE
-) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """All the seller answers side by side, one row per seller."""
     return sellers.scorecard(inputs.sales(spark, data_dir), inputs.sellers(spark, data_dir), as_of)
 
@@ -82,4 +80,5 @@ def frequent_product_sets(
     max_size: int = itemsets.MAX_SET_SIZE,
 ) -> DataFrame:
     """Sets of products that many orders contain together."""
-    return itemsets.frequent_product_sets(inputs.valid(spark, data_dir), min_orders, max_size)
+    sales = inputs.sales_or_copies(spark, data_dir)
+    return itemsets.frequent_product_sets(sales, min_orders, max_size)

@@ -31,7 +31,8 @@ REVENUE_BRIDGE = statement(
            {money_total("-earlier", "now IS NULL")}::DOUBLE AS lapsed
     FROM earned
     FULL JOIN (SELECT seller_id, m + 1 AS m, now AS earlier FROM earned) USING (seller_id, m)
-    GROUP BY m HAVING count(now) > 0""",
+    RIGHT JOIN (SELECT unnest(generate_series(min(m), max(m))) AS m FROM earned) USING (m)
+    GROUP BY m""",
     earned=f"""
         SELECT *, min(m) OVER (PARTITION BY seller_id) AS started
         FROM (SELECT seller_id, {_MONTH} AS m, sum(money) AS now FROM completed GROUP BY ALL)""",

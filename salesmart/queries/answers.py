@@ -1,4 +1,7 @@
-"""The eleven standard business questions. Eight of them also overwrite their gold table."""
+"""The eleven standard business questions. Eight of them also overwrite their gold table.
+
+Asked of a warehouse, they read its stored star and so include its corrections.
+"""
 
 from datetime import date
 
@@ -70,10 +73,10 @@ def inactive_sellers(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    as_of: date | None = inputs.REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Sellers without a completed sale for more than 30 days."""
-    sales, sellers = inputs.valid(spark, data_dir), inputs.sellers(spark, data_dir)
+    """Sellers without a completed sale for more than 30 days before ``as_of`` (today)."""
+    sales, sellers = inputs.sales_or_copies(spark, data_dir), inputs.sellers(spark, data_dir)
     answer = answers.inactive_sellers(sales, sellers, as_of)
     return Warehouse(spark, warehouse_dir).overwrite(tables.INACTIVE_SELLERS, answer)
 

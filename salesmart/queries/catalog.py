@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from salesmart.queries import analytics, answers, bronze, estimates, gold, quality, silver, streams
+from salesmart.queries import (
+    analytics,
+    answers,
+    bronze,
+    estimates,
+    gold,
+    quality,
+    silver,
+    streams,
+    upkeep,
+)
 
-MODULES = (bronze, silver, gold, answers, analytics, quality, estimates, streams)
+MODULES = (bronze, silver, gold, upkeep, answers, analytics, quality, estimates, streams)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,4 +1,7 @@
-"""Approximate figures with stated error bounds, and learned predictions."""
+"""Approximate figures with stated error bounds, and learned predictions.
+
+A ``cutoff`` is the last file month, as year and month, that a model may learn from.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +12,6 @@ from salesmart.operators.facts import with_state
 from salesmart.queries import inputs
 from salesmart.sources.warehouse import Warehouse
 
-# The last file months (year, month) that the models may learn from unless given others.
-RISK_CUTOFF = (2025, 9)
-FORECAST_CUTOFF = (2025, 11)
-
 
 def approx_distinct_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -39,22 +38,20 @@ def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.seller_segments(inputs.sales(spark, data_dir))
 
 
-def seller_churn_model(
-    spark: SparkSession, data_dir: str, cutoff: tuple[int, int] = RISK_CUTOFF
-) -> DataFrame:
+def seller_churn_model(spark: SparkSession, data_dir: str, cutoff: tuple[int, int]) -> DataFrame:
     """How likely each active seller is to be inactive three months on, and whether it was."""
     return seller_outlook.churn_risk(inputs.sales(spark, data_dir), cutoff)
 
 
 def cancellation_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: tuple[int, int] = RISK_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: tuple[int, int]
 ) -> DataFrame:
     """How likely each recent sale is to be cancelled, pending ones included."""
     return cancellation.cancellation_risk(inputs.sales(spark, data_dir), cutoff)
 
 
 def seller_revenue_forecast(
-    spark: SparkSession, data_dir: str, cutoff: tuple[int, int] = FORECAST_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: tuple[int, int]
 ) -> DataFrame:
     """Each active seller's forecast revenue for the next month, beside the outcome."""
     return seller_outlook.revenue_forecast(inputs.sales(spark, data_dir), cutoff)

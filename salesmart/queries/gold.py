@@ -14,7 +14,6 @@ from salesmart.operators.dimensions import DEFAULT_CALENDAR, PRODUCT, SELLER, go
 from salesmart.plans import gold
 from salesmart.plans.silver import merge_batch
 from salesmart.queries import inputs
-from salesmart.sources.extracts import read_table
 from salesmart.sources.warehouse import Warehouse, in_partitions
 
 
@@ -22,7 +21,7 @@ def gold_star_build(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    as_of: date | None = inputs.REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Build silver, then the dimensions, the fact and the stored answers; return the fact."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -34,8 +33,8 @@ def gold_dim_seller(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one row per seller, with an Unknown member for each unregistered one that sells."""
-    entries, sales = inputs.seller_entries(spark, data_dir), inputs.valid(spark, data_dir)
-    dimension = gold_dimension(entries, sales, SELLER)
+    sales = inputs.sales_or_copies(spark, data_dir)
+    dimension = gold_dimension(inputs.seller_entries(spark, data_dir), sales, SELLER)
     return Warehouse(spark, warehouse_dir).overwrite(tables.GOLD_SELLERS, dimension)
 
 
@@ -43,8 +42,8 @@ def gold_dim_product(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store one row per product, with an Unknown member for each unregistered one that sold."""
-    entries, sales = inputs.product_entries(spark, data_dir), inputs.valid(spark, data_dir)
-    dimension = gold_dimension(entries, sales, PRODUCT)
+    sales = inputs.sales_or_copies(spark, data_dir)
+    dimension = gold_dimension(inputs.product_entries(spark, data_dir), sales, PRODUCT)
     return Warehouse(spark, warehouse_dir).overwrite(tables.GOLD_PRODUCTS, dimension)
 
 
@@ -54,7 +53,7 @@ def seller_late_registration(
     """Store the seller dimension, merge later register entries into it, and show the outcomes."""
     warehouse = Warehouse(spark, warehouse_dir)
     gold_dim_seller(spark, data_dir, warehouse.root)
-    return gold.register_late_sellers(warehouse, read_table(spark, data_dir, "seller_updates"))
+    return gold.register_late_sellers(warehouse, inputs.seller_updates(spark, data_dir))
 
 
 def date_dimension_gaps(
@@ -73,8 +72,7 @@ def gold_incremental_refresh(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     inputs.store_silver(warehouse, data_dir)
-    gold.build_star(warehouse)
-    gold.build_monthly_revenue(warehouse)
+    gold.build_gold(warehouse)
     merge_batch(warehouse, inputs.increment(spark, data_dir))
     rewritten = in_partitions(tables.GOLD_SALES, gold.refresh_changed_periods(warehouse))
     periods = warehouse.read(tables.GOLD_SALES).groupBy(*PERIOD)
@@ -88,7 +86,10 @@ def gold_incremental_refresh(
 
 
 def gold_fact_clustering(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    rows_per_file: int = clustering.ROWS_PER_FILE,
 ) -> DataFrame:
     """Store the gold fact clustered on seller and product; return the ranges of its files.
 
@@ -97,4 +98,5 @@ def gold_fact_clustering(
     warehouse = Warehouse(spark, warehouse_dir)
     inputs.store_silver(warehouse, data_dir)
     gold.build_star(warehouse)
-    return clustering.file_ranges(gold.cluster_fact(warehouse), PERIOD, clustering.DEFAULT_COLUMNS)
+    clustered = gold.cluster_fact(warehouse, rows_per_file=rows_per_file)
+    return clustering.file_ranges(clustered, PERIOD, clustering.DEFAULT_COLUMNS)

@@ -1,14 +1,15 @@
 """The usual starting points of a query, derived from the tables of a data folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import tables
+from salesmart.columns import PERIOD, SALE_KEY
 from salesmart.operators.cleaning import clean_sales, valid_rows
 from salesmart.operators.dimensions import (
     PRODUCT,
     SELLER,
     one_per_id,
+    registered_members,
     standardise_products,
     standardise_sellers,
 )
@@ -16,8 +17,16 @@ from salesmart.plans.silver import SilverReport, refresh_silver
 from salesmart.sources.extracts import read_register, read_table
 from salesmart.sources.warehouse import Warehouse
 
-# The day that reports look back from unless they are given another; None would mean today.
-REPORT_DATE = date(2025, 12, 31)
+
+def _stored(spark: SparkSession, data_dir: str, *choices: tables.Table) -> DataFrame | None:
+    """The first of these tables that ``data_dir`` has, if it is a warehouse."""
+    warehouse = Warehouse(spark, data_dir)
+    return next(map(warehouse.read, filter(warehouse.has, choices)), None)
+
+
+def _stored_sales(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    fact = _stored(spark, data_dir, tables.GOLD_SALES, tables.SILVER_SALES)
+    return fact and fact.select(*SALE_KEY, "discount", *PERIOD, "source_file")
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +44,29 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_ledger")
 
 
+def seller_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries for the seller register that were received after it."""
+    return read_table(spark, data_dir, "seller_updates")
+
+
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, valid rows with their copies: enough wherever a copy changes nothing."""
+    """The typed, valid bronze rows, with all their copies."""
     return valid_rows(bronze(spark, data_dir))
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, valid and deduplicated sales."""
-    return clean_sales(bronze(spark, data_dir))
+    """A warehouse's stored fact, which has all its corrections; else the cleaned bronze rows."""
+    return _stored_sales(spark, data_dir) or clean_sales(bronze(spark, data_dir))
+
+
+def sales_or_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sales`` that may repeat, which saves a shuffle wherever a copy changes nothing."""
+    return _stored_sales(spark, data_dir) or valid(spark, data_dir)
+
+
+def registers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The seller and the product register, as delivered."""
+    return [read_register(spark, data_dir, f"{kind}_register") for kind in ("seller", "product")]
 
 
 def seller_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +80,20 @@ def product_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per registered seller."""
+    """One row per registered seller, from a warehouse's gold dimension if there is one."""
+    if dimension := _stored(spark, data_dir, tables.GOLD_SELLERS):
+        return registered_members(dimension)
     return one_per_id(seller_entries(spark, data_dir), SELLER)
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per registered product."""
+    """One row per registered product, from a warehouse's gold dimension if there is one."""
+    if dimension := _stored(spark, data_dir, tables.GOLD_PRODUCTS):
+        return registered_members(dimension)
     return one_per_id(product_entries(spark, data_dir), PRODUCT)
 
 
 def store_silver(warehouse: Warehouse, data_dir: str) -> SilverReport:
     """Build the silver layer of ``warehouse`` from the data folder."""
     spark = warehouse.spark
-    return refresh_silver(
-        warehouse,
-        bronze(spark, data_dir),
-        read_register(spark, data_dir, "seller_register"),
-        read_register(spark, data_dir, "product_register"),
-    )
+    return refresh_silver(warehouse, bronze(spark, data_dir), *registers(spark, data_dir))

@@ -97,7 +97,7 @@ def seller_entries(register: str) -> str:
 
 
 def statement(select: str, bronze: str = "bronze_sales", **named: str) -> str:
-    """``select`` with the layers built on ``bronze``, and any ``named`` subqueries, in scope."""
+    """``select`` with the layers built on ``bronze`` in scope; ``named`` ones add or replace."""
     layers = {
         "typed": typed(bronze),
         "valid": "SELECT * FROM typed WHERE reason IS NULL",
@@ -134,7 +134,12 @@ def statement(select: str, bronze: str = "bronze_sales", **named: str) -> str:
             FROM silver LEFT JOIN sellers USING (seller_id)
                         LEFT JOIN products USING (product_id)""",
     }
-    return with_named(select, **layers, **named)
+    return with_named(select, **(layers | named))
+
+
+def without_layers(whole: str) -> str:
+    """The ``select`` of a plain ``statement``, to be asked of other layers."""
+    return whole.removeprefix(statement(""))
 
 
 def with_named(select: str, **named: str) -> str:

@@ -7,6 +7,7 @@ from salesmart.queries.inputs_sql import (
     rounded_ratio,
     share_of_rows,
     statement,
+    with_named,
 )
 
 _CANCEL_PCT = share_of_rows("status = 'cancelled'")
@@ -45,7 +46,7 @@ QUALITY_MONITOR = statement(STANDARD_CHECKS)
 
 RUN_METRICS = statement(SALES_SUMMARY)
 
-QUALITY_RULES_GATE = statement(
+DECLARED_CHECKS = with_named(
     """
     SELECT rule_name, metric, result, threshold,
            CASE WHEN holds IS NULL OR isnan(threshold) THEN 'ERROR'
@@ -71,6 +72,8 @@ QUALITY_RULES_GATE = statement(
         FROM quality_rules LEFT JOIN measured USING (metric)""",
 )
 
+QUALITY_RULES_GATE = statement(DECLARED_CHECKS)
+
 SELLER_QUALITY_GATE = statement(f"""
     SELECT seller_id, count(*) AS sale_rows, {_CANCEL_PCT} AS cancel_pct,
            bool_and(seller_registered) AS registered,

@@ -1,6 +1,6 @@
 """Building the silver layer, and reports on what cleaning finds."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,6 @@ from salesmart.sources.extracts import read_register
 from salesmart.sources.storage import materialize
 from salesmart.sources.warehouse import Warehouse
 
-RESTORE_POINT = datetime(2025, 10, 5, tzinfo=UTC)
-
 
 def silver_sales_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -44,10 +42,7 @@ def silver_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_as_of_rebuild(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    as_of: datetime = RESTORE_POINT,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: datetime
 ) -> DataFrame:
     """Store the sales as they stood at an earlier time, and compare each month with today."""
     bronze = inputs.bronze(spark, data_dir)

@@ -63,7 +63,7 @@ def stream_seller_activity(
     """Keep each seller's spells of activity, which more than 30 idle days end."""
     warehouse = Warehouse(spark, warehouse_dir)
     finish(sales.start_seller_spells(warehouse, _bronze_stream(spark, data_dir)))
-    return warehouse.read(tables.LIVE_SELLER_SPELLS)
+    return warehouse.read(tables.LIVE_SELLER_SPELLS).drop("days")
 
 
 def stream_ingest_monitor(
@@ -76,12 +76,18 @@ def stream_ingest_monitor(
 
 
 def stream_load_confirmation(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    disorder: str = loads.DISORDER,
 ) -> DataFrame:
-    """Keep every load with the ledger entry that recorded it within ten minutes, if any."""
+    """Keep every load with the ledger entry that recorded it within ten minutes, if any.
+
+    A row that arrives more than ``disorder`` out of time order is not matched, with a warning.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     # The files of a backlog need not be in time order, so here it is taken as a single batch.
     bronze = stream_tables(spark, data_dir, "bronze_sales")
     ledger = stream_tables(spark, data_dir, "ingest_ledger")
-    finish(loads.start_load_confirmation(warehouse, bronze, ledger))
+    finish(loads.start_load_confirmation(warehouse, bronze, ledger, disorder=disorder))
     return warehouse.read(tables.LIVE_LOADS).drop("load_month")

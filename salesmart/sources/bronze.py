@@ -1,13 +1,25 @@
 """The bronze table and its ledger, which change together one load at a time."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salesmart.columns import MERGED_IN
+from salesmart.operators.bronze_rows import entries_of_rows, with_extra_columns
+from salesmart.operators.joins import lookup
 from salesmart.sources import storage
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import BATCH_COLUMN, Warehouse
 from salesmart.tables import BRONZE_SALES, INGEST_LEDGER
 
 # Marks the load with which the tables start afresh, and holds the path of an adopted table.
-_RESET = "_RESET"
+RESET = "_RESET"
+# Marks a load whose files replace all earlier rows and ledger entries of the same names.
+REPLACES = "_REPLACES"
+
+# The bookmark that holds the first load that was merged into silver.
+_MERGED_FROM = "merged_from"
 
 
 class BronzeLayer:
@@ -20,44 +32,92 @@ class BronzeLayer:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def loads(self) -> list[str]:
-        """The committed loads since the last reset, oldest first."""
-        committed = self.warehouse.batches(INGEST_LEDGER)
-        resets = set(self.warehouse.batches(BRONZE_SALES, _RESET)).intersection(committed)
-        first = max(resets, default="")
-        return [load for load in committed if load >= first]
+    def loads(self, marker: str | None = None) -> list[str]:
+        """The committed loads since the last reset, oldest first; or those with a marker."""
+        committed = set(self.warehouse.batches(INGEST_LEDGER))
+        first = max(committed.intersection(self.warehouse.batches(BRONZE_SALES, RESET)), default="")
+        if marker:
+            committed.intersection_update(self.warehouse.batches(BRONZE_SALES, marker))
+        return sorted(load for load in committed if load >= first)
+
+    def next_load(self) -> str:
+        """The number that the load being written has."""
+        return f"{int(max(self.warehouse.batches(INGEST_LEDGER), default=0)) + 1:09d}"
 
     def ledger(self) -> DataFrame:
         """One entry per loaded file; empty before the first load."""
-        return self.warehouse.read_batches(INGEST_LEDGER, self.loads())
+        entries = self.warehouse.read_numbered(INGEST_LEDGER, self.loads())
+        return self._without_replaced(entries, "filename")
 
     def rows(self, all_columns: bool = False) -> DataFrame:
-        """The bronze table. Finding the extra columns costs a look at every file's footer."""
-        spark, loads = self.warehouse.spark, self.loads()
-        own = self.warehouse.read_batches(BRONZE_SALES, loads, all_columns)
-        adopted_path = storage.read_marker(spark, self._reset_marker(loads[0])) if loads else ""
-        if not adopted_path:
-            return own
-        adopted = spark.read.parquet(storage.escape_glob(adopted_path), mergeSchema=all_columns)
-        rows = own.unionByName(adopted, allowMissingColumns=True)
-        return rows if all_columns else rows.select(*own.columns)
-
-    def add_load(
-        self, rows: DataFrame, entries: DataFrame, reset: bool = False, adopted_path: str = ""
-    ) -> DataFrame:
-        """Store rows with their ledger entries and return the rows as stored.
-
-        With ``reset`` the load replaces both tables at the moment it commits. The folders of
-        earlier loads are no longer read, and stay on disk until someone decides to drop them.
-        A reset can also take in the Parquet table at ``adopted_path``, which stays where it is.
+        """The bronze table, with the standard columns or with one for each name in any header."""
+        rows = self.stored_rows(self.loads(), all_columns)
+        if not all_columns:
+            return rows
+        names = self.ledger().select(F.explode("extra_columns")).distinct().collect()
+        return with_extra_columns(rows, sorted(name for (name,) in names))
+
+    def stored_rows(self, loads: Sequence[str], all_columns: bool = False) -> DataFrame:
+        """The rows of some loads. With all columns, the extra values stay in their one map.
+
+        Only a warehouse that merges has the column ``MERGED_IN``.
         """
-        last = max(self.warehouse.batches(INGEST_LEDGER), default=0)
-        load = f"{int(last) + 1:09d}"
-        stored = self.warehouse.append(BRONZE_SALES, rows, load)
-        if reset:
-            storage.write_marker(self.warehouse.spark, self._reset_marker(load), adopted_path)
-        self.warehouse.append(INGEST_LEDGER, entries, load)
-        return stored
-
-    def _reset_marker(self, load: str) -> str:
-        return f"{self.warehouse.batch_path(BRONZE_SALES, load)}/{_RESET}"
+        spark, resets = self.warehouse.spark, self.loads(RESET)
+        rows = self.warehouse.read_numbered(BRONZE_SALES, loads, all_columns)
+        for reset in set(resets).intersection(loads):
+            if path := storage.read_marker(spark, self._marker(reset, RESET)):
+                adopted = spark.read.parquet(storage.escape_glob(path), mergeSchema=all_columns)
+                adopted = adopted.withColumn(BATCH_COLUMN, F.lit(int(reset)))
+                together = rows.unionByName(adopted, allowMissingColumns=True)
+                rows = together if all_columns else together.select(*rows.columns)
+
+        merged_from = self.warehouse.bookmark(_MERGED_FROM)
+        if not merged_from:
+            return self._without_replaced(rows.drop(MERGED_IN), "_source_file")
+        # Rows that a reset or a replacement wrote say themselves how they count.
+        load, rewritten = F.col(BATCH_COLUMN), [*map(int, resets + self.loads(REPLACES))]
+        own = F.col(MERGED_IN) if MERGED_IN in rows.columns else None
+        number = F.when((load >= int(merged_from)) & ~load.isin(rewritten), load).otherwise(own)
+        return self._without_replaced(rows.withColumn(MERGED_IN, number), "_source_file")
+
+    def merge_from(self, load: str) -> None:
+        """Record that from ``load`` on, at the latest, each load corrects the ones before it."""
+        earlier = self.warehouse.bookmark(_MERGED_FROM)
+        if not earlier or load < earlier:
+            self.warehouse.set_bookmark(_MERGED_FROM, load)
+
+    def forget_merges(self) -> None:
+        """Let all loads count side by side again."""
+        self.warehouse.set_bookmark(_MERGED_FROM, "")
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write the rows of the next load, which do not count yet, and return them as stored."""
+        return self.warehouse.append(BRONZE_SALES, rows, self.next_load())
+
+    def commit(self, entries: DataFrame, marker: str | None = None, text: str = "") -> str:
+        """Make the staged rows count by writing their ledger entries; return the load's number.
+
+        With ``RESET`` the load replaces both tables at the moment it commits. The folders of
+        earlier loads are no longer read, and stay on disk until someone decides to drop them. Its
+        ``text`` may be the path of a Parquet table that is taken in and stays where it is.
+        """
+        load, declared = self.next_load(), self.warehouse.read_batches(INGEST_LEDGER, [])
+        if marker:
+            storage.write_marker(self.warehouse.spark, self._marker(load, marker), text)
+        self.warehouse.append(INGEST_LEDGER, entries.to(declared.schema), load)
+        return load
+
+    def add_table(self, rows: DataFrame, run_ts: datetime, marker: str | None = None) -> str:
+        """Load rows that are in bronze form already, with a ledger entry per file."""
+        return self.commit(entries_of_rows(self.stage(rows), run_ts), marker)
+
+    def _without_replaced(self, rows: DataFrame, name: str) -> DataFrame:
+        if replacing := self.loads(REPLACES):
+            entries = self.warehouse.read_numbered(INGEST_LEDGER, replacing)
+            files = entries.groupBy(F.col("filename").alias(name))
+            rows = lookup(rows, files.agg(F.max(BATCH_COLUMN).alias("_since")), name)
+            rows = rows.where(F.col(BATCH_COLUMN) >= F.zeroifnull("_since"))
+        return rows.drop(BATCH_COLUMN, "_since")
+
+    def _marker(self, load: str, marker: str) -> str:
+        return f"{self.warehouse.batch_path(BRONZE_SALES, load)}/{marker}"

@@ -8,6 +8,7 @@ from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
 
 _REGISTERS = {"seller_register": tables.SILVER_SELLERS, "product_register": tables.SILVER_PRODUCTS}
+_APPENDED = {table.name: table for table in (tables.REJECTED_FILES, tables.SELLER_UPDATES)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,12 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     if storage.exists(spark, warehouse.path(tables.INGEST_LEDGER)):
+        bronze = BronzeLayer(warehouse)
         if name == tables.BRONZE_SALES.name:
-            return BronzeLayer(warehouse).rows(all_columns=True)
+            return bronze.stored_rows(bronze.loads(), all_columns=True)
         if name == tables.INGEST_LEDGER.name:
-            return BronzeLayer(warehouse).ledger()
-        if name == tables.REJECTED_FILES.name:
-            return warehouse.read(tables.REJECTED_FILES)
+            return bronze.ledger()
+        if name in _APPENDED:
+            return warehouse.read(_APPENDED[name])
         if name in _REGISTERS:
             # A copy, because the job that reads a register may overwrite this very table.
             return storage.materialize(warehouse.read(_REGISTERS[name]))
@@ -43,9 +45,10 @@ def stream_tables(
 
 
 def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept register with a header, all columns as untrimmed text."""
+    """A hand-kept register with a header, all columns as untrimmed text that may span lines."""
     # With a null marker that never occurs, a quoted "" stays empty and an empty field is null.
-    return spark.read.csv(storage.escape_glob(str(path)), header=True, escape='"', nullValue="\0")
+    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue="\0")
+    return reader.csv(storage.escape_glob(str(path)))
 
 
 def read_register(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

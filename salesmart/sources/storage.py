@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.session import is_local
+from salesmart.session import default_settings, is_local
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -48,16 +51,63 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``url``, ``is_file``, ``bytes`` and ``millis`` of every entry, from a single listing.
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The full paths of all entries of a folder, empty and hidden files included."""
+    Unlike Spark's file sources it includes empty and hidden files. The entries stay in the JVM.
+    """
     file_system, location = _locate(spark, folder)
-    return _paths(spark, file_system.listStatus(location))
+    commons, encoders = spark._jvm.org.apache.commons.collections4, _encoders(spark)
+    listing = commons.IteratorUtils.getIterator(file_system.listStatus(location))
+    statuses = commons.IteratorUtils.toList(listing)
+
+    def column(name: str, encoder, *getters: str) -> DataFrame:
+        calls = map(commons.TransformerUtils.invokerTransformer, getters)
+        values = reduce(commons.CollectionUtils.collect, calls, statuses)
+        table = DataFrame(spark._jsparkSession.createDataset(values, encoder).toDF(), spark)
+        return table.toDF(name).withColumn("place", F.monotonically_increasing_id())
+
+    columns = [
+        column("url", encoders.STRING(), "getPath", "toUri", "toString"),
+        column("is_file", encoders.BOOLEAN(), "isFile"),
+        column("bytes", encoders.LONG(), "getLen"),
+        column("millis", encoders.LONG(), "getModificationTime"),
+    ]
+    return reduce(lambda left, right: left.join(right, "place"), columns).drop("place")
+
+
+def _encoders(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.Encoders
+
+
+def scan_files(reader: DataFrameReader, files: DataFrame) -> DataFrame:
+    """Scan just the files that column ``path`` names, taken literally, but for any that are gone.
+
+    The paths go from one plan into the next within the JVM.
+    """
+    spark = files.sparkSession
+    typed = getattr(files.select("path")._jdf, "as")(_encoders(spark).STRING())
+    paths = spark._jvm.java.util.ArrayList(typed.collectAsList())
+    # The files are looked up in one task per core instead of one per file.
+    cores = spark.sparkContext.defaultParallelism
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    literal = reader.option("__globPaths__", False)._jreader
+    with default_settings(spark, lookups):
+        while True:
+            try:
+                return DataFrame(literal.load(spark._jvm.PythonUtils.toSeq(paths)), spark)
+            except AnalysisException as error:
+                gone = error.getCondition() == "PATH_NOT_FOUND"
+                if not gone or not paths.removeAll([error.getMessageParameters()["path"]]):
+                    raise
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not in use."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -7,6 +7,7 @@ write to a table.
 
 import json
 from collections.abc import Iterable, Sequence
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from salesmart.sources import storage
 from salesmart.tables import Table
 
 _COMPLETE = "_SUCCESS"
-_BATCH = "_batch="
+BATCH_COLUMN = "_batch"
+_BATCH = f"{BATCH_COLUMN}="
 _STAGING = "staging"
+_SUPERSEDED = "superseded"
 _BOOKMARKS = "bookmarks"
 
 
@@ -32,10 +35,16 @@ def in_partitions(table: Table, partitions: Iterable[tuple]) -> Column:
     return F.concat_ws("/", *table.partition_by).isin(wanted)
 
 
+def file_within(table: Table) -> Column:
+    """A stored row's file, below its table's folder. A filter on it opens no other files."""
+    return F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
+
+
 def balanced(table: Table, rows: DataFrame) -> DataFrame:
     """Arrange rows for writing: small partitions become one file and large ones are split."""
     order = [*table.partition_by, *table.sort_by]
-    return rows.hint("rebalance", *table.partition_by).sortWithinPartitions(*order)
+    even = rows.hint("rebalance", *table.partition_by)
+    return even.sortWithinPartitions(*order) if order else even
 
 
 class Warehouse:
@@ -64,11 +73,6 @@ class Warehouse:
         """Whether an overwritten table has been stored completely."""
         return storage.exists(self.spark, f"{self.path(table)}/{_COMPLETE}")
 
-    def fits_broadcast(self, table: Table) -> bool:
-        """Whether a stored table is under the size up to which Spark broadcasts it in a join."""
-        threshold = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return storage.size_in_bytes(self.spark, self.path(table)) <= threshold
-
     def batches(self, table: Table, marker: str = _COMPLETE) -> list[str]:
         """The sorted names of the batches that are complete, or that hold another marker."""
         markers = storage.glob(self.spark, self.path(table), f"{_BATCH}*/{marker}")
@@ -91,6 +95,16 @@ class Warehouse:
         folders = [self.batch_path(table, batch) for batch in batches]
         return self._scan(folders, None if all_columns else table.schema)
 
+    def read_numbered(
+        self, table: Table, batches: Sequence[str], all_columns: bool = False
+    ) -> DataFrame:
+        """``read_batches`` for batches named by numbers, with each row's in ``BATCH_COLUMN``."""
+        schema = f"{table.schema}, {BATCH_COLUMN} int"
+        if not batches:
+            return local_table(self.spark, [], schema)
+        folders = [self.batch_path(table, batch) for batch in batches]
+        return self._scan(folders, None if all_columns else schema, basePath=self.path(table))
+
     def append(self, table: Table, rows: DataFrame, batch: str) -> DataFrame:
         """Add a batch and return it as stored. Repeating a batch does not add it twice."""
         folder = self.batch_path(table, batch)
@@ -104,46 +118,47 @@ class Warehouse:
         _writer(rows, table.partition_by).parquet(self.path(table))
         return self._scan([self.path(table)], rows.schema)
 
-    def overwrite_partitions(
-        self, table: Table, rows: DataFrame, emptied: Iterable[tuple] = ()
-    ) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others' files alone.
-
-        A partition whose new content is no rows at all has to be named in ``emptied``.
-        """
-        _writer(rows, table.partition_by, "dynamic").parquet(self.path(table))
-        for values in emptied:
-            nothing = local_table(self.spark, [], rows.drop(*table.partition_by).schema)
-            _writer(nothing).parquet(f"{self.path(table)}/{_partition_folder(table, values)}")
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Iterable[tuple] = ((),)) -> None:
+        """Replace the given partitions, or a table without any, by rows that may read the table."""
+        self.recover(table)
+        folders = {_partition_folder(table, values) for values in partitions}
+        files = self._files(table, self.path(table))
+        self.replace_files(table, rows, [file for file in files if dirname(file) in folders])
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Iterable[tuple] = ()) -> None:
-        """Replace a table, or the given partitions of it, by rows computed from that table.
+    def replace_files(self, table: Table, rows: DataFrame, outdated: Sequence[str]) -> None:
+        """Add ``rows`` to a table in place of its ``outdated`` files; see ``file_within``.
 
-        The rows are staged and noted in a journal before the table is touched. A stop before
-        that leaves the table as it was; after it, ``recover`` finishes the work.
+        The rows are written once, to a staging folder, and noted in a journal before the table is
+        touched. A stop before that leaves the table as it was; after it, ``recover`` finishes.
         """
+        if not self.has(table):
+            self.overwrite(table, rows)
+            return
         with storage.staging_folder(self.spark, f"{self.root}/{_STAGING}") as folder:
             _writer(rows, table.partition_by).parquet(folder)
-            emptied = [
-                values
-                for values in partitions
-                if not storage.exists(self.spark, f"{folder}/{_partition_folder(table, values)}")
-            ]
-            entry = {"folder": folder, "schema": rows.schema.jsonValue(), "emptied": emptied}
+            entry = {"folder": folder, "outdated": list(outdated)}
             storage.write_marker(self.spark, self._journal(table), json.dumps(entry))
             self.recover(table)
 
     def recover(self, table: Table) -> None:
-        """Finish a pending ``rewrite``. A job that rewrites a table calls this before reading."""
-        entry = self._pending(table)
-        if not entry:
-            return
-        staged = self._scan([entry["folder"]], StructType.fromJson(entry["schema"]))
-        if table.partition_by:
-            self.overwrite_partitions(table, staged, entry["emptied"])
-        else:
-            _writer(staged).parquet(self.path(table))
-        storage.write_marker(self.spark, self._journal(table))
+        """Finish a pending replacement. A job that changes a table calls this before reading it."""
+        if entry := self._pending(table):
+            self.swap_files(table, entry["folder"], entry["outdated"])
+            storage.write_marker(self.spark, self._journal(table))
+
+    def swap_files(self, table: Table, staged: str, outdated: Sequence[str]) -> None:
+        """Move staged files into a table, and outdated ones to where they are kept, unread.
+
+        A partition that loses all its files leaves the table with them. This can be repeated.
+        """
+        live, kept = self.path(table), f"{self.root}/{_SUPERSEDED}/{table.name}/{basename(staged)}"
+        for file in self._files(table, staged):
+            storage.move(self.spark, f"{staged}/{file}", f"{live}/{file}")
+        present = set(self._files(table, live))
+        staying = {"", *map(dirname, present.difference(outdated))}
+        leaving = present.intersection(outdated)
+        for path in {file if dirname(file) in staying else dirname(file) for file in leaving}:
+            storage.move(self.spark, f"{live}/{path}", f"{kept}/{path}")
 
     def bookmark(self, name: str) -> str:
         """A short text that a job left for its next run; empty if there is none."""
@@ -160,18 +175,23 @@ class Warehouse:
         text = storage.read_marker(self.spark, self._journal(table))
         return json.loads(text) if text else None
 
-    def _scan(self, folders: Sequence[str], schema: str | StructType | None) -> DataFrame:
-        reader = self.spark.read
+    def _files(self, table: Table, folder: str) -> list[str]:
+        depth = len(table.partition_by)
+        paths = storage.glob(self.spark, folder, "*=*/" * depth + "*.parquet")
+        return ["/".join(path.split("/")[-1 - depth :]) for path in paths]
+
+    def _scan(
+        self, folders: Sequence[str], schema: str | StructType | None, **options: str
+    ) -> DataFrame:
+        reader = self.spark.read.options(**options)
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
         return reader.parquet(*map(storage.escape_glob, folders))
 
 
-def _writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), partition_mode: str = "static"
-) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     writer = (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", partition_mode)
+        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
     return writer.partitionBy(*partition_by) if partition_by else writer

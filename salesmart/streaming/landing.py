@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from salesmart import tables
 from salesmart.clock import batch_name, in_utc
 from salesmart.operators import routing
-from salesmart.plans.bronze import audit_rejects, inspect_files, load_delivery
+from salesmart.plans.bronze import audit_rejects, inspect_files, load_files
 from salesmart.sources import landing
 from salesmart.sources.bronze import BronzeLayer
+from salesmart.sources.storage import materialize
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import finish, start_job
 
 FILES_PER_BATCH = 10_000
+# A job that keeps running lists the whole folder only so often, to audit what it cannot see.
+BATCHES_PER_AUDIT = 100
 
 
 def ingest_arrivals(
@@ -30,12 +33,15 @@ def ingest_arrivals(
     a batch ingest, which can take turns with this job, picks up those that are mended in place.
     """
 
-    def load_batch(arrivals: DataFrame, _number: int) -> None:
+    def load_batch(arrivals: DataFrame, number: int) -> None:
         # Spark repeats all files of a batch for each name in it that has a bracket or a star.
-        delivery = inspect_files(landing_dir, arrivals.distinct(), BronzeLayer(warehouse).ledger())
-        _audit_once(warehouse, delivery.files)
-        load_delivery(warehouse, delivery, in_utc())
-        if every:
+        listing = materialize(arrivals.distinct())
+        names = listing.select(F.col("file_name").alias("filename"))
+        entries = BronzeLayer(warehouse).ledger().join(names, "filename", "left_semi")
+        files = inspect_files(listing, entries, warehouse.read_batches(tables.ROUTED_FILES, []))
+        _audit_once(warehouse, files)
+        load_files(warehouse, files, in_utc())
+        if every and number % BATCHES_PER_AUDIT == 0:
             _audit_unseen(warehouse, landing_dir)
 
     arrivals = landing.stream_files(warehouse.spark, landing_dir, files_per_batch)

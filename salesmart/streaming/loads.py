@@ -16,6 +16,7 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import drop_nearby_copies, start_job
 
 CONFIRM_WITHIN_MINUTES = 10
+DISORDER = "1 day"
 
 _LOAD = ["source_file", "loaded_at"]
 
@@ -55,7 +56,7 @@ def start_load_confirmation(
     bronze: DataFrame,
     ledger: DataFrame,
     within_minutes: int = CONFIRM_WITHIN_MINUTES,
-    disorder: str = "1 day",
+    disorder: str = DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep every load with the first ledger entry written within some minutes of it, or null.

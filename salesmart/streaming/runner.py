@@ -1,5 +1,6 @@
 """What the streaming jobs share: how they start, and how they keep hot keys out of their state."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +12,8 @@ from salesmart.session import default_settings, is_local, local_table
 from salesmart.sources.storage import short_lived_scratch
 from salesmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # State grows with the data, so it lives in RocksDB and not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,15 +68,30 @@ def start_job(
 
 
 def finish(*jobs: StreamingQuery) -> None:
-    """Wait for jobs to end. If one fails, the others are stopped and its error is raised."""
+    """Wait for jobs to end, and warn of every batch in which a watermark dropped rows.
+
+    If one job fails, the others are stopped and its error is raised.
+    """
+    reported = dict.fromkeys(jobs, -1)
     try:
-        while not all([job.awaitTermination(1) for job in jobs]):
-            pass
+        ended = False
+        while not ended:
+            ended = all([job.awaitTermination(1) for job in jobs])
+            reported = {job: _warn_of_late_rows(job, last) for job, last in reported.items()}
     finally:
         for job in jobs:
             job.stop()
 
 
+def _warn_of_late_rows(job: StreamingQuery, after_batch: int) -> int:
+    """Log what the batches after ``after_batch`` dropped; return the number of the last one."""
+    batches = [p for p in job.recentProgress if p.batchId > after_batch and p.numInputRows]
+    for progress in batches:
+        if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("Batch %d dropped %d rows that came too late.", progress.batchId, late)
+    return max((progress.batchId for progress in batches), default=after_batch)
+
+
 def drop_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one row per key within each Arrow batch, without a shuffle and without state.
 

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import tables
 from salesmart.columns import BUSINESS_KEY, SALE_KEY
-from salesmart.functions.money import money_sum, rounded
+from salesmart.functions.money import money_sum, rounded, total_sum
 from salesmart.functions.periods import utc_date, utc_midnight, year_month
 from salesmart.functions.sales import is_completed
 from salesmart.operators.answers import INACTIVE_AFTER_DAYS
 from salesmart.operators.cleaning import valid_rows
 from salesmart.operators.facts import flag_sales, with_state
 from salesmart.operators.upsert import BY_LOAD_TIME, latest_versions
-from salesmart.plans.merge import fold_into
+from salesmart.plans.merge import fold_into, merge_into, stored_matches
 from salesmart.plans.silver import quarantine_invalid
+from salesmart.sources.storage import materialize
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import first_occurrences, start_job
 
@@ -84,7 +85,7 @@ def start_revenue_by_state(
             .groupBy("year_month", "state")
             .agg(
                 F.sum("total_orders").alias("total_orders"),
-                money_sum("total_revenue").alias("total_revenue"),
+                total_sum(F.col("total_revenue")).alias("total_revenue"),
             )
         )
         exact = warehouse.append(tables.LIVE_TOTALS, totals, _batch(number))
@@ -102,23 +103,34 @@ def start_seller_spells(
     max_gap_days: int = INACTIVE_AFTER_DAYS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each seller's spells of days with completed sales. A late day can join two spells."""
+    """Keep each seller's spells of days with completed sales. A late day can join two spells.
 
-    def store(spells: DataFrame, _number: int) -> None:
-        warehouse.rewrite(tables.LIVE_SELLER_SPELLS, spells)
-
-    days = valid_rows(bronze).where(is_completed()).select("seller_id", "sale_date")
+    A batch renews only the spells of the sellers that it brings a new day for. Each spell is stored
+    with its ``days``, so replaying a batch counts none of them twice.
+    """
+    table = tables.LIVE_SELLER_SPELLS
     # The extra hour makes a gap of exactly max_gap_days fall inside the session.
-    session = F.session_window("day_start", f"{max_gap_days * 24 + 1} hours")
-    spells = (
-        first_occurrences(days, days.columns)
-        .withColumn("day_start", utc_midnight(F.col("sale_date")))
-        .groupBy("seller_id", session)
-        .agg(
-            F.min("sale_date").alias("first_sale"),
-            F.max("sale_date").alias("last_sale"),
-            F.count("*").alias("sale_days"),
+    session = F.session_window(utc_midnight(F.col("sale_date")), f"{max_gap_days * 24 + 1} hours")
+
+    def spells_of(days: DataFrame) -> DataFrame:
+        spells = days.groupBy("seller_id", session).agg(F.collect_set("sale_date").alias("days"))
+        return spells.select(
+            "seller_id",
+            F.array_min("days").alias("first_sale"),
+            F.array_max("days").alias("last_sale"),
+            F.size("days").cast("bigint").alias("sale_days"),
+            "days",
         )
-        .drop("session_window")
-    )
-    return start_job(warehouse, "seller_spells", spells, store, "complete", every)
+
+    def store(new_days: DataFrame, _number: int) -> None:
+        if not warehouse.has(table):
+            warehouse.overwrite(table, spells_of(new_days))
+            return
+        new_days = materialize(new_days)
+        earlier = stored_matches(warehouse, table, new_days.select("seller_id").distinct())
+        days = new_days.union(earlier.select("seller_id", F.explode("days")))
+        merge_into(warehouse, table, materialize(spells_of(days)), ["seller_id"])
+
+    days = valid_rows(bronze).where(is_completed()).select("seller_id", "sale_date")
+    new_days = first_occurrences(days, days.columns)
+    return start_job(warehouse, "seller_spells", new_days, store, every=every)

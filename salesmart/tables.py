@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from salesmart.columns import PERIOD, SALE_COLUMNS
+from salesmart.columns import MERGED_IN, PERIOD, SALE_COLUMNS
+from salesmart.functions.money import TOTAL_TYPE
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,18 @@ _GOLD = (
 BRONZE_SALES = Table(
     "bronze_sales",
     f"{_SALE_TEXT}, _seller_id bigint, _ref_year int, _ref_month int, _source_file string, "
-    "_bronze_ts timestamp",
+    f"_bronze_ts timestamp, {MERGED_IN} int",
     appended=True,
 )
 INGEST_LEDGER = Table(
     "ingest_ledger",
     f"filename string, seller_id bigint, {_PERIOD}, row_count bigint, processed_at string, "
-    "file_size bigint, modified_at timestamp",
+    "file_size bigint, modified_at timestamp, extra_columns array<string>",
+    appended=True,
+)
+ROUTED_FILES = Table(
+    "routed_files",
+    "filename string, file_size bigint, modified_at timestamp, outcome string",
     appended=True,
 )
 REJECTED_FILES = Table(
@@ -52,6 +58,11 @@ REJECTED_FILES = Table(
 )
 BRONZE_REPAIRED = Table("bronze_sales_repaired", partition_by=("_ref_year", "_ref_month"))
 BRONZE_REMOVED = Table("bronze_removed_rows", appended=True)
+SELLER_UPDATES = Table(
+    "seller_updates",
+    "seller_id bigint, seller_name string, state string, received_at timestamp",
+    appended=True,
+)
 
 # Silver
 SILVER_SALES = Table("silver_fact_sales", f"{_SILVER}, {_PERIOD}", PERIOD, ("seller_id",))
@@ -73,6 +84,10 @@ GOLD_SALES_CLUSTERED = Table("gold_fact_sales_clustered", GOLD_SALES.schema, PER
 GOLD_DATES = Table("gold_dim_date")
 GOLD_SELLERS = Table("gold_dim_seller")
 GOLD_PRODUCTS = Table("gold_dim_product")
+SELLER_HISTORY = Table("gold_dim_seller_history")
+_TOTALS = f"status string, total {TOTAL_TYPE}, sale_rows bigint, quantity bigint, sale_date date"
+SELLER_TOTALS = Table("totals_by_seller", f"seller_id bigint, {_TOTALS}, {_PERIOD}", PERIOD)
+PRODUCT_TOTALS = Table("totals_by_product", f"product_id bigint, {_TOTALS}, {_PERIOD}", PERIOD)
 MONTHLY_REVENUE = Table("gold_agg_monthly_revenue")
 TOP_PRODUCTS_BY_REVENUE = Table("gold_top5_products_revenue")
 TOP_PRODUCTS_BY_QUANTITY = Table("gold_top5_products_qty")
@@ -123,12 +138,18 @@ LIVE_REVENUE = Table(
     "live_revenue_by_state",
     "year_month string, state string, total_orders bigint, total_revenue double",
 )
-LIVE_TOTALS = Table("live_revenue_totals", LIVE_REVENUE.schema, appended=True)
+LIVE_TOTALS = Table(
+    "live_revenue_totals",
+    f"year_month string, state string, total_orders bigint, total_revenue {TOTAL_TYPE}",
+    appended=True,
+)
 LIVE_INGEST_MONITOR = Table(
     "live_ingest_monitor",
     "load_day date, bronze_rows bigint, rejected_rows bigint, late_rows bigint, "
     "cancel_pct double, alert boolean",
 )
 LIVE_SELLER_SPELLS = Table(
-    "live_seller_spells", "seller_id bigint, first_sale date, last_sale date, sale_days bigint"
+    "live_seller_spells",
+    "seller_id bigint, first_sale date, last_sale date, sale_days bigint, days array<date>",
+    sort_by=("seller_id",),
 )

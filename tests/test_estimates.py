@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from salesmart.columns import SALE_KEY
 from salesmart.functions.periods import month_index, period_index
 from salesmart.models import cancellation, categories, seller_outlook
-from salesmart.queries import estimates, estimates_sql, inputs
+from salesmart.queries import estimates, estimates_sql, inputs, year_end
 from salesmart.queries.catalog import available_queries
 from salesmart.session import run_together
 from tests.support import add_file, assert_matches_sql, rows_of, sale, sql_rows, write_tables
 
-ESTIMATES = [job for job in available_queries().values() if job.__module__ == estimates.__name__]
+ESTIMATES = [
+    getattr(year_end, name, job)
+    for name, job in available_queries().items()
+    if job.__module__ == estimates.__name__
+]
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -98,7 +102,7 @@ def test_segments_are_tight_and_sellers_are_in_the_nearest(spark, learning_dir):
 
 
 def test_churn_is_ranked_and_calibrated(spark, learning_dir):
-    result = estimates.seller_churn_model(spark, learning_dir)
+    result = year_end.seller_churn_model(spark, learning_dir)
     assert_matches_sql(result.drop("churn_probability"), learning_dir, estimates_sql.CHURNED)
 
     sellers = result.toPandas()
@@ -108,7 +112,7 @@ def test_churn_is_ranked_and_calibrated(spark, learning_dir):
 
 
 def test_cancellations_are_ranked_and_calibrated(spark, learning_dir):
-    result = estimates.cancellation_risk_model(spark, learning_dir)
+    result = year_end.cancellation_risk_model(spark, learning_dir)
     assert_matches_sql(result.select(*SALE_KEY), learning_dir, estimates_sql.RECENT_SALES)
 
     sales = result.toPandas()
@@ -120,7 +124,7 @@ def test_cancellations_are_ranked_and_calibrated(spark, learning_dir):
 
 
 def test_the_forecast_beats_repeating_last_month(spark, learning_dir):
-    result = estimates.seller_revenue_forecast(spark, learning_dir)
+    result = year_end.seller_revenue_forecast(spark, learning_dir)
     assert_matches_sql(result.drop("forecast"), learning_dir, estimates_sql.REVENUE_OUTCOMES)
 
     logs = np.log1p(result.toPandas())

@@ -82,3 +82,25 @@ def test_percentages_of_money_round_exact_halves_up(spark, either_ansi_mode):
     cases = {123456.79: 61728.4, -0.03: -0.02, 0.0: 0.0, 1e40: 5e39}
     assert_maps(spark, lambda part: money.percentage(part, F.lit(200.0)), cases, "double")
     assert_maps(spark, lambda whole: money.percentage(F.lit(1), whole), {0: None, 8: 12.5}, "int")
+
+
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [
+        ([0.00499999999996], 0.0),
+        ([20000000000000.0, 0.005], 20000000000000.01),
+        ([1e18, 0.005, -1e18], 0.01),
+        ([9e18] * 20, 1.8e20),
+        ([1e300, 1.0], 1e300),
+        ([None], 0.0),
+    ],
+)
+def test_totals_stay_exact_through_two_levels(spark, either_ansi_mode, amounts, total):
+    rows = local_table(spark, [*enumerate(amounts)], "place int, amount double")
+    parts = rows.groupBy(F.col("place") < 2).agg(money.money_sum("amount").alias("part"))
+    assert parts.agg(money.rounded(money.total_sum(F.col("part")))).first()[0] == total
+
+
+def test_the_mean_of_a_huge_total_is_rounded_like_any_other(spark):
+    rows = local_table(spark, [(1.005e16,), (-0.01,)], "amount double")
+    assert rows.agg(money.rounded_mean(money.money_sum("amount"), F.lit(10**16))).first()[0] == 1.0

@@ -15,7 +15,9 @@ from salesmart.operators.dimensions import date_dimension
 from salesmart.plans import gold
 from salesmart.plans.silver import merge_batch
 from salesmart.queries import answers_sql, gold_sql
+from salesmart.queries.answers import inactive_sellers
 from salesmart.queries.gold import gold_fact_clustering, gold_star_build
+from salesmart.queries.year_end import YEAR_END
 from tests.support import (
     Interruption,
     assert_matches_sql,
@@ -25,6 +27,7 @@ from tests.support import (
     rows_of,
     sale,
     snapshot,
+    write_tables,
 )
 
 STATEMENTS = {
@@ -47,7 +50,7 @@ def refreshed_tables(warehouse) -> list[list[tuple]]:
 
 
 def test_the_star_stores_its_dimensions_and_answers(spark, warehouse, awkward_dir):
-    gold_star_build(spark, awkward_dir, warehouse.root)
+    gold_star_build(spark, awkward_dir, warehouse.root, YEAR_END)
 
     stored = [*STATEMENTS, tables.GOLD_SALES, tables.GOLD_DATES]
     assert warehouse.table_names("gold") == sorted(table.name for table in stored)
@@ -64,12 +67,13 @@ def test_an_incremental_refresh_equals_a_rebuild_even_after_a_stop(warehouse, re
     march = (2025, 3)
     merge_batch(warehouse, bronze(sale("moves", 1, march), sale("new", 2, march, product_id="11")))
 
-    with interrupted("overwrite_partitions", tables.GOLD_SALES), pytest.raises(Interruption):
+    with interrupted("swap_files", tables.GOLD_SALES), pytest.raises(Interruption):
         gold.refresh_changed_periods(warehouse)
     assert gold.refresh_changed_periods(warehouse) == [(2025, 1), march]
     assert gold.refresh_changed_periods(warehouse) == []
 
     assert snapshot(folder / "ref_month=2") == untouched
+    assert not (folder / "ref_month=1").exists()
     refreshed = refreshed_tables(warehouse)
     assert refreshed[-1] == [(2025, 2, 10.0, 1), (2025, 3, 20.0, 2)]
     gold.build_gold(warehouse)
@@ -88,7 +92,7 @@ def test_late_registrations_are_stored_and_can_be_merged_again(spark, warehouse,
 
 
 def test_clustering_keeps_the_fact_and_lets_lookups_skip_files(spark, warehouse, sample_dir):
-    ranges = gold_fact_clustering(spark, sample_dir, warehouse.root)
+    ranges = gold_fact_clustering(spark, sample_dir, warehouse.root, rows_per_file=200)
 
     clustered = warehouse.read(tables.GOLD_SALES_CLUSTERED)
     assert_matches_sql(clustered.select(*GOLD_COLUMNS), sample_dir, gold_sql.GOLD_STAR_BUILD)
@@ -116,9 +120,8 @@ def test_a_calendar_can_start_in_mid_year_and_cross_its_end(spark, bronze):
     ]
 
 
-def test_inactivity_is_counted_up_to_today_by_default(spark, bronze):
-    sellers = frame(spark, "seller_register", [])
-    idle = answers.inactive_sellers(clean_sales(bronze(sale())), sellers).first()
+def test_inactivity_is_counted_up_to_today_by_default(spark, tmp_path):
+    idle = inactive_sellers(spark, write_tables(tmp_path, bronze_sales=[sale()])).first()
     assert idle.days_inactive == pytest.approx((in_utc().date() - idle.last_sale).days, abs=1)
 
 

@@ -9,7 +9,10 @@ from salesmart import cli, tables
 from salesmart.plans.medallion import IncrementalRun, MedallionRun, Retry
 from salesmart.plans.monitor import QualityGateError
 from salesmart.queries.analytics import daily_revenue_calendar, frequent_product_sets
+from salesmart.queries.answers import inactive_sellers
+from salesmart.queries.estimates import seller_churn_model
 from salesmart.sources.bronze import BronzeLayer
+from salesmart.sources.warehouse import IncompleteTableError
 from tests.support import (
     Interruption,
     add_file,
@@ -120,6 +123,44 @@ def test_an_incremental_run_merges_all_loads_since_the_last_run(warehouse, landi
     assert command("run", "--landing", landing, "--incremental") == 1
 
 
+def test_an_incremental_run_reads_the_registers_and_a_full_run_undoes_nothing(warehouse, landing):
+    write_files(Path(landing), {"2_2025_01_sales.csv": sales_csv("X")})
+    MedallionRun(warehouse, landing).launch()
+    changes = {
+        "dim_seller.csv": FILES["dim_seller.csv"] + "2,bo,rj\n",
+        "1_2025_02_sales.csv": sales_csv(*ORDERS[:50], status="refunded"),
+    }
+    write_files(Path(landing), changes)
+    with pytest.raises(IncompleteTableError, match="max_discount"):
+        IncrementalRun(warehouse, landing, keep="max_discount").launch()
+    for run in (IncrementalRun, MedallionRun):
+        run(warehouse, landing).launch()
+        assert rows_of(warehouse.read(tables.TOP_SELLERS)) == [(1, "Ana", 500.0), (2, "Bo", 10.0)]
+
+
+def test_a_run_quarantines_once_despite_a_retry_and_a_declared_rule_stops_it(
+    spark, warehouse, landing, command, tmp_path
+):
+    add_file(tmp_path, "quality_rules", [("many_sellers", "distinct_sellers", ">", 5.0, True)])
+    run = MedallionRun(warehouse, landing, retries={})
+    with interrupted("overwrite", tables.SILVER_SALES), pytest.raises(Interruption):
+        run.launch()
+    rules = tmp_path / "quality_rules.parquet"
+
+    assert command("run", "--landing", landing, "--resume", "--rules", rules) == cli.GATE_FAILED
+
+    assert rows_of(run.audit().where("kind != 'check'")) == [
+        ("rejected_file", "invalid_filename_pattern", 1.0, None, False),
+        ("rejected_row", "missing_order_id", 1.0, None, False),
+        ("rule", "many_sellers", 1.0, "FAIL CRITICAL", True),
+    ]
+    assert warehouse.read(tables.QUALITY_LOG).count() == 8
+
+
+def test_a_gate_asked_as_a_query_ends_with_the_gates_status(spark, empty_dir):
+    assert cli.main(["query", "quality_monitor", "--data", empty_dir], spark) == cli.GATE_FAILED
+
+
 def test_a_failed_gate_is_never_retried(warehouse, tmp_path):
     landing = write_files(tmp_path / "landing", FILES | {"1_2025_01_sales.csv": sales_csv()})
     run = MedallionRun(warehouse, landing, retries={"monitor": Retry(5)})
@@ -136,7 +177,10 @@ def test_an_adopted_ledger_keeps_its_files_out_of_the_stream(warehouse, landing,
     assert rows_of(BronzeLayer(warehouse).rows(), "order_id") == [("O1",), (None,)]
 
 
-def test_query_parameters_are_typed_like_their_defaults():
+def test_query_parameters_get_their_declared_types():
+    assert cli.query_arguments(inactive_sellers, ["as_of=2025-01-15"]) == {"as_of": DAY}
+    with pytest.raises(SystemExit, match="needs --set cutoff"):
+        cli.query_arguments(seller_churn_model, [])
     assert cli.query_arguments(frequent_product_sets, ["min_orders=3"]) == {"min_orders": 3}
     assignments = ["calendar=2025-01-15,2025-01-15", "warehouse_dir=a=b"]
     assert cli.query_arguments(daily_revenue_calendar, assignments) == {

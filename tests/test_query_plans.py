@@ -6,6 +6,7 @@ import pytest
 
 from salesmart import tables
 from salesmart.operators import answers as answer_operators
+from salesmart.plans.gold import build_star
 from salesmart.queries import analytics, answers, bronze, inputs, quality, silver
 from salesmart.sources.warehouse import in_partitions
 from tests.support import AS_IF_LARGE, sale, settings
@@ -71,3 +72,11 @@ def test_a_filter_on_periods_opens_no_other_partition(warehouse, refresh, plan_o
     fact = warehouse.read(tables.SILVER_SALES)
     plan = plan_of(fact.where(in_partitions(tables.SILVER_SALES, [(2025, 1), (2025, 2)])))
     assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
+
+
+def test_a_warehouse_is_asked_through_its_gold_fact(spark, warehouse, refresh, plan_of):
+    refresh(sale())
+    build_star(warehouse)
+    plan = plan_of(answers.avg_ticket(spark, warehouse.root))
+    assert "gold_fact_sales" in plan and "bronze" not in plan
+    assert "EqualTo(status,completed)" in plan and plan.count("Exchange") == 1

@@ -75,6 +75,12 @@ def test_registers_can_be_csv_files_with_further_columns(spark, tmp_path):
     assert rows_of(silver_dim_products(spark, folder)) == [(None, "Tea-pot", "\thome  Ware")]
 
 
+def test_a_quoted_line_break_in_a_register_stays_in_its_field(spark, tmp_path):
+    register = 'seller_id,seller_name,state\n1,"ana\nmaria",sp\n2,bo,rj\n'
+    folder = write_files(tmp_path, {"seller_register.csv": register})
+    assert rows_of(silver_dim_sellers(spark, folder)) == [(1, "Ana\nmaria", "SP"), (2, "Bo", "RJ")]
+
+
 def test_the_quarantine_keeps_every_run_and_counts_first_reasons(warehouse, bronze):
     rows = bronze(sale(), sale(None, amount="x"), sale(amount="NaN", status="?"), sale(amount="0"))
     for day in ("2026-01-01", "2026-01-02"):
@@ -107,7 +113,7 @@ def test_a_merge_replaces_all_versions_and_touches_only_their_periods(warehouse,
     )
     merged = [("A", 3, "refunded"), ("B", 2, "completed"), ("C", 3, "completed")]
 
-    assert silver.merge_batch(warehouse, batch) == silver.MergeReport(3, 2, [JANUARY, MARCH])
+    assert silver.merge_batch(warehouse, batch) == silver.MergeReport(1, 3, 2, [JANUARY, MARCH])
     assert stored_sales(warehouse) == merged
     assert silver.merge_batch(warehouse, batch).periods == [MARCH]
     assert stored_sales(warehouse) == merged
@@ -117,7 +123,7 @@ def test_a_merge_replaces_all_versions_and_touches_only_their_periods(warehouse,
 def test_a_merge_that_stops_while_replacing_files_can_be_run_again(warehouse, refresh, bronze):
     refresh(sale("A"), sale("B"))
     batch = bronze(sale("A", status="refunded"))
-    with interrupted("overwrite_partitions", tables.SILVER_SALES), pytest.raises(Interruption):
+    with interrupted("swap_files", tables.SILVER_SALES), pytest.raises(Interruption):
         silver.merge_batch(warehouse, batch)
     # The worst moment: the period's old files are gone and its new ones are not there yet.
     for file in Path(warehouse.path(tables.SILVER_SALES)).rglob("*.parquet"):

@@ -19,9 +19,12 @@ from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
     assert_matches_sql,
+    at,
     interrupted,
     rows_of,
+    sale,
     sales_csv,
+    snapshot,
     sql_rows,
     write_files,
     write_tables,
@@ -56,11 +59,11 @@ def run_in_deliveries(query, warehouse, folder, fault, in_time_order=False):
 @pytest.mark.parametrize(
     ("query", "fault"),
     [
-        (streams.stream_silver_upsert, ("overwrite_partitions", tables.LIVE_ORDER_LINES)),
+        (streams.stream_silver_upsert, ("swap_files", tables.LIVE_ORDER_LINES)),
         (streams.stream_revenue_by_state, ("append", tables.LIVE_TOTALS)),
-        (streams.stream_seller_activity, ("rewrite", tables.LIVE_SELLER_SPELLS)),
+        (streams.stream_seller_activity, ("replace_files", tables.LIVE_SELLER_SPELLS)),
         (streams.stream_ingest_monitor, ("rewrite", tables.LIVE_INGEST_MONITOR)),
-        (streams.stream_load_confirmation, ("rewrite", tables.LIVE_LOADS)),
+        (streams.stream_load_confirmation, ("replace_files", tables.LIVE_LOADS)),
     ],
 )
 def test_a_restarted_job_ends_with_the_batch_result(warehouse, tmp_path, query, fault):
@@ -120,3 +123,31 @@ def test_with_an_interval_the_ingest_keeps_looking_until_it_is_stopped(spark, wa
             job.stop()
         watching.result()
     assert rows_of(BronzeLayer(warehouse).rows(), "order_id") == [("A",), ("B",)]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (streams.stream_silver_upsert, tables.LIVE_ORDER_LINES),
+        (streams.stream_seller_activity, tables.LIVE_SELLER_SPELLS),
+    ],
+)
+def test_a_batch_leaves_the_files_of_other_sellers_alone(spark, warehouse, tmp_path, query, table):
+    data_dir = write_tables(tmp_path / "data", bronze_sales=[sale(seller=1)])
+    query(spark, data_dir, warehouse.root)
+    first_files = snapshot(warehouse.path(table))
+    for day in ("2025-01-10", "2025-01-20"):
+        add_file(data_dir, "bronze_sales", [sale(seller=2, sale_date=day)])
+        result = query(spark, data_dir, warehouse.root)
+    assert rows_of(result, "seller_id") == [(1,), (2,)]
+    assert first_files.items() <= snapshot(warehouse.path(table)).items()
+
+
+def test_a_ledger_entry_beyond_the_allowed_disorder_is_reported(spark, warehouse, tmp_path, caplog):
+    data_dir = write_tables(tmp_path / "data")
+    for moment in ("2025-06-10T00:00:00", "2025-06-11T00:00:00", "2025-06-09T12:00:00"):
+        add_file(data_dir, "bronze_sales", [sale(_bronze_ts=at(moment))])
+        add_file(data_dir, "ingest_ledger", [("1_2025_01_sales.csv", 1, 2025, 1, 1, moment)])
+        assert "came too late" not in caplog.text
+        streams.stream_load_confirmation(spark, data_dir, warehouse.root, disorder="1 hour")
+    assert "came too late" in caplog.text

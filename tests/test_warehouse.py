@@ -50,7 +50,7 @@ def test_an_overwrite_replaces_all_partitions_whatever_the_session_prefers(spark
 def test_a_stopped_rewrite_is_finished_from_its_journal(spark, warehouse, rows):
     stored = warehouse.overwrite(PARTS, rows(("moves", 1), ("stays", 3)))
     moved = stored.where("part = 1").withColumn("part", F.lit(2))
-    with interrupted("overwrite_partitions", PARTS), pytest.raises(Interruption):
+    with interrupted("swap_files", PARTS), pytest.raises(Interruption):
         warehouse.rewrite(PARTS, moved, [(1,), (2,)])
 
     restarted = Warehouse(spark, warehouse.root)
@@ -86,3 +86,19 @@ def test_default_settings_yield_to_the_users_and_do_not_outlast_their_block(spar
     with default_settings(spark, {chosen: 3, unset: 5}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_rewrite_stopped_at_any_move_is_finished_and_loses_no_file(warehouse, rows, monkeypatch):
+    move = storage.move
+    for moves_done in range(4):
+        warehouse.overwrite(PARTS, rows(("goes", 1), ("old", 2)))
+        old_files = {file.name for file in Path(warehouse.path(PARTS)).rglob("*.parquet")}
+        steps = iter([move] * moves_done + [Mock(side_effect=Interruption)])
+        with monkeypatch.context() as patch, pytest.raises(Interruption):
+            patch.setattr(storage, "move", lambda *paths, steps=steps: next(steps)(*paths))
+            warehouse.rewrite(PARTS, rows(("new", 2), ("added", 3)), [(1,), (2,)])
+        warehouse.recover(PARTS)
+
+        assert rows_of(warehouse.read(PARTS)) == [("added", 3), ("new", 2)]
+        assert not Path(warehouse.path(PARTS), "part=1").exists()
+        assert old_files <= {file.name for file in Path(warehouse.root).rglob("*.parquet")}
