@@ -26,7 +26,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     tokenizer = Tokenizer.from_str(definition)
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
-    if not plain or not splitter.use_regex or tokenizer.normalizer:
+    added = tokenizer.get_added_tokens_decoder().values()
+    literal = all(token.content.isascii() and not (token.lstrip or token.rstrip) for token in added)
+    if not (plain and splitter.use_regex and literal) or tokenizer.normalizer:
         raise ValueError(f"{file} is not a byte-level tokenizer that leaves texts unchanged.")
     return spark.sparkContext.broadcast(definition)
 
@@ -67,6 +69,13 @@ class Encoder:
         text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         starts = _chunk_starts(np.frombuffer(data, np.uint8))
+        # A special token changes how the white space before it splits, so such a text stays whole.
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if token.content.encode() in data:
+                for holder in np.flatnonzero(pc.match_substring(texts, token.content)):
+                    starts[text_bounds[holder] : text_bounds[holder + 1]] = False
+        # A text's last byte was judged by the next text's first, which says nothing about it.
+        starts[text_bounds - 1] = False
         starts[text_bounds] = True
         cuts = np.flatnonzero(starts)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
