@@ -26,7 +26,7 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 # A sign between letters, letters spelled out with dots or dashes, or a stretched vowel.
 OBFUSCATED = r"\pL[013457@$*]+\pL|(\pL[._-]){2}\pL|aaa|eee|iii|ooo|uuu"
 
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 TIERS = 3
 NEAR_WORDS = 5
 BURST_WORDS = 100
@@ -48,18 +48,19 @@ def _plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(plain, disguised, restored), as_numpy(disguised)
 
 
-def _stems(plain: pa.Array) -> pa.Array:
-    """The first letters of each word and a star, which stand for all its inflections."""
+def _forms(plain: pa.Array) -> list[pa.Array]:
+    """Each word, and its stems: its first letters and a star, which stand for all inflections."""
     star, nothing = pa.scalar("*", plain.type), pa.scalar("", plain.type)
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), star, nothing)
+    stems = (pc.utf8_slice_codeunits(plain, 0, letters) for letters in STEM_LETTERS)
+    return [plain, *(pc.binary_join_element_wise(stem, star, nothing) for stem in stems)]
 
 
 def distinct_terms(texts: pa.Array) -> pa.ListArray:
     """The words and stems of each text that a learned lexicon may list."""
     words = Words.of(texts)
-    plain, _ = _plain_spellings(words.vocabulary)
-    terms = pa.concat_arrays([plain, _stems(plain)]).dictionary_encode()
-    used = terms.indices.to_numpy().reshape(2, len(plain))[:, words.codes]
+    forms = _forms(_plain_spellings(words.vocabulary)[0])
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    used = terms.indices.to_numpy().reshape(len(forms), len(words.vocabulary))[:, words.codes]
     owner, term = np.divmod(np.unique(words.owners() << 32 | used), 1 << 32)
     bounds = bounds_of(np.bincount(owner, minlength=len(texts)))
     return as_lists(terms.dictionary.take(term).cast(pa.string()), bounds)
@@ -87,8 +88,8 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, int]) -> dict[str, np.
         return np.bincount(owners[chosen], minlength=len(texts))
 
     terms, tiers = pa.array(lexicon.keys(), plain.type), np.array([*lexicon.values(), 0], np.int8)
-    places = (pc.index_in(form, terms).fill_null(-1).to_numpy() for form in (plain, _stems(plain)))
-    tier = np.maximum(*(tiers[place] for place in places))[words.codes]
+    places = (pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _forms(plain))
+    tier = np.max([tiers[place] for place in places], axis=0)[words.codes]
     hits = {"insult": listed(INSULTS), "profanity": listed(PROFANITY), "threat": listed(THREATS)}
     hits["abuse"] = hits["insult"] | hits["profanity"] | (tier > 1)
     hits |= {f"tier{level}": tier >= level for level in range(1, TIERS + 1)}
@@ -106,11 +107,14 @@ def dense_features(texts: pa.Array, lexicon: Mapping[str, int]) -> dict[str, np.
     features["aimed_count"] = count(aimed)
     features["aimed_share"] = count(aimed) / np.maximum(features["abuse_count"], 1)
     features["second_person_rate"] = count(addressing) / sizes
+    said_again = (np.diff(words.codes) == 0) & (np.diff(owners) == 0)
+    features["repetition_rate"] = count(np.flatnonzero(said_again)) / sizes
 
     styles = {
         "capitals": as_numpy(pc.utf8_is_upper(words.vocabulary)),
         "exclamation": as_numpy(pc.match_substring(words.vocabulary, "!")),
         "punctuation_run": as_numpy(pc.match_substring_regex(words.vocabulary, "[!?#*%&$]{2}")),
+        "symbol": as_numpy(pc.equal(plain, "")),
         "obfuscation": disguised,
     }
     rates = {f"{name}_rate": count(flags[words.codes]) / sizes for name, flags in styles.items()}
