@@ -39,7 +39,8 @@ class GatedAttention:
     @classmethod
     def random(cls, inputs: int, hidden: int, rng: np.random.Generator) -> "GatedAttention":
         """An untrained network, which gives every bag one half."""
-        shapes = {"E": (inputs, hidden), "V": (hidden, hidden), "U": (hidden, hidden), "w": [hidden]}
+        square = (hidden, hidden)
+        shapes = {"E": (inputs, hidden), "V": square, "U": square, "w": (hidden,)}
         drawn = {name: rng.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
         return cls(drawn | {"e": np.zeros(hidden), "c": np.zeros(hidden), "b": np.zeros(1)})
 
@@ -86,7 +87,7 @@ class GatedAttention:
         rate: float = 0.01,
         decay: float = 1e-3,
     ) -> None:
-        """Adam on random batches of whole bags, with an L2 penalty and a rate that falls to zero."""
+        """Adam on random batches of whole bags, with an L2 penalty and a falling rate."""
         starts = bounds_of(sizes)
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}

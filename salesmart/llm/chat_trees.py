@@ -112,7 +112,8 @@ def _tokenized(turns: pa.StructArray, encoder: Encoder, template: ChatTemplate)
             yield from as_numpy(encoder.encode(part))
 
     opens, parts, closes = ([encoder.tokenizer.token_to_id(mark)] for mark in template.markers)
-    for role, text, trained in zip(ids_of("role"), ids_of("text"), as_numpy(turns.field("trained"))):
+    under_loss = as_numpy(turns.field("trained"))
+    for role, text, trained in zip(ids_of("role"), ids_of("text"), under_loss):
         ids = np.concatenate([opens, role, parts, text, closes], dtype=np.int32)
         yield _Turn(ids, slice(len(role) + 2, -1) if trained else slice(0))
 
@@ -207,7 +208,8 @@ def _read_tree(tree: pa.StructScalar, encoder: Encoder) -> Iterator[tuple]:
         endings.setdefault(conversation["last_node"], []).append(conversation["conv_id"])
     for last_node, conv_ids in endings.items():
         node = tree["nodes"][last_node].as_py()
-        seen = np.concatenate([np.arange(at["start"], at["end"]) for at in [*node["ancestors"], node]])
+        spans = [*node["ancestors"], node]
+        seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
         # Every conversation opens with a marker, so each second run is one under the loss.
         runs = np.split(ids[seen], np.flatnonzero(np.diff(mask[seen])) + 1)
         texts = [encoder.decode(run) for run in runs]

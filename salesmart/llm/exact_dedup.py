@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import whole_text
-from salesmart.llm.frames import sift, stored, unpack_row
-from salesmart.operators.joins import lookup
+from salesmart.llm.frames import stored, unpack_row
+from salesmart.operators.joins import lookup, sift
 
 PREFIX_CHARS = 128
 

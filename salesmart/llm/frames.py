@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, sift
 from salesmart.session import default_settings
 from salesmart.sources.storage import materialize
 
-# A sieve has at most this many rows of 64 bits, whatever the number of keys put into it.
-SIEVE_WORDS = 1 << 20
-
 _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -33,28 +30,6 @@ def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
     )
 
 
-def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Each ``row``, and whether it is ``possible`` that ``wanted``, of one column, holds its key.
-
-    The wanted keys are hashed into a bitmap of fixed size, which is broadcast; ``rows`` is not
-    shuffled. No wanted key is ever missed. The more keys there are, the more others pass too.
-    """
-
-    def word_and_bit(value: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(value), F.lit(64 * SIEVE_WORDS))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-        return F.shiftright(slot, 6).alias("word"), bit.alias("bit")
-
-    slots = wanted.select(*word_and_bit(wanted[0].cast(rows.select(key).dtypes[0][1])))
-    sieve = slots.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    possible = F.zeroifnull("bits").bitwiseAND(F.col("bit")) != 0
-    return (
-        rows.select(whole_row(), *word_and_bit(key))
-        .join(F.broadcast(sieve), "word", "left")
-        .select("row", possible.alias("possible"))
-    )
-
-
 def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The inner join to a ``table`` with one row per key, shuffling only rows that may match.
 

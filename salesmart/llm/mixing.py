@@ -72,11 +72,12 @@ def shard_quotas(targets: DataFrame, settings: MixSettings) -> DataFrame:
     )
     last_shard = F.ceil(F.col("total") / settings.shard_blocks) - 1
     house = F.least((F.col("shard") + 1) * settings.shard_blocks, F.col("total"))
+    low, high = ((house + sign * F.col("slack")) * F.col("share") for sign in (-1, 1))
     contested = (
         voters.where("total > 0")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
-        .withColumn("sure", F.greatest(F.floor((house - F.col("slack")) * F.col("share")), F.lit(0)))
-        .withColumn("most", F.ceil((house + F.col("slack")) * F.col("share")))
+        .withColumn("sure", F.greatest(F.floor(low), F.lit(0)))
+        .withColumn("most", F.ceil(high))
         .withColumn("free", house - F.sum("sure").over(in_shard))
         .withColumn("held", F.explode(F.sequence("sure", "most")))
     )
@@ -164,7 +165,7 @@ class Mix:
         return placed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def shard_contents(self) -> DataFrame:
-        """What fills the ``quotas``: per ``shard``, the ``words`` of documents from ``start`` on."""
+        """What fills the ``quotas``: per ``shard``, ``words`` of documents from ``start`` on."""
         block = self._settings.block_words
         quotas = self.quotas.where("blocks > 0").select(
             "shard",
@@ -194,7 +195,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each row as often as it is taken, a part of a pass as a shorter text."""
+        """The mixed corpus: each row as often as it is taken, a partial pass as a shorter text."""
         rows = self._documents.select(whole_row(), *_dealt(self._settings))
         first_words = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", "words"))
         text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("row.text"))

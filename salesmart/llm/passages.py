@@ -82,7 +82,8 @@ def _anchors(
 
     starts = np.flatnonzero(chosen & (place + settings.anchor_words <= sizes[owner]))
     breaks = np.ones(len(starts) + 1, bool)
-    breaks[1:-1] = (np.diff(window_hashes[starts]) != 0) | (np.diff(starts) >= settings.anchor_words)
+    apart = np.diff(starts) >= settings.anchor_words
+    breaks[1:-1] = apart | (np.diff(window_hashes[starts]) != 0)
     return starts[breaks[:-1]], starts[breaks[1:]]
 
 
@@ -124,8 +125,9 @@ def _cut(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, dict]:
 
     starts = np.concatenate([paragraphs, anchors])
     ends = np.concatenate([paragraph_ends, last_anchors + settings.anchor_words])
-    digests = sums[np.concatenate([paragraphs + per_paragraph, anchors + per_anchor])] - sums[starts]
-    digests = pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(digests.ravel())])
+    shingle_ends = np.concatenate([paragraphs + per_paragraph, anchors + per_anchor])
+    digest_bytes = pa.py_buffer((sums[shingle_ends] - sums[starts]).ravel())
+    digests = pa.Array.from_buffers(pa.binary(16), len(starts), [None, digest_bytes])
     band_bounds = np.minimum(np.arange(len(starts) + 1), len(paragraphs)) * bands.shape[1]
     owner = np.searchsorted(text_bounds, starts, side="right") - 1
     return owner, {

@@ -1,8 +1,8 @@
 """Scoring quality by attention-based multiple-instance learning.
 
 A document is a bag of passages of equal length, and only the document has a label. Every passage
-is encoded from the shapes of its words, their repetition and their hashed spellings. Gated attention
-learns which passages decide, and the score is that of their weighted mean.
+is encoded from the shapes of its words, their repetition and their hashed spellings. Gated
+attention learns which passages decide, and the score is that of their weighted mean.
 """
 
 from dataclasses import dataclass
@@ -146,5 +146,6 @@ def fit_quality(
     sizes = pc.list_value_length(chosen["bag"]).to_numpy() // width
     # The floor keeps features that hardly vary, such as the spelling buckets, from being blown up.
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
-    network.train((features - centre) / scale, sizes, chosen["label"].to_numpy(), rng, settings.steps)
+    bag_labels = chosen["label"].to_numpy()
+    network.train((features - centre) / scale, sizes, bag_labels, rng, settings.steps)
     return QualityModel(network, centre, scale, settings.passage_words)

@@ -49,8 +49,8 @@ def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: C
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,12 +109,14 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
                 before["counts"],
                 lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
             )
-            return state(counts, mass, F.least(before["least"], F.when(at + 1 >= kind.window, mass)))
+            if_full = F.when(at + 1 >= kind.window, mass)
+            return state(counts, mass, F.least(before["least"], if_full))
 
         empty = state(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0.0), F.lit(float("inf")))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
 
-    codes = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(kind.alphabet), char) - 1)
+    alphabet = F.lit(kind.alphabet)
+    codes = F.transform(F.split(candidate, ""), lambda char: F.instr(alphabet, char) - 1)
     return F.round(F.log2(F.lit(kind.window)) - let(codes, least_mass) / kind.window, 9)
 
 
@@ -154,7 +156,8 @@ def secret_spans(
         return _as_spans(F.filter(candidates, is_secret), kind.name, rank, run["start"])
 
     def in_run(run: Column) -> Column:
-        return F.concat(*(of_class(run, *ranked) for ranked in enumerate(classes, len(KNOWN_SHAPES))))
+        ranked = enumerate(classes, len(KNOWN_SHAPES))
+        return F.concat(*(of_class(run, rank, kind) for rank, kind in ranked))
 
     found = [of_shape(*ranked) for ranked in enumerate(KNOWN_SHAPES)]
     if classes:

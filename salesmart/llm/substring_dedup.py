@@ -21,7 +21,7 @@ _WORD = re.compile(r"\S+", re.ASCII)
 
 
 def _shingle_sets(documents: DataFrame, paragraphs: DataFrame, shingle_words: int) -> DataFrame:
-    """Fetch the distinct ``shingles`` of each paragraph from the document that it ``first`` is in."""
+    """Fetch the distinct ``shingles`` of each paragraph from its ``first`` document."""
     wanted = paragraphs.groupBy("first.document").agg(
         F.collect_list(F.struct("node", "digest", "first.start", "first.end")).alias("wanted")
     )

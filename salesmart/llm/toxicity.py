@@ -108,7 +108,7 @@ def _learn_lexicons(sample: DataFrame, prior: float, settings: ToxicitySettings)
         .limit(settings.max_terms)
         .collect()
     )
-    tiers = {term: np.searchsorted(TIER_LIFTS, lifts, "right").tolist() for term, lifts in strongest}
+    tiers = {term: np.digitize(lifts, TIER_LIFTS).tolist() for term, lifts in strongest}
     return [
         {term: own[fold] for term, own in tiers.items() if own[fold]}
         for fold in range(settings.folds + 1)
