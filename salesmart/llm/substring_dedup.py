@@ -36,7 +36,7 @@ def _shingle_sets(documents: DataFrame, paragraphs: DataFrame, shingle_words: in
 
     texts = documents.select(document_key().alias("document"), "text")
     holders = matching(texts, stored(wanted), "document")
-    return holders.select(F.inline(let(words(F.col("text")), sets_in)))
+    return holders.select(F.inline(let(words(F.col("text")), sets_in))).dropDuplicates(["node"])
 
 
 def _paragraph_components(
