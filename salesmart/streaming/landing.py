@@ -59,5 +59,6 @@ def _audit_once(warehouse: Warehouse, files: DataFrame) -> None:
 
 def _audit_unseen(warehouse: Warehouse, landing_dir: str) -> None:
     """Reject the empty and the hidden files, which Spark's file stream passes over."""
-    unseen = landing.list_files(warehouse.spark, landing_dir).where(F.col("file_size") == 0)
+    passed_over = (F.col("file_size") == 0) | F.col("file_name").rlike("^[_.]")
+    unseen = landing.list_files(warehouse.spark, landing_dir).where(passed_over)
     _audit_once(warehouse, routing.route_by_name(unseen).fillna(routing.MISSING_COLUMNS, "outcome"))

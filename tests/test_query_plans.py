@@ -5,8 +5,10 @@ import re
 import pytest
 
 from salesmart import tables
+from salesmart.columns import BUSINESS_KEY
 from salesmart.operators import answers as answer_operators
 from salesmart.plans.gold import build_star
+from salesmart.plans.merge import stored_matches
 from salesmart.queries import analytics, answers, bronze, inputs, quality, silver
 from salesmart.sources.warehouse import in_partitions
 from tests.support import AS_IF_LARGE, sale, settings
@@ -80,3 +82,11 @@ def test_a_warehouse_is_asked_through_its_gold_fact(spark, warehouse, refresh, p
     plan = plan_of(answers.avg_ticket(spark, warehouse.root))
     assert "gold_fact_sales" in plan and "bronze" not in plan
     assert "EqualTo(status,completed)" in plan and plan.count("Exchange") == 1
+
+
+def test_a_merge_scans_only_keys_and_sifts_them_before_its_join(spark, warehouse, refresh, plan_of):
+    refresh(sale())
+    keys = spark.range(5).selectExpr("string(id)", "id", "id").toDF(*BUSINESS_KEY)
+    plan = plan_of(stored_matches(warehouse, tables.SILVER_SALES, keys).select("_file"))
+    assert "amount" not in plan
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
