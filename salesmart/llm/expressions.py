@@ -42,13 +42,12 @@ def word_count(text: Column) -> Column:
 def ngram_hashes(items: Column, size: int) -> Column:
     """A 64-bit hash of each run of ``size`` consecutive items; none if there are fewer items."""
 
-    def of_runs(hashes: Column) -> Column:
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - size + 1, F.lit(0)))
-        return F.transform(
-            starts, lambda first, at: F.xxhash64(first, *(hashes[at + k] for k in range(1, size)))
-        )
+    def of_runs(all_items: Column) -> Column:
+        count = F.greatest(F.size(all_items) - size + 1, F.lit(0))
+        runs = F.arrays_zip(*(F.slice(all_items, ahead + 1, count) for ahead in range(size)))
+        return F.transform(runs, lambda run: F.xxhash64(run))
 
-    return let(F.transform(items, lambda item: F.xxhash64(item)), of_runs)
+    return let(items, of_runs)
 
 
 def array_sum(values: Column, kind: str = "long") -> Column:

@@ -7,6 +7,8 @@ over its n-grams. It is compared with a fixed threshold; nothing is sampled.
 """
 
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,9 @@ from salesmart.llm.frames import unpack_row, whole_row
 
 SYMBOL = r"[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so that "!!" counts whatever word it follows.
-TOKEN = r"\p{Punct}+|[^\s!-/:-@\[-`{-~]+"
+# Java looks up listed characters in one table, which is over twice as fast as testing ranges.
+_PUNCTUATION = re.escape(string.punctuation)
+TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
@@ -31,14 +35,23 @@ class QualityRules:
     min_log_ratio: float = -0.5
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        later = F.slice(unigrams, 2, F.size(unigrams))
-        bigrams = F.transform(later, lambda token, at: F.xxhash64(unigrams[at], token))
-        return F.transform(F.concat(unigrams, bigrams), lambda gram: F.pmod(gram, F.lit(buckets)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+
+def _buckets(earlier: Column, token: Column, buckets: int) -> list[Column]:
+    """From the hashes of a token and the one before it: its bucket, and their bigram's or null."""
+    bigram = F.shiftright(earlier, 8).bitwiseXOR(token)
+    return [gram.bitwiseAND(buckets - 1) for gram in (token, bigram)]
+
+
+def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
+    # Without lambdas, the whole count is one loop of generated code.
+    tokens = documents.select(_tokens(whole_text()).alias("tokens"))
+    earlier = F.when(F.col("pos") > 0, F.hash(F.get("tokens", F.col("pos") - 1)))
+    grams = F.stack(F.lit(2), *_buckets(earlier, F.hash("col"), buckets)).alias("gram")
+    counts = tokens.select("*", F.posexplode_outer("tokens")).where("pos IS NOT NULL").select(grams)
+    return dict(counts.dropna().groupBy("gram").count().collect())
 
 
 @dataclass(frozen=True)
@@ -47,6 +60,10 @@ class NgramRatio:
 
     log_ratios: tuple[float, ...]
 
+    def __post_init__(self):
+        if len(self.log_ratios).bit_count() != 1:
+            raise ValueError("The number of buckets has to be a power of two.")
+
     @classmethod
     def fit(
         cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 14, smoothing: float = 4.0
@@ -57,12 +74,7 @@ class NgramRatio:
         corpus predicts for it. Buckets with little evidence so tend to zero, and without any
         trusted or raw text all of them are zero.
         """
-
-        def counts(documents: DataFrame) -> dict[int, int]:
-            grams = documents.select(F.explode(_ngram_buckets(whole_text(), buckets)).alias("gram"))
-            return dict(grams.groupBy("gram").count().collect())
-
-        seen, overall = counts(trusted), counts(raw)
+        seen, overall = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
         if not overall:
             return cls((0.0,) * buckets)
         scale = sum(seen.values()) / sum(overall.values())
@@ -75,11 +87,16 @@ class NgramRatio:
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",")
         ratios = table.cast("array<double>")
 
-        def mean(grams: Column) -> Column:
-            total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + ratios[gram])
-            return total / F.greatest(F.size(grams), F.lit(1))
+        def ratios_of(earlier: Column, token: Column) -> Column:
+            unigram, bigram = _buckets(earlier, token, len(self.log_ratios))
+            return F.coalesce(ratios[unigram] + ratios[bigram], ratios[unigram], F.lit(0.0))
+
+        def mean(hashes: Column) -> Column:
+            shifted = F.concat(F.array(F.lit(None)), hashes)
+            total = array_sum(F.zip_with(shifted, hashes, ratios_of), "double")
+            return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        return let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def _repeated_words(all_words: Column, window: int) -> Column:
