@@ -29,14 +29,14 @@ from salesmart.plans.staleness import announce_change
 from salesmart.session import run_together
 from salesmart.sources.bronze import REPLACES, BronzeLayer
 from salesmart.sources.storage import materialize
-from salesmart.sources.warehouse import Warehouse, balanced, in_partitions
+from salesmart.sources.warehouse import IncompleteTableError, Warehouse, balanced, in_partitions
 
 log = logging.getLogger(__name__)
 
 DIMENSIONS = {SELLER: tables.SILVER_SELLERS, PRODUCT: tables.SILVER_PRODUCTS}
 
 # Bookmarks: the last bronze load that silver reflects, and which copy of a sale it keeps.
-LAST_CLEANED_LOAD = "last_cleaned_load"
+_LAST_CLEANED_LOAD = "last_cleaned_load"
 _KEEP_RULE = "keep_rule"
 
 
@@ -123,6 +123,14 @@ def keep_rule(warehouse: Warehouse) -> KeepRule:
     return warehouse.bookmark(_KEEP_RULE) or "first_file"
 
 
+def last_cleaned_load(warehouse: Warehouse) -> str:
+    """The last bronze load that silver reflects; empty if silver was built from other rows."""
+    load = warehouse.bookmark(_LAST_CLEANED_LOAD)
+    if load and load not in BronzeLayer(warehouse).loads():
+        raise IncompleteTableError("Bronze was reset since silver was built; do a full run.")
+    return load
+
+
 def rebuild_silver(
     warehouse: Warehouse,
     seller_register: DataFrame,
@@ -144,7 +152,7 @@ def rebuild_silver(
         partial(quarantine_invalid, warehouse, rows, run_ts),
     )
     warehouse.set_bookmark(_KEEP_RULE, keep)
-    warehouse.set_bookmark(LAST_CLEANED_LOAD, max(loads, default=""))
+    warehouse.set_bookmark(_LAST_CLEANED_LOAD, max(loads, default=""))
     return report
 
 
@@ -158,6 +166,7 @@ def merge_batch(
     """Append bronze rows to the bronze table, once however often they come, and merge them."""
     bronze, marker = BronzeLayer(warehouse), f"_DIGEST_{content_digest(batch)}"
     if not bronze.loads(marker):
+        bronze.merge_from(bronze.next_load())
         bronze.add_table(batch, in_utc(run_ts), marker)
     return merge_loads(warehouse, run_ts, since=bronze.loads(marker)[0])
 
@@ -171,7 +180,7 @@ def merge_loads(
     ones, so reprocessing updates rows instead of doubling them. From its first merge on, a
     warehouse treats every later load so, in a rebuild too. Invalid rows are quarantined.
     """
-    bronze, cleaned = BronzeLayer(warehouse), warehouse.bookmark(LAST_CLEANED_LOAD)
+    bronze, cleaned = BronzeLayer(warehouse), last_cleaned_load(warehouse)
     due = [
         load for load in bronze.loads() if (cleaned and load > cleaned) or (since and load >= since)
     ]
@@ -190,7 +199,7 @@ def merge_loads(
     )
     if reloads:
         periods = sorted({*periods, *_clean_again(warehouse, reloads, run_ts)})
-    warehouse.set_bookmark(LAST_CLEANED_LOAD, max([cleaned, *due]))
+    warehouse.set_bookmark(_LAST_CLEANED_LOAD, max([cleaned, *due]))
     log.info("Silver: %d valid rows merged as %d order lines; changed %s.", valid, merged, periods)
     return MergeReport(rejected, valid, merged, periods)
 
