@@ -72,7 +72,7 @@ DECLARED_CHECKS = with_named(
         FROM quality_rules LEFT JOIN measured USING (metric)""",
 )
 
-QUALITY_RULES_GATE = statement(DECLARED_CHECKS)
+QUALITY_RULES_GATE = statement(f"FROM ({DECLARED_CHECKS})")
 
 SELLER_QUALITY_GATE = statement(f"""
     SELECT seller_id, count(*) AS sale_rows, {_CANCEL_PCT} AS cancel_pct,
