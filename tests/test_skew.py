@@ -13,7 +13,7 @@ from salesmart.operators.cleaning import valid_rows
 from salesmart.operators.components import smallest_connected
 from salesmart.operators.joins import TILE_ROWS, lookup, tiled_join
 from salesmart.operators.ordering import exact_medians, running_totals
-from salesmart.queries import analytics, analytics_sql, bronze_sql, gold, gold_sql
+from salesmart.queries import analytics_sql, bronze_sql, gold, gold_sql, year_end
 from salesmart.queries.bronze import misfiled_copies, resent_file_groups
 from salesmart.session import local_table
 from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, sale, settings, write_tables
@@ -144,7 +144,7 @@ def test_no_misfiled_pair_is_lost_among_common_lines_and_crowds_of_copies(spark,
     [
         (gold.gold_incremental_refresh, gold_sql.GOLD_INCREMENTAL_REFRESH),
         (resent_file_groups, bronze_sql.RESENT_FILE_GROUPS),
-        (analytics.seller_scorecard, analytics_sql.SELLER_SCORECARD),
+        (year_end.seller_scorecard, analytics_sql.SELLER_SCORECARD),
     ],
     ids=["star", "file groups", "ranks"],
 )
