@@ -138,9 +138,10 @@ def remove_repeated_passages(
     )
     rows = documents.select(whole_row(), document_key().alias("document"))
     rows = rows.join(removals, "document", "left")
+    affected_text = F.when(F.isnotnull("word_spans"), F.col("row.text"))
     return unpack_row(
-        rows.withColumn("cut", cut_out("row.text", "word_spans")),
-        text=F.col("cut.text"),
+        rows.withColumn("cut", cut_out(affected_text, "word_spans")),
+        text=F.coalesce("cut.text", "row.text"),
         removed_spans=F.col("cut.spans"),
         kept_in=F.coalesce("kept_in", F.array()),
     )
