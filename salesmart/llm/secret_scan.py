@@ -6,6 +6,7 @@ its character counts and their Shannon entropy up to date as one character enter
 A candidate is a secret if any window is random enough for its class and no allow-list entry fits.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -83,11 +84,12 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, kind: CharacterClass, enough: float = math.inf) -> Column:
     """The highest entropy, in bits per character, of any window of a run of the class.
 
     With ``mass`` the sum of c·log2(c) over a window's counts, its entropy is
-    log2(window) - mass / window. A step changes two counts, and so two terms of the mass.
+    log2(window) - mass / window. A step changes two counts, and so two terms of the mass. Counting
+    ends at the first window with ``enough`` bits, which spares the rest of a long encoded blob.
     """
 
     def term(count: Column) -> Column:
@@ -110,9 +112,11 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
                 lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
             )
             if_full = F.when(at + 1 >= kind.window, mass)
-            return state(counts, mass, F.least(before["least"], if_full))
+            after = state(counts, mass, F.least(before["least"], if_full))
+            is_done = before["least"] <= (math.log2(kind.window) - enough) * kind.window
+            return F.when(is_done, before).otherwise(after)
 
-        empty = state(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0.0), F.lit(float("inf")))
+        empty = state(F.array_repeat(F.lit(0), len(kind.alphabet)), F.lit(0.0), F.lit(math.inf))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
 
     alphabet = F.lit(kind.alphabet)
@@ -149,8 +153,8 @@ def secret_spans(
 
     def of_class(run: Column, rank: int, kind: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
-            value = match["value"]
-            return ~value.rlike(allowed) & (peak_entropy(value, kind) >= kind.min_bits)
+            entropy = peak_entropy(match["value"], kind, enough=kind.min_bits)
+            return ~match["value"].rlike(allowed) & (entropy >= kind.min_bits)
 
         candidates = _matches(run["value"], _runs_of(kind.alphabet, kind.window))
         return _as_spans(F.filter(candidates, is_secret), kind.name, rank, run["start"])
