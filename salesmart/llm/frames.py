@@ -1,11 +1,13 @@
 """Steps on DataFrames that keep texts out of shuffles and large groups out of single tasks."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, sift
 from salesmart.session import default_settings
-from salesmart.sources.storage import materialize
+from salesmart.sources.storage import escape_glob, materialize, scratch_folder, short_lived_scratch
 
 _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -16,6 +18,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stored(build())``, after which the tables that ``build`` stored on the way are freed."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        rows = build()
+        with default_settings(spark, _DROP_SPENT_SHUFFLES):
+            rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def whole_row() -> Column:
     """All of the caller's columns as one struct ``row``, where no working column can hit them."""
     return F.struct("*").alias("row")

@@ -6,13 +6,21 @@ them, are a cluster from the start. In each cluster the first occurrence stays a
 """
 
 import re
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import document_key, let, ngram_hashes, words
-from salesmart.llm.frames import matching, shared_buckets, stored, unpack_row, whole_row
+from salesmart.llm.frames import (
+    matching,
+    shared_buckets,
+    stored,
+    stored_alone,
+    unpack_row,
+    whole_row,
+)
 from salesmart.llm.jaccard_links import similar_components
 from salesmart.llm.passages import PassageSettings, cut_passages
 from salesmart.operators.joins import lookup
@@ -68,8 +76,9 @@ def repeated_passages(
     the first occurrence is ``kept_in``.
     """
     passages = stored(cut_passages(documents, settings))
+    components = partial(_paragraph_components, documents, passages, settings)
     repeated = stored(
-        _paragraph_components(documents, passages, settings)
+        stored_alone(documents.sparkSession, components)
         .unionByName(passages.select("digest"), allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.count("*").alias("rows"), F.max("component").alias("component"))
@@ -128,14 +137,14 @@ def remove_repeated_passages(
         pairs = zip(texts, word_spans)
         return pa.array((_cut_out(text.as_py(), own.as_py()) for text, own in pairs), result)
 
-    removals = stored(
-        repeated_passages(documents, settings)
-        .groupBy("document")
-        .agg(
+    def by_document() -> DataFrame:
+        passages = repeated_passages(documents, settings)
+        return passages.groupBy("document").agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("word_spans"),
             F.sort_array(F.collect_set("kept_in")).alias("kept_in"),
         )
-    )
+
+    removals = stored_alone(documents.sparkSession, by_document)
     rows = documents.select(whole_row(), document_key().alias("document"))
     rows = rows.join(removals, "document", "left")
     affected_text = F.when(F.isnotnull("word_spans"), F.col("row.text"))
