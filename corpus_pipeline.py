@@ -6,11 +6,13 @@ columns that they were given, whatever those are besides ``doc_id``, ``text`` an
 text counts as empty, any text is read whole, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.exact_dedup import drop_exact_copies
-from salesmart.llm.frames import stored
+from salesmart.llm.frames import stored_alone
 from salesmart.llm.mixing import Mix
 from salesmart.llm.packing import cut_pieces, pack_pieces
 from salesmart.llm.quality_rules import drop_low_quality
@@ -68,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each result written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
