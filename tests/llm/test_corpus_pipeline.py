@@ -57,3 +57,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents_give_no_pieces(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
     assert result.collect() == [] and "sequence_id" in result.columns
+
+
+def test_a_run_ends_with_packed_sequences(spark, tmp_path):
+    pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, CLEAN + PLANTED)).collect()
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+    assert {121, 130} & {piece.doc_id for piece in pieces}
