@@ -159,5 +159,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one unchanged row of each component: one with its smallest ``doc_id``."""
     *_, firsts = _components(documents, settings)
-    rows = documents.select(whole_row(), document_key().alias("first"))
-    return rows.join(firsts, "first", "left_semi").dropDuplicates(["first"]).select("row.*")
+    rows = documents.select(whole_row(), document_key().alias("document"))
+    # Grouping by the stored side's key reuses the join's partitioning, so texts are shuffled once.
+    kept = rows.join(firsts, F.col("document") == F.col("first")).dropDuplicates(["first"])
+    return kept.select("row.*")

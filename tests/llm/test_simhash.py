@@ -19,10 +19,12 @@ from tests.llm.corpus import (
     components,
     documents,
     in_order,
+    plan_of,
     prose,
     with_clashes,
     words_of,
 )
+from tests import support
 
 ALL_BITS = 2**64 - 1
 
@@ -68,6 +70,12 @@ def test_one_row_of_each_component_stays(spark):
     assert_clashes_survive(rows)
 
 
+def test_texts_pass_through_one_shuffle_only(spark):
+    with support.settings(spark, support.AS_IF_LARGE):
+        plan = plan_of(drop_near_copies(documents(spark, ROWS[:4])))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 @pytest.mark.parametrize("max_distance, tile_rows", [(3, 2048), (3, 16), (5, 64)])
 def test_pivot_search_loses_and_invents_no_link(spark, max_distance, tile_rows):
     rng = random.Random(max_distance)
