@@ -2,9 +2,10 @@
 
 A *paragraph* is a line of at least ``min_words`` words. It gets MinHash bands, to find its near
 copies. But a passage that was pasted into the middle of a line, or across line ends, leaves no two
-lines alike. So each text also yields *anchors*: from every run of ``min_words`` words, the window
-of ``anchor_words`` with the smallest hash (winnowing; Schleimer et al., 2003). Texts that share
-such a run choose the same anchor in it, wherever it stands.
+lines alike. To find those, every *window* of ``min_words`` words has an *anchor*: the smallest hash
+of any ``anchor_words`` words in a row within it (winnowing; Schleimer et al., 2003). Consecutive
+windows with one anchor form a *stretch*. Equal windows so lie in stretches with equal anchors,
+wherever they stand, and there are about ten times fewer stretches than windows.
 """
 
 import math
@@ -31,7 +32,10 @@ from salesmart.llm.expressions import document_key
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Paragraphs at or above the Jaccard ``similarity`` collide with probability ``recall``."""
+    """Paragraphs at or above the Jaccard ``similarity`` collide with probability ``recall``.
+
+    Shorter anchors give fewer stretches, but more of them that share an anchor and no window.
+    """
 
     min_words: int = 50
     anchor_words: int = 32
@@ -55,36 +59,50 @@ class PassageSettings:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}.")
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of the ``width`` values from each place on."""
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each place on."""
     values, covered = values.copy(), 1
     while covered < width:
         step = min(covered, width - covered)
-        values[:-step] = pick(values[:-step], values[step:])
+        values[:-step] = np.minimum(values[:-step], values[step:])
         covered += step
     return values
 
 
-def _anchors(
-    window_hashes: np.ndarray, bounds: np.ndarray, settings: PassageSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the last start of each run of equal, overlapping anchors."""
-    sizes = np.diff(bounds)
-    owner, place = spread(sizes)
-    choices = settings.min_words - settings.anchor_words + 1
-    smallest = _sliding(np.minimum, window_hashes, choices)
-    smallest[place + settings.min_words > sizes[owner]] = 0
-    chosen = window_hashes == _sliding(np.maximum, smallest[::-1], choices)[::-1]
-    # With a text's first and last windows, a whole copy leaves no stray words behind.
-    long_enough = sizes >= settings.min_words
-    chosen[bounds[:-1][long_enough]] = True
-    chosen[bounds[1:][long_enough] - settings.anchor_words] = True
-
-    starts = np.flatnonzero(chosen & (place + settings.anchor_words <= sizes[owner]))
-    breaks = np.ones(len(starts) + 1, bool)
-    apart = np.diff(starts) >= settings.anchor_words
-    breaks[1:-1] = apart | (np.diff(window_hashes[starts]) != 0)
-    return starts[breaks[:-1]], starts[breaks[1:]]
+def _running_sums(shingles: np.ndarray) -> np.ndarray:
+    """Two sums over the shingles before each place, so that any digest takes two lookups."""
+    sums = np.zeros((len(shingles) + 1, 2), np.uint64)
+    sums[1:, 0], sums[1:, 1] = np.cumsum(shingles), np.cumsum(scramble(shingles))
+    return sums
+
+
+def _described(
+    starts: np.ndarray, ends: np.ndarray, sums: np.ndarray, bounds: np.ndarray, shingle_words: int
+) -> tuple[np.ndarray, dict]:
+    """For each span of words: the number of its text, and its place there and digest."""
+    digest_bytes = pa.py_buffer((sums[ends - shingle_words + 1] - sums[starts]).ravel())
+    digests = pa.Array.from_buffers(pa.binary(16), len(starts), [None, digest_bytes])
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    return owner, {
+        "start": (starts - bounds[owner]).astype(np.int32),
+        "end": (ends - bounds[owner]).astype(np.int32),
+        "digest": digests.cast(pa.binary()),
+    }
+
+
+def _stretches(
+    sums: np.ndarray, bounds: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the end and the anchor of each stretch."""
+    per_anchor = settings.anchor_words - settings.shingle_words + 1
+    hashes = (np.roll(sums[:, 0], -per_anchor) - sums[:, 0])[:-1]
+    owner, _ = spread(np.diff(bounds))
+    windows = np.flatnonzero(np.arange(len(owner)) + settings.min_words <= bounds[owner + 1])
+    anchors = _sliding_minimum(hashes, settings.min_words - settings.anchor_words + 1)[windows]
+    breaks = np.ones(len(windows) + 1, bool)
+    breaks[1:-1] = (np.diff(windows) > 1) | (np.diff(anchors) != 0)
+    firsts, lasts = breaks[:-1], breaks[1:]
+    return windows[firsts], windows[lasts] + settings.min_words, anchors[firsts].view(np.int64)
 
 
 def _bands(
@@ -105,43 +123,51 @@ def _bands(
 
 
 def _cut(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, dict]:
-    """For each paragraph, then each anchor: the number of its text, and its columns."""
+    """For each paragraph, then each stretch: the number of its text, and its columns."""
     lines = pc.split_pattern(texts, "\n")
     words = Words.of(lines.flatten())
     text_bounds = words.bounds[lines.offsets.to_numpy()]
     shingles = run_hashes(words.hashes(), settings.shingle_words)
-
-    # A passage's digest is two sums over its shingles, so that any passage's takes two lookups.
-    sums = np.zeros((len(shingles) + 1, 2), np.uint64)
-    sums[1:, 0], sums[1:, 1] = np.cumsum(shingles), np.cumsum(scramble(shingles))
-    per_anchor = settings.anchor_words - settings.shingle_words + 1
-    window_hashes = (np.roll(sums[:, 0], -per_anchor) - sums[:, 0])[:-1]
-    anchors, last_anchors = _anchors(window_hashes, text_bounds, settings)
+    sums = _running_sums(shingles)
+    stretches, stretch_ends, anchors = _stretches(sums, text_bounds, settings)
 
     long_lines = np.flatnonzero(np.diff(words.bounds) >= settings.min_words)
     paragraphs, paragraph_ends = words.bounds[long_lines], words.bounds[long_lines + 1]
     per_paragraph = paragraph_ends - paragraphs - settings.shingle_words + 1
     bands = _bands(shingles, paragraphs, per_paragraph, settings)
 
-    starts = np.concatenate([paragraphs, anchors])
-    ends = np.concatenate([paragraph_ends, last_anchors + settings.anchor_words])
-    shingle_ends = np.concatenate([paragraphs + per_paragraph, anchors + per_anchor])
-    digest_bytes = pa.py_buffer((sums[shingle_ends] - sums[starts]).ravel())
-    digests = pa.Array.from_buffers(pa.binary(16), len(starts), [None, digest_bytes])
+    starts = np.concatenate([paragraphs, stretches])
+    ends = np.concatenate([paragraph_ends, stretch_ends])
+    owner, columns = _described(starts, ends, sums, text_bounds, settings.shingle_words)
     band_bounds = np.minimum(np.arange(len(starts) + 1), len(paragraphs)) * bands.shape[1]
-    owner = np.searchsorted(text_bounds, starts, side="right") - 1
     return owner, {
-        "start": (starts - text_bounds[owner]).astype(np.int32),
-        "end": (ends - text_bounds[owner]).astype(np.int32),
-        "digest": digests.cast(pa.binary()),
+        **columns,
         "bands": as_lists(bands.ravel(), band_bounds),
+        "anchor": pa.concat_arrays([pa.nulls(len(paragraphs), pa.int64()), pa.array(anchors)]),
     }
 
 
+def _windows(
+    texts: pa.Array, stretches: pa.ListArray, settings: PassageSettings
+) -> tuple[np.ndarray, dict]:
+    """For each window of each text's stretches: the number of the text, and its columns."""
+    words = Words.of(texts)
+    sums = _running_sums(run_hashes(words.hashes(), settings.shingle_words))
+    first, end = (stretches.flatten().field(name).to_numpy() for name in ("start", "end"))
+    holder, _ = spread(stretches.value_lengths().to_numpy())
+    beyond = end - settings.min_words + 1
+    stretch, place = spread(beyond - first)
+    starts = (words.bounds[holder] + first)[stretch] + place
+    ends = starts + settings.min_words
+    owner, columns = _described(starts, ends, sums, words.bounds, settings.shingle_words)
+    return owner, {**columns, "reach": np.maximum(columns["end"], beyond[stretch])}
+
+
 def cut_passages(documents: DataFrame, settings: PassageSettings) -> DataFrame:
     """One row per passage, with its ``document`` key and its ``start`` and ``end`` in words.
 
-    Passages with the same shingles have the same 128-bit ``digest``. Anchors have no ``bands``.
+    Passages with the same shingles have the same 128-bit ``digest``. A paragraph has ``bands``,
+    and a stretch has an ``anchor`` instead.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,5 +179,26 @@ def cut_passages(documents: DataFrame, settings: PassageSettings) -> DataFrame:
                 done += len(texts)
 
     texts = documents.select(document_key().alias("document"), "text")
-    fields = StructType.fromDDL("start int, end int, digest binary, bands array<long>")
+    fields = "start int, end int, digest binary, bands array<long>, anchor long"
+    return texts.mapInArrow(cut, StructType([texts.schema[0], *StructType.fromDDL(fields)]))
+
+
+def cut_windows(holders: DataFrame, settings: PassageSettings) -> DataFrame:
+    """One row per window of the ``stretches`` that each ``document`` lists beside its ``text``.
+
+    Besides ``start``, ``end`` and ``digest``, a window has a ``reach``: the first place at which
+    another can start that neither overlaps it nor lies in its stretch.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in text_parts(batch["text"]):
+                part = batch.slice(done, len(texts))
+                owner, columns = _windows(texts, part["stretches"], settings)
+                yield pa.record_batch({"document": part["document"].take(owner), **columns})
+                done += len(texts)
+
+    texts = holders.select("document", "text", "stretches")
+    fields = StructType.fromDDL("start int, end int, digest binary, reach int")
     return texts.mapInArrow(cut, StructType([texts.schema[0], *fields]))

@@ -1,8 +1,10 @@
 """Removing passages that repeat in a corpus, by paragraph MinHash banding.
 
 Distinct paragraphs that collide in a band are verified by their exact Jaccard similarity and joined
-into components. Verbatim repeats, of paragraphs and of the anchors that catch passages inside
-them, are a cluster from the start. In each cluster the first occurrence stays and the rest go.
+into components. Verbatim repeats, of paragraphs and of the stretches that catch passages inside
+them, are a cluster from the start. Stretches that share an anchor but differ, as at the ends of a
+pasted passage, are compared window by window. In each cluster the first occurrence stays and the
+rest go.
 """
 
 import re
@@ -22,7 +24,7 @@ from salesmart.llm.frames import (
     whole_row,
 )
 from salesmart.llm.jaccard_links import similar_components
-from salesmart.llm.passages import PassageSettings, cut_passages
+from salesmart.llm.passages import PassageSettings, cut_passages, cut_windows
 from salesmart.operators.joins import lookup
 
 _WORD = re.compile(r"\S+", re.ASCII)
@@ -52,8 +54,7 @@ def _paragraph_components(
 ) -> DataFrame:
     """The ``component`` of the ``digest`` of each paragraph that collides with another."""
     paragraphs = stored(
-        passages.where("size(bands) > 0")
-        .groupBy("digest")
+        passages.groupBy("digest")
         .agg(F.min(F.struct("document", "start", "end", "bands")).alias("first"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -67,36 +68,84 @@ def _paragraph_components(
     return lookup(sets, parents, "node").selectExpr("digest", "coalesce(parent, node) AS component")
 
 
-def repeated_passages(
-    documents: DataFrame, settings: PassageSettings = PassageSettings()
+def _clustered_paragraphs(
+    documents: DataFrame, paragraphs: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Each passage that is not the first of its cluster. Those of one document may overlap.
-
-    A row has the ``document`` key, ``start`` and ``end`` in words, and the id of the document that
-    the first occurrence is ``kept_in``.
-    """
-    passages = stored(cut_passages(documents, settings))
-    components = partial(_paragraph_components, documents, passages, settings)
+    """The paragraphs that repeat or collide, each with its ``cluster``."""
+    components = partial(_paragraph_components, documents, paragraphs, settings)
     repeated = stored(
         stored_alone(documents.sparkSession, components)
-        .unionByName(passages.select("digest"), allowMissingColumns=True)
+        .unionByName(paragraphs.select("digest"), allowMissingColumns=True)
         .groupBy("digest")
         .agg(F.count("*").alias("rows"), F.max("component").alias("component"))
         .where("rows > 1")
     )
     cluster = F.coalesce(F.col("component").cast("string").cast("binary"), "digest")
-    occurrences = matching(passages.drop("bands"), repeated, "digest")
-    occurrences = stored(occurrences.select("document", "start", "end", cluster.alias("cluster")))
-    firsts = occurrences.groupBy("cluster").agg(
-        F.min(F.struct("document", "start", "end")).alias("first")
+    found = matching(paragraphs.drop("bands", "anchor"), repeated, "digest")
+    return found.select("document", "start", "end", cluster.alias("cluster"))
+
+
+def _clustered_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches that share their anchor, their ``cluster``, and if those ``vary`` in words."""
+    wording = F.xxhash64("digest")
+    shared = stored(
+        stretches.groupBy("anchor")
+        .agg(F.count("*").alias("rows"), (F.min(wording) < F.max(wording)).alias("vary"))
+        .where("rows > 1")
     )
+    found = matching(stretches.drop("bands"), shared, "anchor")
+    return found.selectExpr("document", "start", "end", "digest AS cluster", "vary")
+
+
+def _first_occurrence() -> Column:
+    return F.min(F.struct("document", "start", "reach")).alias("first")
+
+
+def _later_occurrences(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The occurrences beyond the ``reach`` of the ``first`` of their ``cluster``."""
     return (
-        lookup(occurrences, firsts, "cluster", "inner")
-        .where("document != first.document OR start >= first.end")
+        lookup(occurrences, firsts.select("cluster", "first"), "cluster", "inner")
+        .where("document != first.document OR start >= first.reach")
         .select("document", "start", "end", F.col("first.document.doc_id").alias("kept_in"))
     )
 
 
+def _repeated_windows(
+    documents: DataFrame, stretches: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The windows of distinct ``stretches`` that an earlier one of them holds too."""
+    spans = F.collect_list(F.struct("start", "end")).alias("stretches")
+    texts = documents.select(document_key().alias("document"), "text")
+    holders = matching(texts, stored(stretches.groupBy("document").agg(spans)), "document")
+    windows = stored(cut_windows(holders, settings).withColumnRenamed("digest", "cluster"))
+    firsts = windows.groupBy("cluster").agg(_first_occurrence(), F.count("*").alias("rows"))
+    return _later_occurrences(windows, firsts.where("rows > 1"))
+
+
+def repeated_passages(
+    documents: DataFrame, settings: PassageSettings = PassageSettings()
+) -> DataFrame:
+    """Each passage that is not the first of its cluster. Those of one document may overlap.
+
+    A row has the ``document`` key, ``start`` and ``end`` in words, and the id of the document that
+    the first occurrence is ``kept_in``.
+    """
+
+    def clustered() -> DataFrame:
+        passages = stored(cut_passages(documents, settings))
+        paragraphs = _clustered_paragraphs(documents, passages.where("anchor IS NULL"), settings)
+        stretches = _clustered_stretches(passages.where("anchor IS NOT NULL"))
+        return stretches.unionByName(paragraphs, allowMissingColumns=True)
+
+    occurrences = stored_alone(documents.sparkSession, clustered).withColumn("reach", F.col("end"))
+    firsts = stored(
+        occurrences.groupBy("cluster").agg(_first_occurrence(), F.bool_or("vary").alias("vary"))
+    )
+    varying = firsts.where("vary").selectExpr("first.document", "first.start", "first.reach AS end")
+    windows = _repeated_windows(documents, varying, settings)
+    return _later_occurrences(occurrences, firsts).unionByName(windows)
+
+
 def _cut_out(text: str | None, word_spans: list[dict] | None) -> dict:
     """A text without the given sorted spans of words, and those spans merged, in code points."""
     if not word_spans:
@@ -120,10 +169,11 @@ def remove_repeated_passages(
     """Every row with its repeated passages cut out of ``text``; the white space around them stays.
 
     ``removed_spans`` has their ``start`` and ``end`` in code points of the old text, and
-    ``kept_in`` the ids of the documents where they first occur: by smallest id, null last, then by
-    position. A paragraph goes whole. A verbatim passage of ``min_words`` or more is always found,
-    and goes but for at most ``min_words - anchor_words`` words at either end. One of fewer than
-    ``anchor_words`` is never touched.
+    ``kept_in`` the ids of the documents that open their clusters: by smallest id, null last, then
+    by position. Such a document may in turn lose those words to a still earlier one. A paragraph
+    goes whole. A verbatim repeat of ``min_words`` or more goes from its first word to its last, and
+    a shorter one stays. A passage does not repeat itself by overlapping, nor does one run of the
+    same few words.
 
     A null or empty text is returned as it is. Rows equal in id and text are one document, not
     copies of each other, and get the same result. Further columns pass through unless a result

@@ -36,7 +36,7 @@ TEXTS = {
     4: edited(10, 30, 50, 70, 90, 110, 130, 150, 175),
     5: f"{prose(11)} {PASTED} {prose(12)}",
     6: f"😀 {prose(13)} {PASTED.replace('. ', '.\n')} {prose(14)}",
-    7: f"{prose(15)} {prose(2, 27)} {prose(16)}",
+    7: f"{prose(15)} {' '.join(words_of(PASTED)[:49])} {prose(16)}",
     8: f"{prose(17, 60)}\nbetween\n{prose(17, 60)}",
     9: f"{prose(18, 150_000)} {PASTED}",
     10: None,
@@ -71,7 +71,7 @@ def test_a_pasted_passage_is_cut_out_of_lines_and_from_the_end_of_a_long_text(cl
     for doc_id in (6, 9):
         ((start, end),) = cleaned[doc_id].removed_spans
         lost = words_of(TEXTS[doc_id][start:end])
-        assert len(lost) >= 32 and " ".join(lost) in PASTED and cleaned[doc_id].kept_in == [5]
+        assert " ".join(lost) == PASTED and cleaned[doc_id].kept_in == [5]
         assert cleaned[doc_id].text == TEXTS[doc_id][:start] + TEXTS[doc_id][end:]
 
 
@@ -86,8 +86,31 @@ def test_texts_that_share_fifty_words_always_share_an_anchor():
         contexts = ((prose(k + 1000, seed % 70), prose(k + 2000, 30)) for k in (seed, -seed - 1))
         texts = [f"{before} {shared} {after}" for before, after in contexts]
         owner, columns = passages._cut(pa.array(texts), PassageSettings())
-        one, other = (set(columns["digest"].filter(owner == n).to_pylist()) for n in (0, 1))
-        assert one & other
+        one, other = (set(columns["anchor"].filter(owner == n).to_pylist()) for n in (0, 1))
+        assert one & other - {None}
+
+
+def test_exactly_the_words_of_windows_seen_earlier_go(spark):
+    rng, pool = random.Random(0), prose_words(0, 1500)
+    corpus = {}
+    for doc_id in range(150):
+        start = rng.randrange(len(pool) - 90)
+        quote = pool[start : start + rng.randint(30, 90)]
+        before, after = (prose_words(doc_id + side, rng.choice([0, 3, 40])) for side in (200, 400))
+        corpus[doc_id] = corpus[doc_id - 7] if doc_id % 10 == 9 else before + quote + after
+
+    seen, due = set(), {}
+    for doc_id, words in corpus.items():
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        lost = {at + k for at, window in enumerate(windows) if window in seen for k in range(50)}
+        due[doc_id] = [word for at, word in enumerate(words) if at not in lost]
+        seen.update(windows)
+
+    # With one word on each line there are no paragraphs, so only verbatim repeats count.
+    given = documents(spark, [(doc_id, "\n".join(words)) for doc_id, words in corpus.items()])
+    found = remove_repeated_passages(given.repartition(3)).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == due
+    assert 20 < sum(due[doc_id] != words for doc_id, words in corpus.items()) < 130
 
 
 def test_bands_reach_their_recall_at_the_threshold():
