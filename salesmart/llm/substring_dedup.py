@@ -7,9 +7,9 @@ pasted passage, are compared window by window. In each cluster the first occurre
 rest go.
 """
 
-import re
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,6 @@ from salesmart.llm.jaccard_links import similar_components
 from salesmart.llm.passages import PassageSettings, cut_passages, cut_windows
 from salesmart.operators.joins import lookup
 
-_WORD = re.compile(r"\S+", re.ASCII)
-
 
 def _shingle_sets(documents: DataFrame, paragraphs: DataFrame, shingle_words: int) -> DataFrame:
     """Fetch the distinct ``shingles`` of each paragraph from its ``first`` document."""
@@ -146,18 +144,23 @@ def repeated_passages(
     return _later_occurrences(occurrences, firsts).unionByName(windows)
 
 
-def _cut_out(text: str | None, word_spans: list[dict] | None) -> dict:
+def _word_places(text: str) -> np.ndarray:
+    """The start and the end of each word, in code points."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (points == 0x20) | ((points >= 0x09) & (points <= 0x0D))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
+def _cut_out(text: str | None, word_spans: pa.StructArray | None) -> dict:
     """A text without the given sorted spans of words, and those spans merged, in code points."""
-    if not word_spans:
+    if word_spans is None:
         return {"text": text, "spans": []}
-    merged: list[list[int]] = []
-    for span in word_spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], span["end"])
-        else:
-            merged.append([span["start"], span["end"]])
-    places = [word.span() for word in _WORD.finditer(text)]
-    spans = [(places[start][0], places[end - 1][1]) for start, end in merged]
+    starts = word_spans.field("start").to_numpy()
+    ends = np.maximum.accumulate(word_spans.field("end").to_numpy())
+    breaks = np.concatenate([[True], starts[1:] > ends[:-1], [True]])
+    places = _word_places(text)
+    opens, closes = places[starts[breaks[:-1]], 0], places[ends[breaks[1:]] - 1, 1]
+    spans = list(zip(opens.tolist(), closes.tolist()))
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return {"text": rest, "spans": spans}
@@ -185,7 +188,7 @@ def remove_repeated_passages(
     @F.arrow_udf("text string, spans array<struct<start: int, end: int>>")
     def cut_out(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
         pairs = zip(texts, word_spans)
-        return pa.array((_cut_out(text.as_py(), own.as_py()) for text, own in pairs), result)
+        return pa.array((_cut_out(text.as_py(), own.values) for text, own in pairs), result)
 
     def by_document() -> DataFrame:
         passages = repeated_passages(documents, settings)
