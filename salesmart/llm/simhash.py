@@ -28,7 +28,7 @@ from salesmart.llm.batches import scramble
 from salesmart.llm.expressions import document_key, whole_text
 from salesmart.llm.frames import bucket_tiles, shared_buckets, stored, whole_row
 from salesmart.operators.components import join_roots, smallest_connected
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, sift
 
 SHINGLE_SEED = 42
 # So many distances tell unrelated fingerprints apart about as well as the bits of two ranges can.
@@ -157,9 +157,17 @@ def near_copy_components(
 def drop_near_copies(
     documents: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
-    """Exactly one unchanged row of each component: one with its smallest ``doc_id``."""
-    *_, firsts = _components(documents, settings)
-    rows = documents.select(whole_row(), document_key().alias("document"))
+    """Exactly one unchanged row of each component: one with its smallest ``doc_id``.
+
+    A sieve of the rows that have to go lets the others stay where they are read, unshuffled.
+    """
+    printed, _, firsts = _components(documents, settings)
+    firsts = stored(firsts.select("first"))
+    surplus = stored(printed.select("document").exceptAll(firsts))
+    sifted = sift(documents, document_key(), surplus)
+
+    doubtful = sifted.where("possible").select("row.*")
+    rows = doubtful.select(whole_row(), document_key().alias("document"))
     # Grouping by the stored side's key reuses the join's partitioning, so texts are shuffled once.
-    kept = rows.join(firsts, F.col("document") == F.col("first")).dropDuplicates(["first"])
-    return kept.select("row.*")
+    cleared = rows.join(firsts, F.col("document") == F.col("first")).dropDuplicates(["first"])
+    return cleared.select("row.*").union(sifted.where("NOT possible").select("row.*"))

@@ -70,6 +70,14 @@ def test_one_row_of_each_component_stays(spark):
     assert_clashes_survive(rows)
 
 
+def test_a_full_sieve_keeps_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr("salesmart.operators.joins.SIEVE_WORDS", 1)
+    originals = [(n, prose(n)) for n in range(40)]
+    copies = [(n, prose(n % 3)) for n in range(40, 400)]
+    rows = drop_near_copies(documents(spark, [*originals, *copies, originals[5]])).collect()
+    assert in_order(row[:2] for row in rows) == in_order(originals)
+
+
 def test_texts_pass_through_one_shuffle_only(spark):
     with support.settings(spark, support.AS_IF_LARGE):
         plan = plan_of(drop_near_copies(documents(spark, ROWS[:4])))
