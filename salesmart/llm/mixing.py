@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.expressions import whole_text, word_count
+from salesmart.llm.expressions import WORD, whole_text, word_count
 from salesmart.llm.frames import stored, whole_row
 from salesmart.operators.joins import lookup
 
@@ -100,11 +100,16 @@ def _dealt(settings: MixSettings) -> list[Column]:
     return [word_count(whole_text()).alias("size"), lane.alias("lane"), draw.alias("draw")]
 
 
+def _passes() -> tuple[Column, Column]:
+    """How often a source's quota takes its whole stream, and the words of the partial pass."""
+    stream = F.greatest("source_size", F.lit(1))
+    return F.call_function("div", F.col("quota"), stream), F.col("quota") % stream
+
+
 def _placed(dealt: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add each document's ``position`` in its source's stream and the words ``taken`` of it."""
     ahead = Window.partitionBy("lane").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    stream = F.greatest("source_size", F.lit(1))
-    passes, rest = F.call_function("div", F.col("quota"), stream), F.col("quota") % stream
+    passes, rest = _passes()
     in_last_pass = F.least(F.greatest(rest - F.col("position"), F.lit(0)), F.col("size"))
     return (
         dealt.withColumn("ahead", F.zeroifnull(F.sum("size").over(ahead)))
@@ -195,9 +200,28 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each row as often as it is taken, a partial pass as a shorter text."""
-        rows = self._documents.select(whole_row(), *_dealt(self._settings))
+        """The mixed corpus: each row as often as it is taken, a partial pass as a shorter text.
+
+        A source's partial pass takes all of its first lanes and nothing of its last ones. Only the
+        texts of the one lane in which it ends have to be shuffled and put in order.
+        """
+        passes, rest = _passes()
+        reached = rest - F.col("lane_start")
+        split_lanes = stored(self._lanes.where((reached >= 0) & (reached < F.col("lane_size"))))
+        lane = F.col("lane.number")
+        splits = split_lanes.select("source", passes.alias("passes"), lane.alias("split"))
+
+        rows = self._documents.select(whole_row(), "source", *_dealt(self._settings))
+        rows = lookup(rows.where(F.col("row.text").rlike(WORD)), splits, "source", "inner")
+        times = F.col("passes").cast("int") + (lane < F.col("split")).cast("int")
+        whole = rows.where(lane != F.col("split")).select(F.inline(F.array_repeat("row", times)))
+        divided = rows.where(lane == F.col("split")).select("row.*")
+        return whole.union(self._taken_in_order(divided, split_lanes))
+
+    def _taken_in_order(self, documents: DataFrame, lanes: DataFrame) -> DataFrame:
+        """What the mix takes of ``documents``, which are all those of the given ``lanes``."""
+        rows = documents.select(whole_row(), *_dealt(self._settings))
         first_words = F.regexp_substr("row.text", F.format_string(r"^(?:\s*+\S++){%d}+", "words"))
         text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("row.text"))
-        copies = _copies(_placed(rows, self._lanes))
+        copies = _copies(_placed(rows, lanes))
         return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")

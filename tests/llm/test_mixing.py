@@ -107,6 +107,16 @@ def test_the_mixed_corpus_repeats_and_cuts_texts_as_planned(mix):
     assert_clashes_survive(rows)
 
 
+@pytest.mark.parametrize("lanes, budget_share", [(1, 1.0), (1024, 0.1)])
+def test_whole_and_split_lanes_add_up_to_the_planned_shares(spark, lanes, budget_share):
+    settings = MixSettings(budget_share=budget_share, block_words=16, lanes=lanes)
+    mix = mix_of(documents(spark, [*ROWS, (108, " \t\n", "big")]), settings)
+    rows = mix.documents().collect()
+    taken = totals((row.doc_id, row.taken) for row in mix.shares().collect())
+    assert totals((row.doc_id, len(words_of(row.text))) for row in rows) == taken
+    assert all(words_of(row.text) for row in rows)
+
+
 def test_the_seed_decides_and_the_order_of_rows_does_not(spark, mix):
     shuffled = documents(spark, ROWS[::-1]).repartition(5)
     reseeded = mix_of(shuffled, MixSettings(block_words=16, shard_blocks=500, lanes=4, seed=1))
