@@ -51,6 +51,21 @@ def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(sifted, table, key, "inner")
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of the ``keys``, a table of one column; null matches null.
+
+    A first sieve passes those and a few strays, which a join of the bare keys finds. A second
+    sieve, of the strays, clears most matches where they are read. Only the rest is shuffled.
+    """
+    (key,) = keys.columns
+    keys = stored(keys.distinct())
+    likely = sift(rows, F.col(key), keys).where("possible").select("row.*")
+    strays = stored(lookup(likely.select(key), keys, key, "left_anti"))
+    sifted = sift(likely, F.col(key), strays)
+    cleared = lookup(sifted.where("possible").select("row.*"), keys, key, "inner")
+    return sifted.where("NOT possible").select("row.*").union(cleared)
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The ``members`` that are not alone in their ``bucket``, with its ``size``."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.chat_trees import format_prefix_trees, read_conversations
 from salesmart.llm.exact_dedup import mark_exact_copies
 from salesmart.llm.expressions import array_sum, whole_text
-from salesmart.llm.frames import matching
+from salesmart.llm.frames import among
 from salesmart.llm.mixing import Mix
 from salesmart.llm.packing import cut_pieces, pack_pieces
 from salesmart.llm.quality_classifier import fit_quality
@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def labelled_ratio(documents: DataFrame, labels: DataFrame) -> NgramRatio:
     """The n-gram ratio of all documents labelled as good to all documents."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return NgramRatio.fit(matching(documents.select("doc_id", "text"), good, "doc_id"), documents)
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
+    return NgramRatio.fit(among(documents.select("doc_id", "text"), good), documents)
 
 
 def rotating_weights(documents: DataFrame) -> DataFrame:
