@@ -19,8 +19,11 @@ from salesmart.llm.batches import bounds_of, spread, text_parts
 from salesmart.llm.expressions import whole_text
 from salesmart.llm.frames import stored, unpack_row, whole_row
 from salesmart.llm.tokens import Encoder, share_tokenizer
+from salesmart.session import default_settings
 
 ID_TYPE = np.dtype("<u4")
+# A batch of texts is held by both the executor and its Python worker, beside the tokenizer.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 @dataclass(frozen=True)
@@ -108,7 +111,8 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     Only ``length``, ``start`` and ``draw`` are read; the other columns travel along, so drop
     ``ids`` first if the layout is all that is needed. Equal lengths are packed by draw.
     """
-    pieces = stored(pieces)
+    with default_settings(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = stored(pieces)
     groups = max(-(-pieces.count() // settings.group_pieces), 1)
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
