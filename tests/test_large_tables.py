@@ -12,7 +12,7 @@ from salesmart import tables
 from salesmart.columns import MERGED_IN
 from salesmart.operators import joins
 from salesmart.operators.upsert import corrected_sales
-from salesmart.plans import gold
+from salesmart.plans import gold, silver
 from salesmart.session import default_settings, run_together
 from salesmart.sources.warehouse import Warehouse
 from tests.support import rows_of, sale, settings
@@ -86,3 +86,14 @@ def test_jobs_that_share_a_default_setting_run_at_once(spark):
 
     assert run_together(spark, job, job) == ["5", "5"]
     assert spark.conf.get(key, None) is None
+
+
+def test_a_merge_copies_the_other_sales_of_a_file_without_a_shuffle(
+    warehouse, refresh, bronze, written
+):
+    refresh(sale("A"), sale("B"))
+    silver.merge_batch(warehouse, bronze(sale("A", amount="5")))
+    stored = warehouse.read(tables.SILVER_SALES)
+    assert rows_of(stored, "order_id", "amount") == [("A", 5.0), ("B", 10.0)]
+    plan = written[tables.SILVER_SALES][-1]
+    assert plan.index("Scan parquet") < plan.index(" Exchange")
