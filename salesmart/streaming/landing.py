@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from salesmart import tables
 from salesmart.clock import batch_name, in_utc
 from salesmart.operators import routing
-from salesmart.plans.bronze import audit_rejects, inspect_files, load_files
+from salesmart.plans.bronze import audit_rejects, load_files, read_files
+from salesmart.session import default_settings
 from salesmart.sources import landing
 from salesmart.sources.bronze import BronzeLayer
-from salesmart.sources.storage import materialize
+from salesmart.sources.storage import lookup_settings, materialize
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import finish, start_job
 
@@ -38,14 +39,16 @@ def ingest_arrivals(
         listing = materialize(arrivals.distinct())
         names = listing.select(F.col("file_name").alias("filename"))
         entries = BronzeLayer(warehouse).ledger().join(names, "filename", "left_semi")
-        files = inspect_files(listing, entries, warehouse.read_batches(tables.ROUTED_FILES, []))
+        files, lines = read_files(listing, entries, warehouse.read_batches(tables.ROUTED_FILES, []))
         _audit_once(warehouse, files)
-        load_files(warehouse, files, in_utc())
+        load_files(warehouse, files, in_utc(), lines=lines)
         if every and number % BATCHES_PER_AUDIT == 0:
             _audit_unseen(warehouse, landing_dir)
 
     arrivals = landing.stream_files(warehouse.spark, landing_dir, files_per_batch)
-    finish(start_job(warehouse, "landing_ingest", arrivals, load_batch, every=every))
+    # A file stream looks its files up under the settings that the caller's session has by then.
+    with default_settings(warehouse.spark, lookup_settings(warehouse.spark)):
+        finish(start_job(warehouse, "landing_ingest", arrivals, load_batch, every=every))
     _audit_unseen(warehouse, landing_dir)
 
 

@@ -14,8 +14,11 @@ from salesmart.operators import joins
 from salesmart.operators.upsert import corrected_sales
 from salesmart.plans import gold, silver
 from salesmart.session import default_settings, run_together
+from salesmart.sources import storage
+from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
-from tests.support import rows_of, sale, settings
+from salesmart.streaming.landing import ingest_arrivals
+from tests.support import rows_of, sale, sales_csv, settings, write_files
 
 _PRINTING = Lock()
 
@@ -97,3 +100,31 @@ def test_a_merge_copies_the_other_sales_of_a_file_without_a_shuffle(
     assert rows_of(stored, "order_id", "amount") == [("A", 5.0), ("B", 10.0)]
     plan = written[tables.SILVER_SALES][-1]
     assert plan.index("Scan parquet") < plan.index(" Exchange")
+
+
+@pytest.fixture
+def landing_dir(tmp_path) -> str:
+    files = {f"{seller}_2025_01_sales.csv": sales_csv("A") for seller in range(40)}
+    return write_files(tmp_path / "landing", files)
+
+
+@pytest.fixture
+def lookups(spark, monkeypatch) -> list[int]:
+    """For each lookup of files by their paths, how many tasks the session allowed for one."""
+    allowed, scan_files = [], storage.scan_files
+
+    def record(*arguments):
+        tasks = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        allowed.append(int(tasks))
+        return scan_files(*arguments)
+
+    monkeypatch.setattr(storage, "scan_files", record)
+    return allowed
+
+
+def test_a_stream_reads_its_files_once_and_starts_no_task_per_file(
+    spark, warehouse, landing_dir, lookups
+):
+    ingest_arrivals(warehouse, landing_dir)
+    assert BronzeLayer(warehouse).rows().count() == 40
+    assert lookups == [spark.sparkContext.defaultParallelism] * 2
