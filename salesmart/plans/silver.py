@@ -22,7 +22,7 @@ from salesmart.operators.dimensions import (
     updated_entries,
 )
 from salesmart.operators.facts import flag_sales, unregistered_ids
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, split_by_keys
 from salesmart.operators.upsert import content_digest, corrected_sales, merged_versions
 from salesmart.plans.merge import merge_into, replace_keys
 from salesmart.plans.staleness import announce_change
@@ -238,7 +238,8 @@ def _clean_again(warehouse: Warehouse, reloads: list[str], run_ts: datetime | No
     delivered = bronze.stored_rows(reloads).select("_seller_id", "order_id")
     orders = materialize(delivered.union(held.select(*ORDER_KEY)).distinct())
 
-    rows = lookup(bronze.rows(), orders, orders.columns, "left_semi")
+    likely, _ = split_by_keys(bronze.rows(), orders)
+    rows = lookup(likely, orders, orders.columns, "left_semi")
     sales = corrected_sales(materialize(rows), keep_rule(warehouse)).where("NOT superseded")
     renewed = _as_silver(_flagged(warehouse, sales), run_ts)
     periods = replace_keys(warehouse, tables.SILVER_SALES, orders.toDF(*ORDER_KEY), renewed)

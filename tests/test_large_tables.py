@@ -4,6 +4,7 @@ import io
 import re
 from collections import defaultdict
 from contextlib import redirect_stdout
+from pathlib import Path
 from threading import Barrier, Lock
 
 import pytest
@@ -13,12 +14,14 @@ from salesmart.columns import MERGED_IN
 from salesmart.operators import joins
 from salesmart.operators.upsert import corrected_sales
 from salesmart.plans import gold, silver
+from salesmart.plans.bronze import ingest_landing
+from salesmart.plans.revisions import reload_from_landing
 from salesmart.session import default_settings, run_together
 from salesmart.sources import storage
 from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.landing import ingest_arrivals
-from tests.support import rows_of, sale, sales_csv, settings, write_files
+from tests.support import frame, rows_of, sale, sales_csv, settings, write_files
 
 _PRINTING = Lock()
 
@@ -128,3 +131,22 @@ def test_a_stream_reads_its_files_once_and_starts_no_task_per_file(
     ingest_arrivals(warehouse, landing_dir)
     assert BronzeLayer(warehouse).rows().count() == 40
     assert lookups == [spark.sparkContext.defaultParallelism] * 2
+
+
+def test_a_reload_sifts_bronze_for_the_orders_of_the_revised_files(
+    spark, warehouse, landing_dir, monkeypatch
+):
+    ingest_landing(warehouse, landing_dir)
+    registers = [frame(spark, f"{kind}_register", []) for kind in ("seller", "product")]
+    silver.rebuild_silver(warehouse, *registers)
+    write_files(Path(landing_dir), {"1_2025_01_sales.csv": sales_csv("revised")})
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return storage.materialize(rows)
+
+    monkeypatch.setattr(silver, "materialize", record)
+    reload_from_landing(warehouse, landing_dir)
+    assert rows_of(warehouse.read(tables.GOLD_SALES), "order_id") == [("A",)] * 39 + [("revised",)]
+    assert any("bit_or" in plan and "_bronze_ts" in plan for plan in plans)
