@@ -6,6 +6,7 @@ from collections import defaultdict
 from contextlib import redirect_stdout
 from pathlib import Path
 from threading import Barrier, Lock
+from unittest.mock import Mock
 
 import pytest
 
@@ -17,7 +18,7 @@ from salesmart.plans import gold, silver
 from salesmart.plans.bronze import ingest_landing
 from salesmart.plans.revisions import reload_from_landing
 from salesmart.session import default_settings, run_together
-from salesmart.sources import storage
+from salesmart.sources import landing, storage
 from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.landing import ingest_arrivals
@@ -150,3 +151,9 @@ def test_a_reload_sifts_bronze_for_the_orders_of_the_revised_files(
     reload_from_landing(warehouse, landing_dir)
     assert rows_of(warehouse.read(tables.GOLD_SALES), "order_id") == [("A",)] * 39 + [("revised",)]
     assert any("bit_or" in plan and "_bronze_ts" in plan for plan in plans)
+
+
+def test_an_ingest_opens_its_files_once(warehouse, landing_dir, monkeypatch):
+    monkeypatch.setattr(landing, "read_lines", Mock(wraps=landing.read_lines))
+    assert ingest_landing(warehouse, landing_dir).added.count() == 40
+    assert landing.read_lines.call_count == 1
