@@ -157,3 +157,13 @@ def test_an_ingest_opens_its_files_once(warehouse, landing_dir, monkeypatch):
     monkeypatch.setattr(landing, "read_lines", Mock(wraps=landing.read_lines))
     assert ingest_landing(warehouse, landing_dir).added.count() == 40
     assert landing.read_lines.call_count == 1
+
+
+def test_a_changed_register_flags_sales_where_they_lie(spark, warehouse, refresh, written):
+    refresh(sale("A"), sale("B", seller=2))
+    sellers = frame(spark, "seller_register", [(2, "bo", "rj"), (2, "bo", "sp")])
+    products = frame(spark, "product_register", [("10", "tea", "food")])
+    assert silver.refresh_registers(warehouse, sellers, products) == [(2025, 1)]
+    stored = warehouse.read(tables.SILVER_SALES)
+    assert rows_of(stored, "order_id", "seller_registered") == [("A", False), ("B", True)]
+    assert shuffles_of_sales(written[tables.SILVER_SALES][-1]) == 0
