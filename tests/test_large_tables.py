@@ -8,6 +8,7 @@ from pathlib import Path
 from threading import Barrier, Lock
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart import tables
@@ -167,3 +168,16 @@ def test_a_changed_register_flags_sales_where_they_lie(spark, warehouse, refresh
     stored = warehouse.read(tables.SILVER_SALES)
     assert rows_of(stored, "order_id", "seller_registered") == [("A", False), ("B", True)]
     assert shuffles_of_sales(written[tables.SILVER_SALES][-1]) == 0
+
+
+@pytest.mark.parametrize(
+    ("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(
+    spark, warehouse, chosen, codec
+):
+    table = tables.Table("numbers")
+    with settings(spark, chosen):
+        warehouse.overwrite(table, spark.range(5, numPartitions=1))
+    (file,) = Path(warehouse.path(table)).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
