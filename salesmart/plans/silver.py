@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 
 DIMENSIONS = {SELLER: tables.SILVER_SELLERS, PRODUCT: tables.SILVER_PRODUCTS}
 
+# For every so many bronze rows, each period of the fact gets another slice of sellers.
+ROWS_PER_SLICE = 8_000_000
+
 # Bookmarks: the last bronze load that silver reflects, and which copy of a sale it keeps.
 _LAST_CLEANED_LOAD = "last_cleaned_load"
 _KEEP_RULE = "keep_rule"
@@ -109,7 +112,7 @@ def refresh_silver(
     flagged = flag_sales(corrected_sales(bronze, keep), sellers, products)
     # Counted after the last shuffle, where a task that has to run again still counts once.
     written, current = Observation(), ~F.col("superseded")
-    counted = balanced(tables.SILVER_SALES, flagged).observe(
+    counted = balanced(tables.SILVER_SALES, flagged, 1 + input_rows // ROWS_PER_SLICE).observe(
         written,
         F.count_if(current).alias("sales"),
         F.sum("copies").alias("valid"),

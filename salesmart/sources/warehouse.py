@@ -44,10 +44,18 @@ def file_within(table: Table) -> Column:
     return F.substring_index("_metadata.file_path", "/", -1 - len(table.partition_by))
 
 
-def balanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing: small partitions become one file and large ones are split."""
+def balanced(table: Table, rows: DataFrame, slices: int = 1) -> DataFrame:
+    """Arrange rows for writing: small partitions become one file and large ones are split.
+
+    Spark splits a partition anywhere. Cutting it into ``slices`` first keeps the rows of one
+    ``sort_by`` value in one file, where they compress and add up better.
+    """
     order = [*table.partition_by, *table.sort_by]
-    even = rows.hint("rebalance", *table.partition_by)
+    if slices > 1:
+        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*table.sort_by), F.lit(slices)))
+        even = sliced.hint("rebalance", *table.partition_by, "_slice").drop("_slice")
+    else:
+        even = rows.hint("rebalance", *table.partition_by)
     return even.sortWithinPartitions(*order) if order else even
 
 

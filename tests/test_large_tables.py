@@ -23,7 +23,7 @@ from salesmart.sources import landing, storage
 from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.landing import ingest_arrivals
-from tests.support import frame, rows_of, sale, sales_csv, settings, write_files
+from tests.support import AS_IF_LARGE, frame, rows_of, sale, sales_csv, settings, write_files
 
 _PRINTING = Lock()
 
@@ -181,3 +181,13 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(
         warehouse.overwrite(table, spark.range(5, numPartitions=1))
     (file,) = Path(warehouse.path(table)).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
+def test_a_large_period_is_split_between_sellers(spark, warehouse, refresh, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_SLICE", 20)
+    with settings(spark, AS_IF_LARGE):
+        report = refresh(*(sale(order, seller) for seller in range(20) for order in "ABCDE"))
+    stored = warehouse.read(tables.SILVER_SALES)
+    places = set(rows_of(stored, "seller_id", "_metadata.file_path"))
+    assert report.silver_rows == stored.count() == 100
+    assert len(places) == 20 and len({file for _, file in places}) > 1
