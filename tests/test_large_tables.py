@@ -191,3 +191,8 @@ def test_a_large_period_is_split_between_sellers(spark, warehouse, refresh, monk
     places = set(rows_of(stored, "seller_id", "_metadata.file_path"))
     assert report.silver_rows == stored.count() == 100
     assert len(places) == 20 and len({file for _, file in places}) > 1
+
+
+def test_silver_shuffles_sales_only_to_merge_copies_and_to_lay_them_out(refresh, written):
+    assert refresh(sale("A"), sale("A"), sale("B", seller=2)).silver_rows == 2
+    assert shuffles_of_sales(*written[tables.SILVER_SALES]) == 2
