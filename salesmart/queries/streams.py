@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart import tables
 from salesmart.columns import BUSINESS_KEY, SALE_KEY
 from salesmart.queries import inputs
+from salesmart.session import SMALL_SPLITS, default_settings
 from salesmart.sources.extracts import stream_tables
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import loads, sales
@@ -43,7 +44,9 @@ def stream_silver_upsert(
     """Keep the latest version of every order line, from loads and their corrections."""
     warehouse = Warehouse(spark, warehouse_dir)
     bronze = _bronze_stream(spark, data_dir, "bronze_increment")
-    finish(sales.start_order_line_upsert(warehouse, bronze))
+    # A file stream splits each batch under the settings that the caller's session has by then.
+    with default_settings(spark, SMALL_SPLITS):
+        finish(sales.start_order_line_upsert(warehouse, bronze))
     values = ["sale_date", "quantity", "amount", "discount", "status", "source_file", "loaded_at"]
     return warehouse.read(tables.LIVE_ORDER_LINES).select(*BUSINESS_KEY, *values)
 

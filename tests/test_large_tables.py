@@ -18,12 +18,23 @@ from salesmart.operators.upsert import corrected_sales
 from salesmart.plans import gold, silver
 from salesmart.plans.bronze import ingest_landing
 from salesmart.plans.revisions import reload_from_landing
-from salesmart.session import default_settings, run_together
+from salesmart.queries.streams import stream_silver_upsert
+from salesmart.session import SMALL_SPLITS, default_settings, run_together
 from salesmart.sources import landing, storage
 from salesmart.sources.bronze import BronzeLayer
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming import sales as sales_streams
 from salesmart.streaming.landing import ingest_arrivals
-from tests.support import AS_IF_LARGE, frame, rows_of, sale, sales_csv, settings, write_files
+from tests.support import (
+    AS_IF_LARGE,
+    frame,
+    rows_of,
+    sale,
+    sales_csv,
+    settings,
+    write_files,
+    write_tables,
+)
 
 _PRINTING = Lock()
 
@@ -196,3 +207,18 @@ def test_a_large_period_is_split_between_sellers(spark, warehouse, refresh, monk
 def test_silver_shuffles_sales_only_to_merge_copies_and_to_lay_them_out(refresh, written):
     assert refresh(sale("A"), sale("A"), sale("B", seller=2)).silver_rows == 2
     assert shuffles_of_sales(*written[tables.SILVER_SALES]) == 2
+
+
+def test_a_backlog_of_order_lines_is_split_by_size_and_not_by_cores(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, bronze_sales=[sale(str(order)) for order in range(2000)])
+    (file,) = Path(data_dir, "bronze_sales.parquet").iterdir()
+    monkeypatch.setitem(SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", file.stat().st_size // 5)
+    tasks, fold_into = [], sales_streams.fold_into
+
+    def record(warehouse, table, rows, *more):
+        tasks.append(rows.rdd.getNumPartitions())
+        fold_into(warehouse, table, rows, *more)
+
+    monkeypatch.setattr(sales_streams, "fold_into", record)
+    assert stream_silver_upsert(spark, data_dir).count() == 2000
+    assert min(tasks) >= 5
