@@ -222,3 +222,18 @@ def test_a_backlog_of_order_lines_is_split_by_size_and_not_by_cores(spark, tmp_p
     monkeypatch.setattr(sales_streams, "fold_into", record)
     assert stream_silver_upsert(spark, data_dir).count() == 2000
     assert min(tasks) >= 5
+
+
+def test_an_ingest_looks_files_up_once_and_still_notices_a_change(
+    warehouse, landing_dir, lookups, monkeypatch
+):
+    stage = BronzeLayer.stage
+
+    def stage_during_an_upload(bronze, rows):
+        write_files(Path(landing_dir), {"1_2025_01_sales.csv": sales_csv("A", "B")})
+        return stage(bronze, rows)
+
+    monkeypatch.setattr(BronzeLayer, "stage", stage_during_an_upload)
+    report = ingest_landing(warehouse, landing_dir)
+    assert rows_of(report.added, "_seller_id") == [(n,) for n in range(40) if n != 1]
+    assert report.files_loaded == 39 and len(lookups) == 1
