@@ -83,12 +83,12 @@ def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
     are read that changed since the last time.
     """
 
-    def totals(table: tables.Table, member: Member) -> DataFrame:
-        by = [member.key, *PERIOD]
-        renew(warehouse, table, lambda sales: balanced(table, answers.condense(sales, by)))
-        return warehouse.read(table)
+    def totals(table: tables.Table, member: Member) -> tuple[DataFrame, DataFrame]:
+        renew(warehouse, table, partial(answers.condense, by=[member.key, *PERIOD]))
+        months = warehouse.read(table)
+        return months, materialize(answers.condense(months, [member.key]))
 
-    by_seller, by_product, sellers, products = run_together(
+    (seller_months, by_seller), (_, by_product), sellers, products = run_together(
         warehouse.spark,
         partial(totals, tables.SELLER_TOTALS, SELLER),
         partial(totals, tables.PRODUCT_TOTALS, PRODUCT),
@@ -96,14 +96,14 @@ def build_answers(warehouse: Warehouse, as_of: date | None = None) -> None:
         lambda: registered_members(warehouse.read(tables.GOLD_PRODUCTS)),
     )
     questions = {
-        tables.MONTHLY_REVENUE: (answers.monthly_revenue, by_seller),
+        tables.MONTHLY_REVENUE: (answers.monthly_revenue, seller_months),
         tables.TOP_PRODUCTS_BY_REVENUE: (answers.top_products_by_revenue, by_product, products),
         tables.TOP_PRODUCTS_BY_QUANTITY: (answers.top_products_by_quantity, by_product, products),
         tables.TOP_SELLERS: (answers.top_sellers, by_seller, sellers),
         tables.REVENUE_BY_STATE: (answers.revenue_by_state, by_seller, sellers),
         tables.INACTIVE_SELLERS: (answers.inactive_sellers, by_seller, sellers, as_of),
-        tables.SELLER_MOM: (answers.month_over_month, by_seller),
-        tables.CONSECUTIVE_DROPS: (answers.consecutive_drops, by_seller),
+        tables.SELLER_MOM: (answers.month_over_month, seller_months),
+        tables.CONSECUTIVE_DROPS: (answers.consecutive_drops, seller_months),
     }
 
     def store(table: tables.Table) -> None:

@@ -237,3 +237,11 @@ def test_an_ingest_looks_files_up_once_and_still_notices_a_change(
     report = ingest_landing(warehouse, landing_dir)
     assert rows_of(report.added, "_seller_id") == [(n,) for n in range(40) if n != 1]
     assert report.files_loaded == 39 and len(lookups) == 1
+
+
+def test_the_totals_behind_the_answers_are_shuffled_once(warehouse, refresh, written):
+    refresh(sale("A"), sale("B", period=(2025, 2)))
+    gold.build_gold(warehouse)
+    assert rows_of(warehouse.read(tables.TOP_PRODUCTS_BY_REVENUE)) == [(10, "Tea", 20.0)]
+    for table in (tables.SELLER_TOTALS, tables.PRODUCT_TOTALS):
+        assert [plan.count(") Exchange") for plan in written[table]] == [1]
