@@ -49,6 +49,8 @@ ROWS_PER_SLICE = 8_000_000
 # Bookmarks: the last bronze load that silver reflects, and which copy of a sale it keeps.
 _LAST_CLEANED_LOAD = "last_cleaned_load"
 _KEEP_RULE = "keep_rule"
+# The bookmark that names the run and the loads whose invalid rows an unfinished build has stored.
+_QUARANTINED = "quarantined_loads"
 
 
 @dataclass(frozen=True)
@@ -172,16 +174,27 @@ def rebuild_silver(
     """Build silver anew from the warehouse's own bronze table, and quarantine its invalid rows.
 
     Merged corrections and stored seller updates survive, and so does the rule for copies unless
-    ``keep`` changes it.
+    ``keep`` changes it. A retry keeps the invalid rows that a failed attempt on the same loads has
+    stored.
     """
     bronze, keep = BronzeLayer(warehouse), keep or keep_rule(warehouse)
-    loads = bronze.loads()
+    loads, run_ts = bronze.loads(), in_utc(run_ts)
     rows = bronze.stored_rows(loads)
+
+    def quarantine_once() -> None:
+        batch = batch_name(run_ts)
+        build = " ".join([batch, *loads])
+        stored = batch in warehouse.batches(tables.QUARANTINE)
+        if not stored or warehouse.bookmark(_QUARANTINED) != build:
+            quarantine_invalid(warehouse, rows, run_ts, batch)
+            warehouse.set_bookmark(_QUARANTINED, build)
+
     report, _ = run_together(
         warehouse.spark,
         partial(refresh_silver, warehouse, rows, seller_register, product_register, run_ts, keep),
-        partial(quarantine_invalid, warehouse, rows, run_ts),
+        quarantine_once,
     )
+    warehouse.set_bookmark(_QUARANTINED, "")
     warehouse.set_bookmark(_KEEP_RULE, keep)
     warehouse.set_bookmark(_LAST_CLEANED_LOAD, max(loads, default=""))
     return report

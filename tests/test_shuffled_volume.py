@@ -7,12 +7,14 @@ from unittest.mock import Mock
 import pytest
 
 from salesmart import tables
+from salesmart.clock import in_utc
 from salesmart.columns import SILVER_COLUMNS
 from salesmart.operators import placement
 from salesmart.operators.cleaning import valid_rows
 from salesmart.plans import silver
 from salesmart.queries import inputs
-from tests.support import rows_of, sale
+from salesmart.sources.bronze import BronzeLayer
+from tests.support import frame, rows_of, sale
 from tests.test_large_tables import plan_of, shuffles_of_sales
 
 
@@ -57,3 +59,23 @@ def test_more_copies_than_fit_a_task_are_merged_before_they_are_shuffled(
     assert refresh(*[sale("A")] * 50, sale("B")).duplicate_rows == 49
     plan = last_plan(tables.SILVER_SALES)
     assert plan.index("partial_min") < plan.index(") Exchange")
+
+
+@pytest.mark.parametrize(("arrivals", "scans"), [("", 1), ("C", 2)])
+def test_a_retry_looks_for_invalid_rows_again_only_if_bronze_has_grown(
+    spark, warehouse, bronze, monkeypatch, arrivals, scans
+):
+    layer, run_ts = BronzeLayer(warehouse), in_utc()
+    registers = [frame(spark, f"{kind}_register", []) for kind in ("seller", "product")]
+    layer.add_table(bronze(sale("A"), sale("B", amount="0")), run_ts)
+    monkeypatch.setattr(silver, "invalid_rows", Mock(wraps=silver.invalid_rows))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(silver, "refresh_silver", Mock(side_effect=OSError))
+        silver.rebuild_silver(warehouse, *registers, run_ts)
+    for order in arrivals:
+        layer.add_table(bronze(sale(order, amount="0")), run_ts)
+
+    assert silver.rebuild_silver(warehouse, *registers, run_ts).silver_rows == 1
+    quarantined = rows_of(warehouse.read(tables.QUARANTINE), "order_id")
+    assert quarantined == [(order,) for order in f"B{arrivals}"]
+    assert silver.invalid_rows.call_count == scans
