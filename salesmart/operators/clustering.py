@@ -1,7 +1,7 @@
 """Laying out rows so that Parquet statistics let a lookup on any of several columns skip files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -59,10 +59,13 @@ def z_ordered(
     columns: Sequence[str],
     key: Sequence[str],
     rows_per_file: int = ROWS_PER_FILE,
+    pack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """``rows`` with one task per file to write, each a stretch of the curve in a partition.
 
     Where one point of the curve fills several files, its rows are dealt out by their ``key``.
+    ``pack`` may make the rows smaller for their shuffle, and ``unpack`` then restores them.
     """
     total = rows.count()
     if total == 0:
@@ -70,7 +73,9 @@ def z_ordered(
     order = [*partition_by, "_z"]
     return (
         with_z_value(rows, columns)
+        .transform(pack)
         .repartitionByRange(math.ceil(total / rows_per_file), *order, F.xxhash64(*key))
+        .transform(unpack)
         .sortWithinPartitions(*order)
         .drop("_z")
     )

@@ -1,6 +1,6 @@
 """The silver and gold facts: sales with flags, and with their members' attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.periods import year_month
@@ -45,14 +45,41 @@ def with_state(rows: DataFrame, sellers: DataFrame) -> DataFrame:
     return lookup(rows, sellers.select("seller_id", "state"), "seller_id")
 
 
+def _derived_values() -> dict[str, Column]:
+    return {
+        "net_amount": F.col("amount") - F.zeroifnull("discount"),
+        "year_month": year_month(F.col("sale_date")),
+    }
+
+
 def enrich_sales(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Add the columns of the gold fact, given one row per registered seller and product."""
     described = lookup(
         with_state(sales, sellers), products.select(PRODUCT.key, *PRODUCT.attributes), PRODUCT.key
     )
-    return described.withColumns(
-        {
-            "net_amount": F.col("amount") - F.zeroifnull("discount"),
-            "year_month": year_month(F.col("sale_date")),
-        }
-    )
+    return described.withColumns(_derived_values())
+
+
+def _usual_values(fact: DataFrame, products: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    twins = {name: f"_listed_{name}" for name in PRODUCT.attributes}
+    listed = products.select(PRODUCT.key, *twins).withColumnsRenamed(twins)
+    values = {name: F.col(twin) for name, twin in twins.items()} | _derived_values()
+    return lookup(fact, F.broadcast(listed), PRODUCT.key), values
+
+
+def abridged(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Gold rows for a shuffle, without the values that ``unabridged`` can put back.
+
+    ``products`` has one row per id and is broadcast. A row that differs from it stays whole.
+    """
+    rows, values = _usual_values(fact, products)
+    usual = F.least(*(F.col(name).eqNullSafe(value) for name, value in values.items()))
+    kept = {name: F.when(~F.col("_usual"), F.col(name)) for name in values}
+    return rows.withColumn("_usual", usual).withColumns(kept).select(*fact.columns, "_usual")
+
+
+def unabridged(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The inverse of ``abridged``, given the same ``products``."""
+    rows, values = _usual_values(fact, products)
+    whole = {name: F.when(F.col("_usual"), values[name]).otherwise(F.col(name)) for name in values}
+    return rows.withColumns(whole).select(*fact.columns).drop("_usual")

@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.session import smallest_heap
+from salesmart.sources.storage import materialize
 
 TILE_ROWS = 256
 MAX_TILES = 1024
@@ -32,20 +34,44 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _broadcast_room(spark: SparkSession) -> float:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return min(MAX_BROADCAST_BYTES, smallest_heap(spark) * MAX_BROADCAST_SHARE)
+
+
+def _held_bytes(table: DataFrame) -> Column:
+    """Aggregate: the memory that rows of ``table`` take in a join."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    fixed = F.lit(48 + 8 * (len(table.columns) + len(texts)))
+    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, measured as a join holds it, leaves every JVM ample room.
 
     Spark's own threshold ignores the other side of a join, and would shuffle a fact hundreds of
     times the size of its dimension. A session that has switched broadcasts off gets none.
     """
-    spark = table.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    fixed = F.lit(48 + 8 * (len(table.columns) + len(texts)))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    (size,) = table.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return size <= min(MAX_BROADCAST_BYTES, smallest_heap(spark) * MAX_BROADCAST_SHARE)
+    room = _broadcast_room(table.sparkSession)
+    return room >= 0 and table.agg(_held_bytes(table)).first()[0] <= room
+
+
+def most_used(table: DataFrame, rows: DataFrame, key: str) -> DataFrame | None:
+    """Of a ``table`` too large to broadcast, the part that ``rows`` look up most; None if none fit.
+
+    A key that ``table`` lacks comes with nulls. A third of the room is left for the bare keys.
+    """
+    room = _broadcast_room(table.sparkSession) * 2 / 3
+    if room <= 0:
+        return None
+    # Four ranks for each doubling of the uses, so that there are never more than 256.
+    uses = rows.groupBy(key).agg(F.floor(4 * F.log2(F.count("*"))).alias("_rank"))
+    ranked = materialize(uses.join(table, key, "left"))
+    ranks = sorted(ranked.groupBy("_rank").agg(_held_bytes(table)).collect(), reverse=True)
+    totals = accumulate(size for _, size in ranks)
+    fitting = [rank for (rank, _), total in zip(ranks, totals) if total <= room]
+    return ranked.where(F.col("_rank") >= fitting[-1]).drop("_rank") if fitting else None
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: str) -> DataFrame:

@@ -23,8 +23,8 @@ from salesmart.operators.dimensions import (
     registered_members,
     standardise_sellers,
 )
-from salesmart.operators.facts import enrich_sales
-from salesmart.operators.joins import fits_broadcast
+from salesmart.operators.facts import abridged, enrich_sales, unabridged
+from salesmart.operators.joins import fits_broadcast, most_used
 from salesmart.operators.upsert import content_digest
 from salesmart.plans import silver
 from salesmart.plans.staleness import renew, set_stale_periods
@@ -162,6 +162,13 @@ def register_late_sellers(
     return merged
 
 
+def _products_to_broadcast(warehouse: Warehouse, fact: DataFrame) -> DataFrame | None:
+    if not warehouse.has(tables.GOLD_PRODUCTS):
+        return None
+    products = warehouse.read(tables.GOLD_PRODUCTS).select(PRODUCT.key, *PRODUCT.attributes)
+    return products if fits_broadcast(products) else most_used(products, fact, PRODUCT.key)
+
+
 def cluster_fact(
     warehouse: Warehouse,
     columns: Sequence[str] = clustering.DEFAULT_COLUMNS,
@@ -169,5 +176,7 @@ def cluster_fact(
 ) -> DataFrame:
     """Store a copy of the gold fact, by period, whose files are narrow in all of ``columns``."""
     fact = warehouse.read(tables.GOLD_SALES)
-    arranged = clustering.z_ordered(fact, PERIOD, columns, SALE_KEY, rows_per_file)
+    known = _products_to_broadcast(warehouse, fact)
+    packing = [partial(step, products=known) for step in (abridged, unabridged)] if known else []
+    arranged = clustering.z_ordered(fact, PERIOD, columns, SALE_KEY, rows_per_file, *packing)
     return warehouse.overwrite(tables.GOLD_SALES_CLUSTERED, arranged)

@@ -9,9 +9,10 @@ import pytest
 from salesmart import tables
 from salesmart.clock import in_utc
 from salesmart.columns import SILVER_COLUMNS
-from salesmart.operators import placement
+from salesmart.operators import joins, placement
 from salesmart.operators.cleaning import valid_rows
-from salesmart.plans import silver
+from salesmart.operators.facts import abridged
+from salesmart.plans import gold, silver
 from salesmart.queries import inputs
 from salesmart.sources.bronze import BronzeLayer
 from tests.support import frame, rows_of, sale
@@ -79,3 +80,30 @@ def test_a_retry_looks_for_invalid_rows_again_only_if_bronze_has_grown(
     quarantined = rows_of(warehouse.read(tables.QUARANTINE), "order_id")
     assert quarantined == [(order,) for order in f"B{arrivals}"]
     assert silver.invalid_rows.call_count == scans
+
+
+@pytest.fixture
+def mostly_tea(spark, warehouse, bronze) -> None:
+    """Silver with many sales of product 10, and one each of three more and an unregistered one."""
+    sellers = frame(spark, "seller_register", [(1, "ana", "sp")])
+    names = {"10": "tea", "11": "jam", "12": None, "13": "oil"}
+    products = frame(spark, "product_register", [(*entry, "food") for entry in names.items()])
+    rare = [sale("Z", product_id=str(product), discount="1.5") for product in range(11, 15)]
+    silver.refresh_silver(warehouse, bronze(*map(sale, "ABCDEF"), *rare), sellers, products)
+
+
+@pytest.mark.parametrize(("room", "whole"), [(1 << 20, ["Jam"]), (300, ["Jam", "Oil"])])
+def test_clustering_shuffles_only_the_names_that_it_cannot_look_up(
+    warehouse, mostly_tea, last_plan, monkeypatch, room, whole
+):
+    fact = gold.build_star(warehouse)
+    renamed = warehouse.read(tables.GOLD_PRODUCTS).replace("Jam", "Jelly")
+    warehouse.rewrite(tables.GOLD_PRODUCTS, renamed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    monkeypatch.setattr(gold, "abridged", Mock(wraps=abridged))
+
+    assert rows_of(gold.cluster_fact(warehouse), *fact.columns) == rows_of(fact)
+    call, plan = gold.abridged.call_args, last_plan(tables.GOLD_SALES_CLUSTERED)
+    names = abridged(*call.args, **call.kwargs).select("product_name").dropna()
+    assert rows_of(names) == [(name,) for name in whole]
+    assert shuffles_of_sales(plan) == 1 and plan.index("Sort") < plan.index("BroadcastHashJoin")
