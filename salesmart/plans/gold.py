@@ -24,7 +24,7 @@ from salesmart.operators.dimensions import (
     standardise_sellers,
 )
 from salesmart.operators.facts import abridged, enrich_sales, unabridged
-from salesmart.operators.joins import fits_broadcast, most_used
+from salesmart.operators.joins import fits_broadcast, lookup, most_used
 from salesmart.operators.upsert import content_digest
 from salesmart.plans import silver
 from salesmart.plans.staleness import renew, set_stale_periods
@@ -35,18 +35,35 @@ from salesmart.sources.warehouse import Warehouse, balanced
 DIMENSIONS = {SELLER: tables.GOLD_SELLERS, PRODUCT: tables.GOLD_PRODUCTS}
 
 
+def _enriched(sales: DataFrame, entries: dict[Member, DataFrame]) -> DataFrame:
+    """The gold rows of ``sales``, which stay as silver laid them out unless a join shuffles them.
+
+    Of products that are too many to broadcast, only the sales of the rarer ones are shuffled.
+    """
+    needed = [rows.select(member.key, *member.attributes) for member, rows in entries.items()]
+    sellers_fit, products_fit = run_together(
+        sales.sparkSession, *(partial(fits_broadcast, rows.drop("seller_name")) for rows in needed)
+    )
+    sellers, products = map(one_per_id, needed, entries)
+    sellers = F.broadcast(sellers) if sellers_fit else sellers
+    products = F.broadcast(products) if products_fit else products
+    if sellers_fit and products_fit:
+        return enrich_sales(sales, sellers, products)
+    common = most_used(products, sales, PRODUCT.key) if sellers_fit else None
+    if not common:
+        return balanced(tables.GOLD_SALES, enrich_sales(sales, sellers, products))
+    ids = F.broadcast(common.select(PRODUCT.key))
+    staying, rare = (lookup(sales, ids, PRODUCT.key, how) for how in ("left_semi", "left_anti"))
+    moved = balanced(tables.GOLD_SALES, enrich_sales(rare, sellers, products))
+    return enrich_sales(staying, sellers, F.broadcast(common)).unionByName(moved)
+
+
 def _renew_star(warehouse: Warehouse, run_ts: datetime | None) -> list[tuple] | None:
     """Write the stale periods of the fact, which are returned, and both member dimensions."""
     entries = {member: warehouse.read(table) for member, table in silver.DIMENSIONS.items()}
 
     def enrich(sales: DataFrame) -> DataFrame:
-        needed = [rows.select(member.key, *member.attributes) for member, rows in entries.items()]
-        fits = run_together(warehouse.spark, *(partial(fits_broadcast, rows) for rows in needed))
-        members = map(one_per_id, needed, entries)
-        members = (F.broadcast(rows) if fit else rows for rows, fit in zip(members, fits))
-        fact = enrich_sales(sales, *members).withColumn("gold_ts", F.lit(in_utc(run_ts)))
-        # Unless a join had to shuffle them, the sales are still laid out as silver stored them.
-        return fact if all(fits) else balanced(tables.GOLD_SALES, fact)
+        return _enriched(sales, entries).withColumn("gold_ts", F.lit(in_utc(run_ts)))
 
     def store_dimension(member: Member) -> None:
         ids = warehouse.read(tables.UNREGISTERED_IDS).where(F.col("kind") == member.kind)

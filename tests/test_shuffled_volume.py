@@ -8,7 +8,7 @@ import pytest
 
 from salesmart import tables
 from salesmart.clock import in_utc
-from salesmart.columns import SILVER_COLUMNS
+from salesmart.columns import GOLD_COLUMNS, SILVER_COLUMNS
 from salesmart.operators import joins, placement
 from salesmart.operators.cleaning import valid_rows
 from salesmart.operators.facts import abridged
@@ -107,3 +107,15 @@ def test_clustering_shuffles_only_the_names_that_it_cannot_look_up(
     names = abridged(*call.args, **call.kwargs).select("product_name").dropna()
     assert rows_of(names) == [(name,) for name in whole]
     assert shuffles_of_sales(plan) == 1 and plan.index("Sort") < plan.index("BroadcastHashJoin")
+
+
+def test_gold_shuffles_only_the_sales_of_products_that_a_broadcast_has_no_room_for(
+    warehouse, mostly_tea, monkeypatch
+):
+    expected = rows_of(gold.build_star(warehouse), *GOLD_COLUMNS)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 300)
+    monkeypatch.setattr(gold, "balanced", Mock(wraps=gold.balanced))
+
+    assert rows_of(gold.build_star(warehouse), *GOLD_COLUMNS) == expected
+    _, shuffled = gold.balanced.call_args.args
+    assert rows_of(shuffled, "product_id") == [(11,), (12,), (13,), (14,)]
